@@ -20,6 +20,9 @@ def connected_components(members: DataFrame, max_iterations: int = 100, checkpoi
     checkpointed to the session's checkpoint directory to cut the lineage,
     which would otherwise grow with every iteration.
     """
+    from ..plans.workspace import shared_folder
+
+    shared_folder(members.sparkSession)  # checkpoints need the shared folder
     members = members.select("node", "hub")
     labels = members.select("node").distinct().withColumn("label", F.col("node"))
     for i in range(max_iterations):

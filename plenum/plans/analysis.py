@@ -144,3 +144,27 @@ def daily_completeness_rates(sources: Sources, start, end) -> DataFrame:
         F.col("period_start_day").alias("day_date"), "inv_category", "nr_articles_total",
         *[c for c in plan.rates.columns if c.startswith("perc_")],
     )
+
+
+def late_rows_impact(sources: Sources, grain: str, start, end, cutoff: dt.datetime) -> DataFrame:
+    """How rows loaded after ``cutoff`` restate the rates of each period and segment.
+
+    The rates are computed twice, once from the versions and visibility rows
+    loaded by the cutoff and once from all rows (other tables whole both
+    times), and compared key by key.
+    """
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    early = sources.with_tables(
+        article_versions=sources.article_versions.where(F.col("loaded_at") <= limit),
+        visibility_daily=sources.visibility_daily.where(F.col("loaded_at") <= limit),
+    )
+    before = CompletenessPlan(early, grain, start, end).rates.alias("b")
+    after = CompletenessPlan(sources, grain, start, end).rates.alias("a")
+    j = before.join(after, ["inv_category", "period_id"], "full_outer")
+    n_before = F.coalesce(F.col("b.nr_articles_total"), F.lit(0)).cast("long")
+    n_after = F.coalesce(F.col("a.nr_articles_total"), F.lit(0)).cast("long")
+    changed = n_before != n_after
+    for c in before.columns:
+        if c.startswith("perc_"):
+            changed = changed | ~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
+    return j.select("inv_category", "period_id", n_before.alias("n_before"), n_after.alias("n_after"), changed.alias("changed"))

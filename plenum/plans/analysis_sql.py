@@ -2,7 +2,8 @@
 
 Each constant states what one query returns, in plain SQL over the source
 tables registered as views under their own names.  Placeholders: ``{period}``
-(``week`` or ``month``), ``{start}`` and ``{end}`` (ISO dates).  The SQL is
+(``week`` or ``month``), ``{start}`` and ``{end}`` (SQL date
+expressions).  The SQL is
 written for DuckDB and shares no code with the Spark implementation.
 """
 
@@ -22,7 +23,7 @@ WITH cal AS (
 period_bounds AS (SELECT DISTINCT period_id, period_start_day, period_end_day FROM cal),
 visible_articles AS (
   SELECT DISTINCT a.id FROM articles a JOIN visibility_daily v ON v.article_id = a.id
-  WHERE v.day_date BETWEEN DATE '{start}' AND DATE '{end}'
+  WHERE v.day_date BETWEEN {start} AND {end}
 ),
 category_ids AS (
   SELECT article_id FROM title_entities WHERE entity_type = 'ARTICLE_CATEGORY'
@@ -35,7 +36,7 @@ category_detected AS (
 duplicate_groups AS (
   SELECT v.day_date, nullif(concat_ws('', a.author_name, a.title), '') AS dup_key, count(*) AS article_count
   FROM visibility_daily v JOIN articles a ON a.id = v.article_id
-  WHERE v.day_date BETWEEN DATE '{start}' AND DATE '{end}'
+  WHERE v.day_date BETWEEN {start} AND {end}
     AND v.day_date IN (SELECT day_date FROM calendar_days)
     AND nullif(concat_ws('', a.author_name, a.title), '') IS NOT NULL
   GROUP BY 1, 2
@@ -44,7 +45,7 @@ duplicate_groups AS (
 last_visible_day AS (
   SELECT v.article_id, c.period_id, max(v.day_date) AS last_visible_day
   FROM visibility_daily v JOIN cal c ON c.day_date = v.day_date
-  WHERE v.day_date BETWEEN DATE '{start}' AND DATE '{end}'
+  WHERE v.day_date BETWEEN {start} AND {end}
   GROUP BY 1, 2
 ),
 last_visible_status AS (
@@ -128,8 +129,18 @@ completeness_report AS (
 ).replace("{score_sum}", " + ".join(FLAG_NAMES))
 
 
-def analysis_sql(select: str, period: str = "month", start: str = "", end: str = "") -> str:
-    """The analysis CTEs followed by ``select``, with the placeholders filled in."""
+# The whole span of visible days, as SQL date expressions.
+SPAN_START = "(SELECT min(day_date) FROM visibility_daily)"
+SPAN_END = "(SELECT max(day_date) FROM visibility_daily)"
+
+
+def sql_date(day) -> str:
+    """A DuckDB date literal."""
+    return f"DATE '{day}'"
+
+
+def analysis_sql(select: str, period: str = "month", start: str = SPAN_START, end: str = SPAN_END) -> str:
+    """The analysis CTEs followed by ``select``; ``start`` and ``end`` are SQL date expressions."""
     return (ANALYSIS_CTES + select).format(period=period.lower(), start=start, end=end)
 
 
