@@ -15,14 +15,10 @@ FLAG_NAMES = (
 )
 
 ANALYSIS_CTES = """
-WITH cal AS (
-  SELECT day_date, {period}_id AS period_id, {period}_start_day AS period_start_day,
-         {period}_end_day AS period_end_day
-  FROM calendar_days
-),
+WITH cal AS ({cal}),
 period_bounds AS (SELECT DISTINCT period_id, period_start_day, period_end_day FROM cal),
 visible_articles AS (
-  SELECT DISTINCT a.id FROM articles a JOIN visibility_daily v ON v.article_id = a.id
+  SELECT DISTINCT a.id FROM articles a JOIN {visibility} v ON v.article_id = a.id
   WHERE v.day_date BETWEEN {start} AND {end}
 ),
 category_ids AS (
@@ -35,7 +31,7 @@ category_detected AS (
 ),
 duplicate_groups AS (
   SELECT v.day_date, nullif(concat_ws('', a.author_name, a.title), '') AS dup_key, count(*) AS article_count
-  FROM visibility_daily v JOIN articles a ON a.id = v.article_id
+  FROM {visibility} v JOIN articles a ON a.id = v.article_id
   WHERE v.day_date BETWEEN {start} AND {end}
     AND v.day_date IN (SELECT day_date FROM calendar_days)
     AND nullif(concat_ws('', a.author_name, a.title), '') IS NOT NULL
@@ -44,14 +40,14 @@ duplicate_groups AS (
 ),
 last_visible_day AS (
   SELECT v.article_id, c.period_id, max(v.day_date) AS last_visible_day
-  FROM visibility_daily v JOIN cal c ON c.day_date = v.day_date
+  FROM {visibility} v JOIN cal c ON c.day_date = v.day_date
   WHERE v.day_date BETWEEN {start} AND {end}
   GROUP BY 1, 2
 ),
 last_visible_status AS (
   SELECT l.article_id, l.last_visible_day, max(av.updated_at) AS date_last_status
   FROM (SELECT DISTINCT article_id, last_visible_day FROM last_visible_day) l
-  JOIN article_versions av
+  JOIN {versions} av
     ON av.id = l.article_id AND av.visibility_aspects = 0 AND CAST(av.updated_at AS DATE) <= l.last_visible_day
   GROUP BY 1, 2
 ),
@@ -59,7 +55,7 @@ version_snapshot AS (
   SELECT s.article_id, c.period_id, s.last_visible_day, s.date_last_status, t.is_premium,
          av.author_id, av.author_name, av.title, av.source, av.content, av.is_gframe, av.rating, av.prominence
   FROM last_visible_status s
-  JOIN article_versions av ON av.id = s.article_id AND av.updated_at = s.date_last_status
+  JOIN {versions} av ON av.id = s.article_id AND av.updated_at = s.date_last_status
   JOIN cal c ON c.day_date = s.last_visible_day
   JOIN article_types t ON t.article_id = s.article_id
 ),
@@ -139,9 +135,33 @@ def sql_date(day) -> str:
     return f"DATE '{day}'"
 
 
-def analysis_sql(select: str, period: str = "month", start: str = SPAN_START, end: str = SPAN_END) -> str:
-    """The analysis CTEs followed by ``select``; ``start`` and ``end`` are SQL date expressions."""
-    return (ANALYSIS_CTES + select).format(period=period.lower(), start=start, end=end)
+PERIOD_CALENDAR = (
+    "SELECT day_date, {period}_id AS period_id, {period}_start_day AS period_start_day, "
+    "{period}_end_day AS period_end_day FROM calendar_days"
+)
+# Every day its own period, id yyyymmdd.
+DAILY_CALENDAR = (
+    "SELECT day_date, CAST(year(day_date) * 10000 + month(day_date) * 100 + day(day_date) AS INTEGER) AS period_id, "
+    "day_date AS period_start_day, day_date AS period_end_day FROM calendar_days"
+)
+
+
+def analysis_sql(
+    select: str,
+    period: str = "month",
+    start: str = SPAN_START,
+    end: str = SPAN_END,
+    cal: str = PERIOD_CALENDAR,
+    versions: str = "article_versions",
+    visibility: str = "visibility_daily",
+) -> str:
+    """The analysis CTEs followed by ``select``.
+
+    ``start`` and ``end`` are SQL date expressions; ``cal`` maps days to
+    periods; ``versions`` and ``visibility`` may name filtered subqueries.
+    """
+    text = (ANALYSIS_CTES + select).replace("{cal}", cal)
+    return text.format(period=period.lower(), start=start, end=end, versions=versions, visibility=visibility)
 
 
 # What each analysis stage returns, as the final SELECT over the CTEs above.
