@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from ..functions.columns import CATEGORY_ENTITY
 
 
-def category_ids(entities: DataFrame) -> DataFrame:
-    """Distinct article ids with an exact category entity row.
+def category_rows(entities: DataFrame) -> DataFrame:
+    """Article ids of exact category entity rows (repeats kept).
 
     The type is compared as stored, so case or blank variants do not count.
     The equality filter is pushed to the Parquet scan.
     """
-    return (
-        entities.where(F.col("entity_type") == F.lit(CATEGORY_ENTITY))
-        .select(F.col("article_id").alias("id"))
-        .distinct()
-    )
+    return entities.where(F.col("entity_type") == F.lit(CATEGORY_ENTITY)).select(F.col("article_id").alias("id"))
+
+
+def category_ids(entities: DataFrame) -> DataFrame:
+    """Distinct article ids with an exact category entity row."""
+    return category_rows(entities).distinct()
 
 
 def category_detected(visible: DataFrame, title_entities: DataFrame, tag_entities: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def category_detected(visible: DataFrame, title_entities: DataFrame, tag_entitie
     Both entity tables are reduced to distinct ids before one left join, which
     avoids the title-by-tag fan-out of joining them one after the other.
     """
-    hits = category_ids(title_entities).unionByName(category_ids(tag_entities)).distinct()
+    hits = category_rows(title_entities).unionByName(category_rows(tag_entities)).distinct()
     return visible.select("id").join(hits.withColumn("_hit", F.lit(1)), "id", "left").select(
         "id", F.coalesce(F.col("_hit"), F.lit(0)).alias("article_category_detected")
     )

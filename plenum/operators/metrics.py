@@ -1,10 +1,9 @@
 """Reports over the completeness flags: rates, scores and their summaries.
 
-Every segmented report aggregates once per (period, premium code), which is
-tiny, and then derives the three segments from those partial results:
-PAID (code 1), NOT PAID (code 0) and ALL INVENTORY (every code, NULL and
-unexpected ones included).  The big input is scanned and shuffled once,
-instead of once per segment or through a row-doubling grouping-sets expand.
+Segmented reports count each row in its own segment, PAID (code 1) or
+NOT PAID (code 0), and in ALL INVENTORY (every code, NULL and unexpected
+ones included), inside one aggregate.  The input is scanned once and
+combined map-side, instead of once per segment as three separate passes.
 """
 
 from __future__ import annotations
@@ -20,20 +19,9 @@ from ..sources.tables import periods
 N_CRITERIA = len(C.FLAGS)
 
 
-def segmented(partial: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Roll per-premium-code partial sums up into the three segments.
-
-    ``partial`` has ``keys``, ``is_premium`` and additive columns ``sums``.
-    The result has ``keys``, ``inv_category`` and the summed columns; a
-    segment with no rows has no output row.
-    """
-    seg = partial.where(F.col("is_premium").isin(0, 1)).select(
-        *keys, C.segment("is_premium").alias("inv_category"), *sums
-    )
-    total = partial.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).select(
-        *keys, F.lit(C.ALL_INVENTORY).alias("inv_category"), *sums
-    )
-    return seg.unionByName(total)
+def segment_labels(is_premium: str = "is_premium") -> Column:
+    """The segments a row counts in: its own (PAID or NOT PAID) if any, and ALL INVENTORY."""
+    return F.explode(F.array_compact(F.array(C.segment(is_premium), F.lit(C.ALL_INVENTORY))))
 
 
 def flag_sums(flags: DataFrame, keys: list[str]) -> DataFrame:
@@ -51,13 +39,15 @@ def criterion_rates(flags: DataFrame, calendar: DataFrame) -> DataFrame:
     """Row count and pass rate of each criterion per period and segment.
 
     Every flag row counts (fan-out included); rates are unrounded fractions.
+    Each row is counted in its segment and in the total within one
+    aggregate, combined map-side before its single shuffle.
     """
-    partial = flag_sums(flags, ["period_id", "is_premium"])
-    seg = segmented(partial, ["period_id"], ["n", *C.FLAGS])
+    seg = flags.select("period_id", segment_labels().alias("inv_category"), *C.FLAGS)
+    sums = flag_sums(seg, ["period_id", "inv_category"])
     bounds = F.broadcast(periods(calendar))
-    return seg.join(bounds, "period_id").select(
+    return sums.join(bounds, "period_id").select(
         "inv_category", "period_id", "period_start_day", "period_end_day",
-        F.col("n").cast("long").alias("nr_articles_total"), *_rates(seg),
+        F.col("n").cast("long").alias("nr_articles_total"), *_rates(sums),
     )
 
 
@@ -71,43 +61,50 @@ def completeness_scores(flags: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def score_counts(scores: DataFrame) -> DataFrame:
-    """Articles per (period, segment, score): the histogram every score summary is read from."""
-    partial = scores.groupBy("period_id", "is_premium", F.col("article_completeness_score").alias("score")).agg(
-        F.count(F.lit(1)).alias("articles")
-    )
-    return segmented(partial, ["period_id", "score"], ["articles"])
+SCORES = range(N_CRITERIA + 1)
+
+
+def score_distribution(scores: DataFrame) -> DataFrame:
+    """Articles per score as nine columns c0..c8, per period and segment, with their total n.
+
+    Scores take only nine values, so the whole distribution of a segment is
+    one row: means, exact medians, quantiles and histograms are read off it
+    without sorting or collecting any group.
+    """
+    seg = scores.select("period_id", segment_labels().alias("inv_category"), "article_completeness_score")
+    s = F.col("article_completeness_score")
+    dist = seg.groupBy("period_id", "inv_category").agg(*[F.count_if(s == k).alias(f"c{k}") for k in SCORES])
+    return dist.withColumn("n", sum((F.col(f"c{k}") for k in SCORES), F.lit(0)))
+
+
+def _cumulative(k: int) -> Column:
+    return sum((F.col(f"c{j}") for j in range(k + 1)), F.lit(0))
+
+
+def _score_at(position: Column) -> Column:
+    """The score at a 0-based position of the sorted scores of a distribution row."""
+    expr = F.when(_cumulative(0) > position, F.lit(0))
+    for k in SCORES[1:]:
+        expr = expr.when(_cumulative(k) > position, F.lit(k))
+    return expr
 
 
 def score_summary(scores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mean and exact median of score / 8 per period and segment, rounded half up to 3 places.
 
-    Both are read off the score histogram, at most nine rows per period and
-    segment, so the median is exact without sorting or collecting any group:
-    the middle positions are found from running counts.  Rounding uses
-    integer arithmetic, so ties such as 4004/8000 go up exactly.
+    Both come from the segment's distribution row.  The median averages the
+    scores at the two middle positions; rounding uses integer arithmetic, so
+    ties such as 4004/8000 go up exactly.
     """
-    hist = score_counts(scores)
-    grp = Window.partitionBy("inv_category", "period_id")
-    running = grp.orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = hist.select(
-        "inv_category", "period_id", "score", "articles",
-        F.sum("articles").over(running).alias("cum"),
-        F.sum("articles").over(grp).alias("n"),
-    )
+    d = score_distribution(scores)
+    total = sum((F.col(f"c{k}") * k for k in SCORES), F.lit(0))
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
-    agg = h.groupBy("inv_category", "period_id").agg(
-        F.first("n").alias("n"),
-        F.sum(F.col("score") * F.col("articles")).alias("s"),
-        F.min(F.when(F.col("cum") > lo, F.col("score"))).alias("v1"),
-        F.min(F.when(F.col("cum") > hi, F.col("score"))).alias("v2"),
-    )
     bounds = F.broadcast(periods(calendar))
-    return agg.join(bounds, "period_id").select(
+    return d.join(bounds, "period_id").select(
         "inv_category", "period_id", "period_start_day", "period_end_day",
-        C.round_half_up_ratio("s", F.col("n") * N_CRITERIA).alias("mean_score"),
-        C.round_half_up_ratio(F.col("v1") + F.col("v2"), F.lit(2 * N_CRITERIA)).alias("median_score"),
+        C.round_half_up_ratio(total, F.col("n") * N_CRITERIA).alias("mean_score"),
+        C.round_half_up_ratio(_score_at(lo) + _score_at(hi), F.lit(2 * N_CRITERIA)).alias("median_score"),
     )
 
 
@@ -119,33 +116,34 @@ def completeness_report(rates: DataFrame, summary: DataFrame) -> DataFrame:
 
 def score_histogram(scores: DataFrame) -> DataFrame:
     """Articles and share per score 0..8, for each period and segment present; zeros listed."""
-    hist = score_counts(scores)
-    totals = hist.groupBy("period_id", "inv_category").agg(F.sum("articles").alias("total"))
-    grid = totals.select("period_id", "inv_category", "total", F.explode(F.sequence(F.lit(0), F.lit(N_CRITERIA))).alias("score"))
-    return grid.join(hist, ["period_id", "inv_category", "score"], "left").select(
-        "period_id", "inv_category", F.col("score").cast("int").alias("score"),
-        F.coalesce(F.col("articles"), F.lit(0)).cast("long").alias("articles"),
-        (F.coalesce(F.col("articles"), F.lit(0)) / F.col("total")).alias("share"),
+    d = score_distribution(scores)
+    parts = ", ".join(f"{k}, c{k}" for k in SCORES)
+    rows = d.selectExpr("period_id", "inv_category", "n", f"stack({len(SCORES)}, {parts}) AS (score, articles)")
+    return rows.select(
+        "period_id", "inv_category", F.col("score").cast("int"), F.col("articles").cast("long"),
+        (F.col("articles") / F.col("n")).alias("share"),
     )
 
 
 def score_quantiles(scores: DataFrame, qs: tuple[float, ...] = tuple(i / 10 for i in range(1, 10))) -> DataFrame:
-    """Quantiles of score / 8 per period and segment, read off the histogram.
+    """Quantiles of score / 8 per period and segment, read off the distribution row.
 
     For each q the value is the smallest score whose running share reaches q;
     it is exact, so it also meets any rank-error bound.
     """
-    hist = score_counts(scores)
-    grp = Window.partitionBy("inv_category", "period_id")
-    running = grp.orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = hist.select(
-        "inv_category", "period_id", "score",
-        (F.sum("articles").over(running) / F.sum("articles").over(grp)).alias("share"),
+    d = score_distribution(scores)
+
+    def at(q: float) -> Column:
+        expr = None
+        for k in SCORES:
+            cond = _cumulative(k) / F.col("n") >= F.lit(q - 1e-12)
+            expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+        return expr
+
+    pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), (at(q) / F.lit(float(N_CRITERIA))).alias("value")) for q in qs])
+    return d.select("period_id", "inv_category", F.explode(pairs).alias("x")).select(
+        "period_id", "inv_category", F.col("x.q").alias("q"), F.col("x.value").alias("value")
     )
-    qcol = F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
-    return h.select("*", qcol).where(F.col("share") >= F.col("q") - F.lit(1e-12)).groupBy(
-        "period_id", "inv_category", "q"
-    ).agg((F.min("score") / F.lit(float(N_CRITERIA))).alias("value"))
 
 
 def rates_by_source(flags: DataFrame) -> DataFrame:

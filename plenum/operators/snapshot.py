@@ -72,7 +72,8 @@ def last_visible_status(
     per_day = visible.groupBy(F.col("id").alias("article_id"), F.to_date("updated_at").alias("day")).agg(
         F.struct(F.max("updated_at").alias("ts")).alias("latest")
     )
-    probes = last_days.select("article_id", F.col("last_visible_day").alias("day")).distinct()
+    # A day lies in one period, so (article, last visible day) pairs are already distinct.
+    probes = last_days.select("article_id", F.col("last_visible_day").alias("day"))
     found = as_of_latest(per_day, probes, "article_id", "latest")
     return found.where(F.col("latest").isNotNull()).select(
         "article_id", F.col("day").alias("last_visible_day"), F.col("latest.ts").alias("date_last_status")

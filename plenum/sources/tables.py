@@ -144,8 +144,14 @@ def period_calendar(calendar_days: DataFrame, grain: str) -> DataFrame:
 
 
 def periods(calendar: DataFrame) -> DataFrame:
-    """One row per period of a day-to-period map (period id, start, end)."""
-    return calendar.select("period_id", "period_start_day", "period_end_day").distinct()
+    """One row per period of a day-to-period map (period id, start, end).
+
+    The map is a bounded day dimension, so it is read as one partition and
+    deduplicated there without a shuffle.
+    """
+    return calendar.coalesce(1).groupBy("period_id").agg(
+        F.min("period_start_day").alias("period_start_day"), F.max("period_end_day").alias("period_end_day")
+    )
 
 
 def generate_calendar(spark: SparkSession, first: str | dt.date, last: str | dt.date) -> DataFrame:
