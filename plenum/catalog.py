@@ -428,3 +428,31 @@ def completeness_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every week of the span in one run."""
     src, start, end, ws = _span_workspace(spark, folder, "backfill")
     return jobs.completeness_run_range(src, "WEEK", start, end, FIRST_RUN_AT, ws, SAMPLE_MINIMUMS)
+
+
+# -- loading and near duplicates --------------------------------------------
+def ingest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources.ingest import ingest_article_versions as ingest
+    from .sources.tables import table_path
+
+    ws = fresh_workspace(spark, "ingest-versions")
+    return ingest(spark, table_path(folder, "article_versions"), ws.table("all", "article_versions"),
+                  ws.table("all", "article_versions_quarantine"))
+
+
+def ingest_visibility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly batches of load time; the first run stops after two batches and a second run resumes."""
+    from .sources.ingest import load_visibility_increments
+
+    src = sources(spark, folder)
+    ws = fresh_workspace(spark, "ingest-visibility")
+    target, state = ws.table("all", "visibility"), ws.table("all", "visibility_load_state")
+    month = dt.timedelta(days=30)
+    load_visibility_increments(src.visibility_daily, target, state, month, max_batches=2)
+    return load_visibility_increments(src.visibility_daily, target, state, month)
+
+
+def near_duplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.near_duplicates import near_duplicate_articles as near
+
+    return near(sources(spark, folder).article_versions)

@@ -438,4 +438,12 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_completeness_run": _stage("completeness_report", start=MONTH_START, end=MONTH_END),
     "weekly_completeness_run": _stage("completeness_report", period="week", start=WEEK_START, end=WEEK_END),
     "completeness_backfill": _stage("completeness_report", period="week"),
+    "ingest_article_versions": (
+        "SELECT DISTINCT * FROM article_versions "
+        "WHERE id IS NOT NULL AND updated_at IS NOT NULL AND visibility_aspects IS NOT NULL"
+    ),
+    "ingest_visibility_daily": (
+        "SELECT article_id, day_date, min(loaded_at) AS first_loaded_at, count(*) AS load_count "
+        "FROM visibility_daily GROUP BY article_id, day_date"
+    ),
 }

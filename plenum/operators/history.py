@@ -68,7 +68,7 @@ def append_history(
     existing = read_if_exists(spark, path, new.schema)
     if existing is not None:
         same_run = existing.where(F.col("computed_at") == F.lit(computed_at).cast("timestamp_ntz")).select(*key)
-        new = new.join(same_run, list(key), "left_anti")
+        new = new.join(same_run, list(key), "left_anti").select(*new.columns)
     new.write.mode("append").parquet(path)
     return spark.read.schema(stamp(metrics, computed_at).schema).parquet(path)
 
