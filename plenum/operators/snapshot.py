@@ -80,6 +80,10 @@ def last_visible_status(
     )
 
 
+# Largest status table (rows) that is broadcast to every task of the version scan.
+BROADCAST_STATUS_ROWS = 500_000
+
+
 def version_snapshot(
     versions: DataFrame,
     status: DataFrame,
@@ -87,6 +91,7 @@ def version_snapshot(
     calendar: DataFrame,
     end: str | dt.date | None = None,
     content_as_length: bool = False,
+    status_rows: int | None = None,
 ) -> DataFrame:
     """The full version row live on each article's last visible day.
 
@@ -96,20 +101,32 @@ def version_snapshot(
     the period of the last visible day.
 
     With ``content_as_length`` the content is replaced by its clean length
-    (``clean_length``) before any shuffle, so the wide text column never
-    crosses the network; the completeness flags need nothing else from it.
+    (``clean_length``); the completeness flags need nothing else from it.
+    The join strategy depends on the status size, which the caller states
+    in ``status_rows`` (for example after materialising it):
+
+    * up to ``BROADCAST_STATUS_ROWS`` rows, the status is broadcast and the
+      version table is only scanned, so the content never moves and its
+      length is computed for the matched rows only;
+    * otherwise, or when the size is unknown, the length is computed in the
+      scan, before the shuffle, so the wide text never crosses the network.
     """
-    cols = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
+    broadcast = status_rows is not None and status_rows <= BROADCAST_STATUS_ROWS
+    keep = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
+    early_length = content_as_length and not broadcast
     v = saved_before(versions, end).select(
         F.col("id").alias("article_id"),
         F.col("updated_at").alias("date_last_status"),
-        *cols,
-        *([clean_text_length("content").alias("clean_length")] if content_as_length else []),
+        *(keep if not (content_as_length and broadcast) else VERSION_COLUMNS),
+        *([clean_text_length("content").alias("clean_length")] if early_length else []),
     )
     cal = F.broadcast(calendar.select(F.col("day_date").alias("last_visible_day"), "period_id"))
-    live = v.join(status, ["article_id", "date_last_status"]).join(cal, "last_visible_day")
+    live = v.join(F.broadcast(status) if broadcast else status, ["article_id", "date_last_status"])
+    if content_as_length and broadcast:
+        live = live.withColumn("clean_length", clean_text_length("content")).drop("content")
+    live = live.join(cal, "last_visible_day")
     typed = live.join(types.select("article_id", "is_premium"), "article_id")
-    tail = [c for c in cols] + (["clean_length"] if content_as_length else [])
+    tail = keep + (["clean_length"] if content_as_length else [])
     return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *tail)
 
 
