@@ -33,6 +33,8 @@ def _declared(name: str) -> StructType:
 def ingest_article_versions(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Typed, de-duplicated version table; unreadable rows go to the quarantine with a reason.
 
+    The quarantine keeps the values as stored (as text) next to the reason.
+
     A row is quarantined when a key column (id, updated_at,
     visibility_aspects) is NULL or when any column holds a value that cannot
     be read as its declared type.  Values are kept as stored: no trimming,
@@ -50,12 +52,16 @@ def ingest_article_versions(spark: SparkSession, raw_path: str, table_path: str,
             problems.append(F.when(missing, F.lit(f"null {field.name}")))
         if present:
             problems.append(F.when(raw[field.name].isNotNull() & value.isNull(), F.lit(f"unreadable {field.name}")))
-    rows = raw.select(*typed, F.coalesce(*problems).alias("reason"))
-    quarantine = rows.where(F.col("reason").isNotNull())
-    quarantine.select(*[F.col(f.name).cast("string") for f in schema.fields], "reason").write.mode("overwrite").parquet(
-        quarantine_path
+    as_stored = [
+        (raw[f.name].cast("string") if f.name in raw.columns else F.lit(None).cast("string")).alias(f"raw_{f.name}")
+        for f in schema.fields
+    ]
+    rows = raw.select(*typed, *as_stored, F.coalesce(*problems).alias("reason"))
+    quarantine = rows.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"raw_{f.name}").alias(f.name) for f in schema.fields], "reason"
     )
-    good = rows.where(F.col("reason").isNull()).drop("reason").distinct()
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    good = rows.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).distinct()
     good.withColumn("update_day", F.to_date("updated_at")).write.mode("overwrite").partitionBy("update_day").parquet(
         table_path
     )
