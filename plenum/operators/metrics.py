@@ -74,19 +74,18 @@ def score_distribution(scores: DataFrame) -> DataFrame:
     seg = scores.select("period_id", segment_labels().alias("inv_category"), "article_completeness_score")
     s = F.col("article_completeness_score")
     dist = seg.groupBy("period_id", "inv_category").agg(*[F.count_if(s == k).alias(f"c{k}") for k in SCORES])
-    return dist.withColumn("n", sum((F.col(f"c{k}") for k in SCORES), F.lit(0)))
+    return dist.withColumn("n", F.expr(" + ".join(f"c{k}" for k in SCORES)))
 
 
-def _cumulative(k: int) -> Column:
-    return sum((F.col(f"c{j}") for j in range(k + 1)), F.lit(0))
+def _cumulative(k: int) -> str:
+    """SQL for the number of articles scoring at most k."""
+    return "(" + " + ".join(f"c{j}" for j in range(k + 1)) + ")"
 
 
-def _score_at(position: Column) -> Column:
-    """The score at a 0-based position of the sorted scores of a distribution row."""
-    expr = F.when(_cumulative(0) > position, F.lit(0))
-    for k in SCORES[1:]:
-        expr = expr.when(_cumulative(k) > position, F.lit(k))
-    return expr
+def _score_at(position: str) -> Column:
+    """The score at a 0-based position (SQL) of the sorted scores of a distribution row."""
+    cases = " ".join(f"WHEN {_cumulative(k)} > {position} THEN {k}" for k in SCORES)
+    return F.expr(f"CASE {cases} END")
 
 
 def score_summary(scores: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -97,9 +96,8 @@ def score_summary(scores: DataFrame, calendar: DataFrame) -> DataFrame:
     ties such as 4004/8000 go up exactly.
     """
     d = score_distribution(scores)
-    total = sum((F.col(f"c{k}") * k for k in SCORES), F.lit(0))
-    lo = F.floor((F.col("n") - 1) / 2)
-    hi = F.floor(F.col("n") / 2)
+    total = F.expr(" + ".join(f"c{k} * {k}" for k in SCORES))
+    lo, hi = "floor((n - 1) / 2)", "floor(n / 2)"
     bounds = F.broadcast(periods(calendar))
     return d.join(bounds, "period_id").select(
         "inv_category", "period_id", "period_start_day", "period_end_day",
@@ -134,11 +132,8 @@ def score_quantiles(scores: DataFrame, qs: tuple[float, ...] = tuple(i / 10 for
     d = score_distribution(scores)
 
     def at(q: float) -> Column:
-        expr = None
-        for k in SCORES:
-            cond = _cumulative(k) / F.col("n") >= F.lit(q - 1e-12)
-            expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        return expr
+        cases = " ".join(f"WHEN {_cumulative(k)} / n >= {q - 1e-12!r} THEN {k}" for k in SCORES)
+        return F.expr(f"CASE {cases} END")
 
     pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), (at(q) / F.lit(float(N_CRITERIA))).alias("value")) for q in qs])
     return d.select("period_id", "inv_category", F.explode(pairs).alias("x")).select(

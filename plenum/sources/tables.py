@@ -10,8 +10,7 @@ down to each scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +75,17 @@ class Sources:
     spark: SparkSession
     root: str | None = None
     overrides: dict[str, DataFrame] | None = None
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        """The table as a lazy DataFrame; each file is listed once per ``Sources``."""
         if self.overrides and name in self.overrides:
             return self.overrides[name]
         if self.root is None:
             raise ValueError(f"no folder and no DataFrame given for {name}")
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         merged = dict(self.overrides or {})
@@ -121,7 +124,7 @@ class Sources:
     def engagement_daily(self) -> DataFrame:
         return self.table("engagement_daily")
 
-    @cached_property
+    @property
     def calendar_days(self) -> DataFrame:
         return self.table("calendar_days")
 
