@@ -456,3 +456,17 @@ def near_duplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
     from .operators.near_duplicates import near_duplicate_articles as near
 
     return near(sources(spark, folder).article_versions)
+
+
+# -- input consistency ------------------------------------------------------
+def source_premium_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.consistency import source_premium_mismatch as mismatch
+
+    return mismatch(_plan(spark, folder).flags)
+
+
+def retitled_duplicate_escapes(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.consistency import retitled_duplicate_escapes as escapes
+
+    p = _plan(spark, folder)
+    return escapes(p.flags, p.sources.articles)

@@ -438,6 +438,17 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_completeness_run": _stage("completeness_report", start=MONTH_START, end=MONTH_END),
     "weekly_completeness_run": _stage("completeness_report", period="week", start=WEEK_START, end=WEEK_END),
     "completeness_backfill": _stage("completeness_report", period="week"),
+    "source_premium_mismatch": analysis_sql(
+        "SELECT period_id, article_source, is_premium, count(DISTINCT article_id) AS articles, count(*) AS flag_rows "
+        "FROM completeness_flags WHERE (article_source = 'Premium Customer' AND is_premium = 0) "
+        "OR (article_source = 'Crawled' AND is_premium = 1) GROUP BY 1, 2, 3"
+    ),
+    "retitled_duplicate_escapes": analysis_sql(
+        "SELECT f.period_id, f.article_id, f.last_visible_day, f.live_key, k.current_key FROM "
+        "(SELECT DISTINCT period_id, article_id, last_visible_day, dup_key AS live_key FROM completeness_flags) f "
+        "LEFT JOIN (SELECT id, nullif(concat_ws('', author_name, title), '') AS current_key FROM articles) k "
+        "ON k.id = f.article_id WHERE f.live_key IS DISTINCT FROM k.current_key"
+    ),
     "ingest_article_versions": (
         "SELECT DISTINCT * FROM article_versions "
         "WHERE id IS NOT NULL AND updated_at IS NOT NULL AND visibility_aspects IS NOT NULL"

@@ -13,7 +13,6 @@ from conftest import data_folder, needs_data
 from plenum import catalog
 from plenum.functions.columns import FLAGS
 from plenum.operators import engagement
-from plenum.plans.analysis import CompletenessPlan
 
 pytestmark = needs_data
 FOLDER = "sf0.01"

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 import golden as G
 from plenum.functions.columns import FLAGS

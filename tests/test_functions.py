@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from plenum.functions import columns as C
 from plenum.operators.periods import period_bounds
