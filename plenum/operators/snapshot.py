@@ -102,8 +102,10 @@ def version_snapshot(
 
     With ``content_as_length`` the content is replaced by its clean length
     (``clean_length``); the completeness flags need nothing else from it.
-    The join strategy depends on the status size, which the caller states
-    in ``status_rows`` (for example after materialising it):
+    A version table that already carries ``clean_length`` (stored once per
+    version at load time) is used as is.  Otherwise the join strategy
+    depends on the status size, which the caller states in ``status_rows``
+    (for example after storing it):
 
     * up to ``BROADCAST_STATUS_ROWS`` rows, the status is broadcast and the
       version table is only scanned, so the content never moves and its
@@ -111,6 +113,9 @@ def version_snapshot(
     * otherwise, or when the size is unknown, the length is computed in the
       scan, before the shuffle, so the wide text never crosses the network.
     """
+    if content_as_length and "clean_length" in versions.columns:
+        # Lengths stored at load time: the content is not read at all.
+        return _snapshot_rows(saved_before(versions, end), status, types, calendar, ["clean_length"], status_rows)
     broadcast = status_rows is not None and status_rows <= BROADCAST_STATUS_ROWS
     keep = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
     early_length = content_as_length and not broadcast
@@ -130,6 +135,16 @@ def version_snapshot(
     return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *tail)
 
 
+def _snapshot_rows(versions, status, types, calendar, extra: list[str], status_rows: int | None) -> DataFrame:
+    cols = [c for c in VERSION_COLUMNS if c != "content"] + extra
+    v = versions.select(F.col("id").alias("article_id"), F.col("updated_at").alias("date_last_status"), *cols)
+    small = status_rows is not None and status_rows <= BROADCAST_STATUS_ROWS
+    cal = F.broadcast(calendar.select(F.col("day_date").alias("last_visible_day"), "period_id"))
+    live = v.join(F.broadcast(status) if small else status, ["article_id", "date_last_status"]).join(cal, "last_visible_day")
+    typed = live.join(types.select("article_id", "is_premium"), "article_id")
+    return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *cols)
+
+
 def hidden_on_visible_days(
     visibility: DataFrame, versions: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:

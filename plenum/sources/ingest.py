@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.columns import clean_text_length
 from ..operators.history import read_if_exists
 from .tables import SCHEMAS
 
@@ -30,10 +31,15 @@ def _declared(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def ingest_article_versions(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+def ingest_article_versions(
+    spark: SparkSession, raw_path: str, table_path: str, quarantine_path: str, store_clean_length: bool = True
+) -> DataFrame:
     """Typed, de-duplicated version table; unreadable rows go to the quarantine with a reason.
 
     The quarantine keeps the values as stored (as text) next to the reason.
+    With ``store_clean_length`` the table also stores each version's clean
+    content length, computed once here, so later analyses never read or
+    clean the content again.  The returned frame has the declared columns.
 
     A row is quarantined when a key column (id, updated_at,
     visibility_aspects) is NULL or when any column holds a value that cannot
@@ -62,6 +68,8 @@ def ingest_article_versions(spark: SparkSession, raw_path: str, table_path: str,
     )
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     good = rows.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).distinct()
+    if store_clean_length:
+        good = good.withColumn("clean_length", clean_text_length("content"))
     good.withColumn("update_day", F.to_date("updated_at")).write.mode("overwrite").partitionBy("update_day").parquet(
         table_path
     )

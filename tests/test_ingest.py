@@ -68,3 +68,16 @@ def test_batch_reapplied_after_a_crash_counts_once(spark, scratch):
     _merge_batch(pending.where(F.col("loaded_at") <= F.lit(upper)), target, upper)
     done = load_visibility_increments(src, target, state, dt.timedelta(days=3))
     assert sorted(tuple(r) for r in done.collect()) == expected(spark)
+
+
+def test_stored_clean_lengths_give_the_same_flags(spark, scratch):
+    from plenum.plans.analysis import CompletenessPlan
+
+    src = G.sources(spark)
+    src.article_versions.write.parquet(f"{scratch}/raw")
+    ingest_article_versions(spark, f"{scratch}/raw", f"{scratch}/versions", f"{scratch}/q")
+    stored = spark.read.parquet(f"{scratch}/versions")
+    assert "clean_length" in stored.columns
+    plain = CompletenessPlan(src, "WEEK", G.START, G.END).flags
+    with_lengths = CompletenessPlan(src.with_tables(article_versions=stored), "WEEK", G.START, G.END).flags
+    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in with_lengths.collect())
