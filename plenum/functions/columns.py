@@ -6,6 +6,8 @@ code generation on the executors; none of them calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone can shift it; the source timestamps are wall-clock values too.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def flag(condition: Column) -> Column:
     """0/1 integer flag; a NULL condition gives 0."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import ntz
 HISTORY_KEY = ("inv_category", "period_id", "computed_at")
 
 
@@ -50,7 +51,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def stamp(metrics: DataFrame, computed_at: dt.datetime) -> DataFrame:
     """Add the run's ``computed_at``: one literal per run, never taken per row."""
-    return metrics.withColumn("computed_at", F.lit(computed_at).cast("timestamp_ntz"))
+    return metrics.withColumn("computed_at", ntz(computed_at))
 
 
 def append_history(
@@ -67,7 +68,7 @@ def append_history(
     new = stamp(metrics, computed_at)
     existing = read_if_exists(spark, path, new.schema)
     if existing is not None:
-        same_run = existing.where(F.col("computed_at") == F.lit(computed_at).cast("timestamp_ntz")).select(*key)
+        same_run = existing.where(F.col("computed_at") == ntz(computed_at)).select(*key)
         new = new.join(same_run, list(key), "left_anti").select(*new.columns)
     new.write.mode("append").parquet(path)
     return spark.read.schema(stamp(metrics, computed_at).schema).parquet(path)

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_text_length
+from ..functions.columns import clean_text_length, ntz
 from ..sources.tables import as_date, day_in_range
 
 VERSION_COLUMNS = (
@@ -34,7 +34,7 @@ def saved_before(versions: DataFrame, end: str | dt.date | None) -> DataFrame:
     if end is None:
         return versions
     limit = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())
-    return versions.where(F.col("updated_at") < F.lit(limit))
+    return versions.where(F.col("updated_at") < ntz(limit))
 
 
 def as_of_latest(events: DataFrame, probes: DataFrame, key: str, value: str) -> DataFrame:

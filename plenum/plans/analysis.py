@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import ntz
 from ..operators import categories, criteria, duplicates, metrics, snapshot, visibility
 from ..sources.tables import Sources, as_date, check_grain, day_in_range, period_calendar
 
@@ -162,7 +163,7 @@ def late_rows_impact(sources: Sources, grain: str, start, end, cutoff: dt.dateti
     loaded by the cutoff and once from all rows (other tables whole both
     times), and compared key by key.
     """
-    limit = F.lit(cutoff).cast("timestamp_ntz")
+    limit = ntz(cutoff)
     early = sources.with_tables(
         article_versions=sources.article_versions.where(F.col("loaded_at") <= limit),
         visibility_daily=sources.visibility_daily.where(F.col("loaded_at") <= limit),

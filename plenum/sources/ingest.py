@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.columns import clean_text_length
+from ..functions.columns import clean_text_length, ntz
 from ..operators.history import read_if_exists
 from .tables import SCHEMAS
 
@@ -102,12 +102,12 @@ def load_visibility_increments(
     spark = source.sparkSession
     for _ in range(max_batches if max_batches is not None else 1 << 30):
         hwm = _state(spark, state_path)
-        pending = source if hwm is None else source.where(F.col("loaded_at") > F.lit(hwm))
+        pending = source if hwm is None else source.where(F.col("loaded_at") > ntz(hwm))
         first = pending.agg(F.min("loaded_at")).first()[0]
         if first is None:
             break
-        upper = pending.where(F.col("loaded_at") < F.lit(first + batch_span)).agg(F.max("loaded_at")).first()[0]
-        batch = pending.where(F.col("loaded_at") <= F.lit(upper))
+        upper = pending.where(F.col("loaded_at") < ntz(first + batch_span)).agg(F.max("loaded_at")).first()[0]
+        batch = pending.where(F.col("loaded_at") <= ntz(upper))
         _merge_batch(batch, target_path, upper)
         spark.createDataFrame([(upper,)], "high_water_mark timestamp_ntz").write.mode("append").parquet(state_path)
     current = read_if_exists(spark, target_path)
@@ -118,7 +118,7 @@ def load_visibility_increments(
 
 def _merge_batch(batch: DataFrame, target_path: str, upper: dt.datetime) -> None:
     spark = batch.sparkSession
-    mark = F.lit(upper).cast("timestamp_ntz")
+    mark = ntz(upper)
     new = batch.groupBy(*TARGET_KEYS).agg(
         F.min("loaded_at").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

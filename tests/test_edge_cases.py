@@ -113,3 +113,28 @@ def test_range_spanning_two_weeks_gives_a_row_per_period(spark):
     got = {(r["article_id"], r["period_id"]) for r in p.last_days.collect()}
     assert {(1, 202402), (1, 202403), (11, 202401)} <= got  # day 7 is the Sunday of week 1
     assert (11, 202402) not in got
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    # A version saved at 23:30 on the last day of the range must count in every zone.
+    base = G.tables(spark)
+    evening = spark.createDataFrame(
+        [(4, dt.datetime(2024, 1, 14, 23, 30), dt.datetime(2024, 1, 15, 1), 0, 3, "Cy", "x" * 120, "PC", "x", 0, 2.0, 5)],
+        SCHEMAS["article_versions"],
+    )
+    versions = base["article_versions"].unionByName(evening)
+
+    def flags():
+        rows = {r["article_id"]: r for r in plan_with(spark, article_versions=versions).flags.collect()}
+        assert rows[4]["date_last_status"] == dt.datetime(2024, 1, 14, 23, 30)
+        return sorted(tuple(r) for r in rows.values())
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for z in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            results.append(flags())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2]
