@@ -27,8 +27,8 @@ class StreamReport:
     keys: list[str]
     partition_by: str
 
-    def run(self, target: str, checkpoint: str, name: str | None = None):
-        return upsert_stream(self.aggregate, target, checkpoint, self.keys, self.partition_by, name)
+    def run(self, target: str, checkpoint: str, name: str | None = None, state_partitions: int | None = None):
+        return upsert_stream(self.aggregate, target, checkpoint, self.keys, self.partition_by, name, state_partitions)
 
 
 def last_visible_day_stream(visibility: DataFrame, calendar: DataFrame) -> StreamReport:

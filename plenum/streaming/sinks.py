@@ -44,11 +44,15 @@ def upsert_stream(
     keys: list[str],
     partition_by: str,
     name: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Run a streaming aggregate until all available input is processed, upserting into ``target``.
 
     The checkpoint keeps source offsets and aggregation state, so a later
     call with the same checkpoint resumes where this one stopped.
+    ``state_partitions`` sets the number of state-store partitions; it is
+    fixed by the first start of a checkpoint (later starts reuse it), and
+    defaults to the session's shuffle partitions.
     """
     writer = (
         aggregate.writeStream.outputMode("update")
@@ -58,7 +62,14 @@ def upsert_stream(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    conf = aggregate.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()  # the query keeps its own copy of the session settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
