@@ -15,10 +15,12 @@ def connected_components(members: DataFrame, max_iterations: int = 100, checkpoi
     however large a group is.
 
     Min-label propagation alternates two aggregates (hub takes the least label
-    of its nodes, node takes the least label of its hubs) until no label
-    changes; every step is a distributed join and group-by.  Labels are
-    checkpointed to the session's checkpoint directory to cut the lineage,
-    which would otherwise grow with every iteration.
+    of its nodes, node takes the least label of its hubs), then jumps each
+    label to its own label's label, so a long chain collapses in a number of
+    rounds logarithmic in its length rather than linear.  It stops when no
+    label changes; every step is a distributed join and group-by.  Labels
+    are checkpointed to the session's checkpoint directory to cut the
+    lineage, which would otherwise grow with every iteration.
     """
     from ..plans.workspace import shared_folder
 
@@ -28,6 +30,10 @@ def connected_components(members: DataFrame, max_iterations: int = 100, checkpoi
     for i in range(max_iterations):
         hub_label = members.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         new = members.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("label"))
+        hop = new.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        new = new.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("label2", "label")).alias("label")
+        )
         if (i + 1) % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
         changed = (

@@ -201,3 +201,14 @@ def test_heavy_hitters_include_every_key_above_one_percent(spark):
         if w > 0.01 * total:
             assert got.get(k) == w
     assert all(weights[k] == w for k, w in got.items())
+
+
+def test_components_of_a_long_chain(spark):
+    from plenum.operators.graph import connected_components
+
+    # A made-up path 0-1-2-...-199 (consecutive nodes share a hub) and a separate pair.
+    rows = [(i, i) for i in range(200)] + [(i + 1, i) for i in range(199)] + [(1000, 500), (1001, 500)]
+    members = spark.createDataFrame(rows, "node long, hub long")
+    got = {r["node"]: r["component"] for r in connected_components(members).collect()}
+    assert all(got[i] == 0 for i in range(200))
+    assert got[1000] == got[1001] == 1000
