@@ -80,13 +80,27 @@ def clean_text_length(content: str | Column) -> Column:
     return F.length(clean_text(content))
 
 
-def dup_key(author_name: str | Column, title: str | Column) -> Column:
-    """Author name followed by title with no separator.
+# Duplicate-key forms: "concat" joins author and title with no separator (so
+# "Al" + "Pine" equals "AlP" + "ine"); "pair" keeps the two apart.
+DUP_KEY_MODES = ("concat", "pair")
+PAIR_SEPARATOR = "\u001f"  # the ASCII unit separator, not expected inside names or titles
+
+
+def dup_key(author_name: str | Column, title: str | Column, mode: str = "concat") -> Column:
+    """Author name followed by title.
 
     NULL parts are skipped; when nothing is left the key is NULL, so such rows
-    never match each other.
+    never match each other.  In ``pair`` mode the parts are joined by a unit
+    separator, so only equal author and equal title make equal keys.
     """
-    return F.nullif(F.concat_ws("", _col(author_name), _col(title)), F.lit(""))
+    if mode not in DUP_KEY_MODES:
+        raise ValueError(f"duplicate-key mode must be one of {DUP_KEY_MODES}, got {mode!r}")
+    a, t = _col(author_name), _col(title)
+    if mode == "pair":
+        a, t = F.coalesce(F.nullif(a, F.lit("")), F.lit("")), F.coalesce(F.nullif(t, F.lit("")), F.lit(""))
+        joined = F.concat(a, F.lit(PAIR_SEPARATOR), t)
+        return F.when((a == "") & (t == ""), F.lit(None).cast("string")).otherwise(joined)
+    return F.nullif(F.concat_ws("", a, t), F.lit(""))
 
 
 def is_reasonable_length(clean_length: str | Column) -> Column:

@@ -14,7 +14,7 @@ CRITERIA_KEYS = (
 VERSION_FLAGS = C.FLAGS[:5]
 
 
-def version_criteria(snapshot: DataFrame) -> DataFrame:
+def version_criteria(snapshot: DataFrame, key_mode: str = "concat") -> DataFrame:
     """Duplicate key, source label and the five version-level flags per snapshot row.
 
     Accepts a snapshot carrying either ``content`` or its precomputed
@@ -29,7 +29,7 @@ def version_criteria(snapshot: DataFrame) -> DataFrame:
         "last_visible_day",
         "period_id",
         "author_id",
-        C.dup_key("author_name", "title").alias("dup_key"),
+        C.dup_key("author_name", "title", key_mode).alias("dup_key"),
         C.source_label("source").alias("article_source"),
         C.is_reasonable_length(length).alias("is_reasonable_length"),
         C.is_display_friendly_title("title").alias("is_display_friendly_title"),

@@ -12,15 +12,15 @@ from ..sources.tables import day_in_range
 from .graph import connected_components
 
 
-def article_keys(articles: DataFrame) -> DataFrame:
+def article_keys(articles: DataFrame, key_mode: str = "concat") -> DataFrame:
     """Current duplicate key per article id; articles without a key are left out."""
-    return articles.select(F.col("id").alias("article_id"), dup_key("author_name", "title").alias("dup_key")).where(
-        F.col("dup_key").isNotNull()
-    )
+    key = dup_key("author_name", "title", key_mode)
+    return articles.select(F.col("id").alias("article_id"), key.alias("dup_key")).where(F.col("dup_key").isNotNull())
 
 
 def keyed_visibility(
-    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date
+    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date,
+    key_mode: str = "concat",
 ) -> DataFrame:
     """Visibility rows of the range on calendar days, with the article's current key.
 
@@ -33,18 +33,19 @@ def keyed_visibility(
         .select("article_id", "day_date")
         .join(days, "day_date", "left_semi")
     )
-    return rows.join(article_keys(articles), "article_id")
+    return rows.join(article_keys(articles, key_mode), "article_id")
 
 
 def duplicate_groups(
-    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date
+    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date,
+    key_mode: str = "concat",
 ) -> DataFrame:
     """(day_date, dup_key) groups with more than one joined visibility row.
 
     The count is an algebraic aggregate, so a very common key (a desk's daily
     briefing title) is combined map-side before the shuffle.
     """
-    keyed = keyed_visibility(articles, visibility, calendar_days, start, end)
+    keyed = keyed_visibility(articles, visibility, calendar_days, start, end, key_mode)
     return (
         keyed.groupBy("day_date", "dup_key")
         .agg(F.count(F.lit(1)).alias("article_count"))

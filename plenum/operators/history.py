@@ -44,6 +44,16 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalog table ``name`` with ``df`` (Parquet) and return it read back.
+
+    For deployments that address tables by name in a metastore rather than by
+    path; rerunning replaces the rows instead of failing on an existing table.
+    """
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the session's checkpoint directory (reliable, survives executor loss)."""
     return df.checkpoint(eager=True)

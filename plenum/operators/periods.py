@@ -37,6 +37,12 @@ def period_slice(calendar_days: DataFrame, grain: str, as_of: str | dt.date) ->
     )
 
 
+def rows_in_period(df: DataFrame, day_col: str, grain: str, as_of: str | dt.date) -> DataFrame:
+    """Rows of ``df`` whose day lies in the week or month before ``as_of`` (both ends included)."""
+    start, end = period_bounds(grain, as_of)
+    return df.where(day_in_range(day_col, start, end))
+
+
 def attach_period(
     visibility: DataFrame, calendar: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:

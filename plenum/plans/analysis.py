@@ -27,6 +27,7 @@ class CompletenessPlan:
     end: dt.date
     stages: dict[str, DataFrame] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
+    key_mode: str = "concat"
 
     def __post_init__(self):
         self.grain = check_grain(self.grain)
@@ -42,7 +43,7 @@ class CompletenessPlan:
         merged.update(frames)
         known = {} if "status" in frames or "last_days" in frames else dict(self.counts)
         known.update(counts or {})
-        return CompletenessPlan(self.sources, self.grain, self.start, self.end, merged, known)
+        return CompletenessPlan(self.sources, self.grain, self.start, self.end, merged, known, self.key_mode)
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self.stages:
@@ -72,7 +73,9 @@ class CompletenessPlan:
         s = self.sources
         return self._stage(
             "duplicates",
-            lambda: duplicates.duplicate_groups(s.articles, s.visibility_daily, s.calendar_days, self.start, self.end),
+            lambda: duplicates.duplicate_groups(
+                s.articles, s.visibility_daily, s.calendar_days, self.start, self.end, self.key_mode
+            ),
         )
 
     # -- analysis ---------------------------------------------------------
@@ -98,7 +101,9 @@ class CompletenessPlan:
 
     @property
     def criteria(self) -> DataFrame:
-        return self._stage("criteria", lambda: criteria.version_criteria(self.snapshot(content_as_length=True)))
+        return self._stage(
+            "criteria", lambda: criteria.version_criteria(self.snapshot(content_as_length=True), self.key_mode)
+        )
 
     @property
     def flags(self) -> DataFrame:

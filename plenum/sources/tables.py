@@ -75,22 +75,32 @@ class Sources:
     spark: SparkSession
     root: str | None = None
     overrides: dict[str, DataFrame] | None = None
+    database: str | None = None
     _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Sources":
+        """Source tables registered in the session catalog under ``database``."""
+        return cls(spark, database=database)
+
     def table(self, name: str) -> DataFrame:
         """The table as a lazy DataFrame; each file is listed once per ``Sources``."""
         if self.overrides and name in self.overrides:
             return self.overrides[name]
-        if self.root is None:
-            raise ValueError(f"no folder and no DataFrame given for {name}")
         if name not in self._read:
-            self._read[name] = read_table(self.spark, self.root, name)
+            if self.database is not None:
+                cols = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+                self._read[name] = self.spark.table(f"{self.database}.{name}").select(*cols)
+            elif self.root is not None:
+                self._read[name] = read_table(self.spark, self.root, name)
+            else:
+                raise ValueError(f"no folder, catalog or DataFrame given for {name}")
         return self._read[name]
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         merged = dict(self.overrides or {})
         merged.update(frames)
-        return Sources(self.spark, self.root, merged)
+        return Sources(self.spark, self.root, merged, self.database)
 
     @property
     def article_versions(self) -> DataFrame:

@@ -138,3 +138,25 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert results[0] == results[1] == results[2]
+
+
+def test_pair_keys_keep_author_and_title_apart(spark):
+    concat = plan_with(spark)
+    pair = CompletenessPlan(G.sources(spark), "WEEK", G.START, G.END, key_mode="pair")
+    concat_groups = {(r["day_date"], r["article_count"]) for r in concat.duplicates.collect()}
+    pair_groups = {(r["day_date"], r["article_count"]) for r in pair.duplicates.collect()}
+    assert (G.day(11), 2) in concat_groups and (G.day(11), 2) not in pair_groups  # Al+Pine vs AlP+ine
+    flags = {r["article_id"]: r["no_duplicates"] for r in pair.flags.collect()}
+    assert flags[6] == 1 and flags[7] == 1 and flags[2] == 0
+
+
+def test_rows_in_period_and_catalog_sources(spark, scratch):
+    from plenum.operators.periods import rows_in_period
+    from plenum.sources.tables import Sources
+
+    vis = G.tables(spark)["visibility_daily"]
+    days = {r["day_date"] for r in rows_in_period(vis, "day_date", "WEEK", "2024-01-17").collect()}
+    assert days == {G.day(d) for d in (8, 9, 10, 11, 12, 14)}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plenum_test LOCATION '{scratch}/catalog'")
+    G.tables(spark)["articles"].write.mode("overwrite").saveAsTable("plenum_test.articles")
+    assert Sources.from_catalog(spark, "plenum_test").articles.count() == len(G.ARTICLES)
