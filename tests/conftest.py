@@ -7,15 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
-DATA = os.environ.get("TEST_DATA_DIR")
-needs_data = pytest.mark.skipif(DATA is None, reason="TEST_DATA_DIR is not set")
-
-
-def data_folder(name: str) -> str:
-    """A folder of source tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(DATA, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

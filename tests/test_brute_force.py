@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder, needs_data
+from datasets import data_folder, needs_data
 from plenum import catalog
 from plenum.functions.columns import FLAGS
 from plenum.operators import engagement

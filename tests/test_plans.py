@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_folder, needs_data
+from datasets import data_folder, needs_data
 from plenum import catalog
 
 pytestmark = needs_data

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_folder, needs_data
+from datasets import data_folder, needs_data
 from compare import assert_same, duck_connection
 from plenum import catalog
 from plenum.catalog_sql import REFERENCE_SQL
