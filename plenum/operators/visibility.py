@@ -28,8 +28,8 @@ def visible_articles(
 ) -> DataFrame:
     """Current articles (by id) visible at least once in the inclusive range.
 
-    Written as a semi join: the reference's inner join plus DISTINCT is not
-    rewritten by Catalyst, and a semi join never multiplies rows.
+    Written as a semi join: Catalyst does not turn an inner join plus
+    DISTINCT into one, and a semi join never multiplies rows.
     """
     return articles.select("id").join(visible_ids(visibility, start, end), "id", "left_semi")
 
@@ -39,9 +39,9 @@ def last_visible_day(
 ) -> DataFrame:
     """Greatest visible day per article and period inside the inclusive range.
 
-    A plain aggregate replaces the reference's window-plus-DISTINCT, which
-    Catalyst keeps as a sort and a window.  Days missing from the calendar are
-    dropped by the broadcast join.
+    A plain aggregate, not a window maximum followed by DISTINCT (which
+    Catalyst would keep as a sort and a window).  Days missing from the
+    calendar are dropped by the broadcast join.
     """
     cal = F.broadcast(calendar.where(day_in_range("day_date", start, end)).select("day_date", "period_id"))
     rows = visibility.where(day_in_range("day_date", start, end)).select("article_id", "day_date")
