@@ -204,15 +204,14 @@ def version_churn(spark: SparkSession, folder: str) -> DataFrame:
 def current_articles_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest versions into a stored copy of the current table, twice.
 
-    The second merge reads the table the first one wrote, which shows the
-    merge is idempotent; the table is checkpointed before it is replaced.
+    The second merge reads the generation the first one wrote, which shows
+    the merge is idempotent.
     """
     src = sources(spark, folder)
     path = fresh_workspace(spark, "current").table("all", "articles")
     current = history.replace_table(src.articles, path)
     for _ in range(2):
-        merged = history.materialize(snapshot.current_articles_merge(current, src.article_versions))
-        current = history.replace_table(merged, path)
+        current = history.replace_table(snapshot.current_articles_merge(current, src.article_versions), path)
     return current
 
 

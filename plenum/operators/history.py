@@ -1,13 +1,15 @@
 """Stored tables: replaced working tables, append-only KPI histories, latest rows.
 
 Tables are Parquet folders addressed by path.  A working table is replaced
-on every run; a history is only ever appended to, and a rerun of the same
-run (same ``computed_at``) appends nothing, so a retried job is harmless.
+on every run by a new generation (nothing is deleted); a history is only
+ever appended to, and a rerun of the same run (same ``computed_at``) appends
+nothing, so a retried job is harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,33 +32,40 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back.
+GENERATION_LOG = "_generations"
+
 
-    Reading back cuts the lineage, so later steps start from the stored rows
-    instead of recomputing them.  A DataFrame computed from the same path must
-    be checkpointed first (see ``materialize``).
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the current content of the table at ``path`` and return it read back.
+
+    Each replacement is written as a new generation folder under ``path`` and
+    then recorded in the table's append-only generation log; readers take the
+    newest recorded generation.  Nothing is deleted, a reader never sees a
+    half-written table, and a failed write leaves the previous generation
+    current.  Reading back cuts the lineage, so later steps start from the
+    stored rows instead of recomputing them.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    generation = f"g{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{generation}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
-
-
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` (Parquet) and return it read back.
-
-    For deployments that address tables by name in a metastore rather than by
-    path; rerunning replaces the rows instead of failing on an existing table.
-    """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.parquet(target)
+    spark.createDataFrame([(generation,)], "generation string").write.mode("append").parquet(
+        f"{path.rstrip('/')}/{GENERATION_LOG}"
+    )
+    stored = spark.read.parquet(target)
+    return stored.select(*df.columns) if not partition_by else stored
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's checkpoint directory (reliable, survives executor loss)."""
-    return df.checkpoint(eager=True)
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest generation of the table at ``path``, or None if it was never written."""
+    log = read_if_exists(spark, f"{path.rstrip('/')}/{GENERATION_LOG}")
+    if log is None:
+        return None
+    generation = log.agg(F.max("generation")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/{generation}")
 
 
 def stamp(metrics: DataFrame, computed_at: dt.datetime) -> DataFrame:

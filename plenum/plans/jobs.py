@@ -68,7 +68,7 @@ def duplicate_groups_job(
 
 
 def _stored(sources: Sources, workspace: Workspace, grain: str, name: str) -> DataFrame:
-    df = history.read_if_exists(sources.spark, workspace.table(grain, name))
+    df = history.current_table(sources.spark, workspace.table(grain, name))
     if df is None:
         raise RuntimeError(f"table {name} of grain {grain} is missing in {workspace.root}; run its step first")
     return df
@@ -177,6 +177,11 @@ def completeness_run(
     return completeness_run_range(sources, grain, start, end, computed_at, workspace, **options)
 
 
+def stored_table(sources: Sources, grain: str, workspace: Workspace, name: str) -> DataFrame:
+    """The current generation of a table a job stored (for example ``latest_rates``)."""
+    return _stored(sources, workspace, check_grain(grain), name)
+
+
 def rate_history(sources: Sources, grain: str, workspace: Workspace) -> DataFrame:
     return _stored_history(sources, workspace, grain, "rates")
 

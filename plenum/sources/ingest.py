@@ -7,9 +7,8 @@ table partitioned by update day.
 
 ``load_visibility_increments`` loads daily visibility rows in batches of
 load time.  A small state table records the greatest load time taken; a
-restart continues after it.  Every target row remembers the last batch
-applied to it, so re-applying a batch after a crash between the table write
-and the state write changes nothing.
+restart continues after it.  Batches are appended, never merged in place,
+so re-running a batch after a crash between the two writes changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.columns import clean_text_length, ntz
-from ..operators.history import read_if_exists
+from ..operators.history import read_if_exists, replace_table
 from .tables import SCHEMAS
 
 KEY_COLUMNS = ("id", "updated_at", "visibility_aspects")
@@ -66,14 +65,12 @@ def ingest_article_versions(
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         *[F.col(f"raw_{f.name}").alias(f.name) for f in schema.fields], "reason"
     )
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    replace_table(quarantine, quarantine_path)
     good = rows.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).distinct()
     if store_clean_length:
         good = good.withColumn("clean_length", clean_text_length("content"))
-    good.withColumn("update_day", F.to_date("updated_at")).write.mode("overwrite").partitionBy("update_day").parquet(
-        table_path
-    )
-    return spark.read.parquet(table_path).select(*[f.name for f in schema.fields])
+    stored = replace_table(good.withColumn("update_day", F.to_date("updated_at")), table_path, ["update_day"])
+    return stored.select(*[f.name for f in schema.fields])
 
 
 TARGET_KEYS = ["article_id", "day_date"]
@@ -93,11 +90,15 @@ def load_visibility_increments(
     batch_span: dt.timedelta = dt.timedelta(days=30),
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Merge visibility rows into one row per (article_id, day_date), batch by batch of load time.
-
-    Target columns: first_loaded_at (earliest load time) and load_count
-    (rows seen, repeats and reloads included).  The result does not depend
-    on the batch span or on where a run stopped.  Returns the target.
+    """Load visibility rows batch by batch of load time; return one row per (article_id, day_date).
+
+    Columns: first_loaded_at (earliest load time) and load_count (rows seen,
+    repeats and reloads included).  Each batch appends its per-key partial
+    counts, tagged with the batch's high-water mark, and then records that
+    mark; nothing is rewritten or deleted.  A batch re-run after a stop
+    between the two writes appends identical partials, which are counted
+    once.  The result does not depend on the batch span or on where a run
+    stopped.
     """
     spark = source.sparkSession
     for _ in range(max_batches if max_batches is not None else 1 << 30):
@@ -107,38 +108,24 @@ def load_visibility_increments(
         if first is None:
             break
         upper = pending.where(F.col("loaded_at") < ntz(first + batch_span)).agg(F.max("loaded_at")).first()[0]
-        batch = pending.where(F.col("loaded_at") <= ntz(upper))
-        _merge_batch(batch, target_path, upper)
+        _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target_path, upper)
         spark.createDataFrame([(upper,)], "high_water_mark timestamp_ntz").write.mode("append").parquet(state_path)
-    current = read_if_exists(spark, target_path)
-    if current is None:
-        return spark.createDataFrame([], "article_id bigint, day_date date, first_loaded_at timestamp_ntz, load_count bigint")
-    return current.select("article_id", "day_date", "first_loaded_at", "load_count")
+    return loaded_visibility(spark, target_path)
 
 
-def _merge_batch(batch: DataFrame, target_path: str, upper: dt.datetime) -> None:
-    spark = batch.sparkSession
-    mark = ntz(upper)
-    new = batch.groupBy(*TARGET_KEYS).agg(
-        F.min("loaded_at").alias("_first"), F.count(F.lit(1)).alias("_n")
+def _append_batch(batch: DataFrame, target_path: str, upper: dt.datetime) -> None:
+    partial = batch.groupBy(*TARGET_KEYS).agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("load_count")
+    )
+    partial.withColumn("batch_mark", ntz(upper)).write.mode("append").partitionBy("day_date").parquet(target_path)
+
+
+def loaded_visibility(spark: SparkSession, target_path: str) -> DataFrame:
+    """One row per (article_id, day_date) from the appended batch partials."""
+    parts = read_if_exists(spark, target_path)
+    if parts is None:
+        return spark.createDataFrame([], "article_id bigint, day_date date, first_loaded_at timestamp_ntz, load_count bigint")
+    once = parts.dropDuplicates([*TARGET_KEYS, "batch_mark"])
+    return once.groupBy(*TARGET_KEYS).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"), F.sum("load_count").cast("long").alias("load_count")
     )
-    current = read_if_exists(spark, target_path)
-    if current is None:
-        out = new.select(*TARGET_KEYS, F.col("_first").alias("first_loaded_at"), F.col("_n").alias("load_count"),
-                         mark.alias("applied_through"))
-        out.write.partitionBy("day_date").mode("overwrite").parquet(target_path)
-        return
-    days = [r[0] for r in new.select("day_date").distinct().collect()]
-    old = current.where(F.col("day_date").isin(days))
-    j = old.join(new, TARGET_KEYS, "full_outer")
-    done = F.col("applied_through").isNotNull() & (F.col("applied_through") >= mark)
-    has_new = F.col("_n").isNotNull()
-    merged = j.select(
-        *TARGET_KEYS,
-        F.when(done | ~has_new, F.col("first_loaded_at"))
-        .otherwise(F.least(F.col("first_loaded_at"), F.col("_first"))).alias("first_loaded_at"),
-        F.when(done | ~has_new, F.col("load_count"))
-        .otherwise(F.coalesce(F.col("load_count"), F.lit(0)) + F.col("_n")).alias("load_count"),
-        F.when(done | ~has_new, F.col("applied_through")).otherwise(mark).alias("applied_through"),
-    ).checkpoint(eager=True)
-    merged.write.partitionBy("day_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)

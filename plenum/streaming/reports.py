@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ALL_INVENTORY, segment
 from ..operators.checks import late_load_limit
 from ..operators.duplicates import article_keys
-from .sinks import upsert_stream
+from .sinks import current_rows, upsert_stream
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,10 @@ class StreamReport:
     def run(self, target: str, checkpoint: str, name: str | None = None, state_partitions: int | None = None):
         return upsert_stream(self.aggregate, target, checkpoint, self.keys, self.partition_by, name, state_partitions)
 
+    def current(self, target: str) -> DataFrame:
+        """The maintained table: newest row per key of the change table at ``target``."""
+        return current_rows(self.aggregate.sparkSession, target, self.keys)
+
 
 def last_visible_day_stream(visibility: DataFrame, calendar: DataFrame) -> StreamReport:
     """Greatest visible day per (article, period), over every calendar day."""

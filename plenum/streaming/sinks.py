@@ -1,40 +1,44 @@
-"""Upsert sink for streaming aggregates.
+"""Upsert sink for streaming aggregates, as an append-only change table.
 
 A streaming aggregate in ``update`` mode emits, per micro-batch, the new
 value of every key the batch touched (the state store holds the running
-value).  ``upsert`` writes those rows into a Parquet table partitioned by a
-coarse column: only the partitions a batch touched are rewritten (dynamic
-partition overwrite), and replaying a batch after a failure writes the same
-rows again, so the sink is idempotent.
+value).  ``upsert`` appends those rows, tagged with the batch id, to a
+Parquet table partitioned by a coarse column; ``current_rows`` reads the
+newest row per key.  Writes never rewrite or delete files, and replaying a
+batch after a failure appends rows that read back as the same values, so
+the sink is idempotent.  A periodic compaction into a new table (for
+example with ``replace_table``) keeps reads short on long-running streams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.history import read_if_exists
 
+BATCH_COLUMN = "batch_id"
 
-def upsert(batch: DataFrame, target: str, keys: list[str], partition_by: str) -> None:
-    """Replace the rows of ``keys`` found in ``batch`` in the table at ``target``.
 
-    The touched partition values are few (days or periods), so they are
-    collected to prune the read of the current table.  The merged rows are
-    checkpointed before the overwrite, because they are read from the very
-    partitions being replaced.
+def upsert(batch: DataFrame, target: str, batch_id: int, partition_by: str) -> None:
+    """Append the rows of one micro-batch to the change table at ``target``, tagged with the batch id.
+
+    Nothing is rewritten or deleted.  A batch replayed after a failure
+    appends the same rows with the same id, which ``current_rows`` treats as
+    one.
     """
-    spark = batch.sparkSession
-    current = read_if_exists(spark, target)
-    if current is None:
-        batch.write.partitionBy(partition_by).mode("overwrite").parquet(target)
-        return
-    touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
-    if not touched:
-        return
-    kept = current.where(F.col(partition_by).isin(touched)).join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
-    merged.write.partitionBy(partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        partition_by
+    ).parquet(target)
+
+
+def current_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
+    """The newest row of every key in the change table at ``target`` (merge on read)."""
+    rows = read_if_exists(spark, target)
+    if rows is None:
+        return None
+    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
+    return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN)
 
 
 def upsert_stream(
@@ -57,7 +61,7 @@ def upsert_stream(
     writer = (
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: upsert(df, target, keys, partition_by))
+        .foreachBatch(lambda df, batch_id: upsert(df, target, batch_id, partition_by))
         .trigger(availableNow=True)
     )
     if name:

@@ -59,7 +59,7 @@ def test_failed_gate_stops_before_any_append(spark, scratch):
             G.sources(spark), "WEEK", G.START, G.END, T1, ws, jobs.Minimums(categories=1, duplicates=0, flags=9)
         )
     assert history.read_if_exists(spark, ws.history("WEEK", "rates")) is None
-    assert history.read_if_exists(spark, ws.table("WEEK", "category_flags")) is not None
+    assert history.current_table(spark, ws.table("WEEK", "category_flags")) is not None
 
 
 def test_full_run_twice_and_resume(spark, scratch):
@@ -74,10 +74,18 @@ def test_full_run_twice_and_resume(spark, scratch):
     jobs.completeness_run(src, "WEEK", "2024-01-17", T1, ws, minimums=mins)
     assert jobs.rate_history(src, "WEEK", ws).count() == 3
     assert jobs.score_history(src, "WEEK", ws).count() == 3
-    latest = spark.read.parquet(ws.table("WEEK", "latest_scores")).collect()
+    latest = jobs.stored_table(src, "WEEK", ws, "latest_scores").collect()
     assert {r["inv_category"]: r["mean_score"] for r in latest} == {"ALL INVENTORY": 0.516, "NOT PAID": 0.5, "PAID": 0.594}
 
 
+def test_replacing_a_table_keeps_earlier_generations(spark, scratch):
+    path = f"{scratch}/t"
+    history.replace_table(spark.range(3), path)
+    second = history.replace_table(spark.range(5), path)
+    assert second.count() == 5 and history.current_table(spark, path).count() == 5
+    assert spark.read.parquet(f"{path}/_generations").count() == 2
+
+
 def test_weekly_and_monthly_tables_are_separate(spark, scratch):
     ws = Workspace(scratch)
     src = G.sources(spark)

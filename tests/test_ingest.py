@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import golden as G
-from plenum.sources.ingest import _merge_batch, ingest_article_versions, load_visibility_increments
+from plenum.functions.columns import ntz
+from plenum.operators.history import current_table
+from plenum.sources.ingest import _append_batch, ingest_article_versions, load_visibility_increments
 from plenum.sources.tables import SCHEMAS
 
 
@@ -26,9 +28,9 @@ def test_ingest_quarantines_unreadable_rows_and_drops_repeats(spark, scratch):
     out = ingest_article_versions(spark, f"{scratch}/raw", f"{scratch}/table", f"{scratch}/quarantine")
     got = sorted((r["id"], r["visibility_aspects"]) for r in out.collect())
     assert got == [(1, 0), (1, 1)]
-    q = {r["id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    q = {r["id"]: r["reason"] for r in current_table(spark, f"{scratch}/quarantine").collect()}
     assert q == {"abc": "unreadable id", "2": "null updated_at", "3": "unreadable rating"}
-    assert "update_day=2024-01-02" in str(spark.read.parquet(f"{scratch}/table").inputFiles())
+    assert "update_day=2024-01-02" in str(current_table(spark, f"{scratch}/table").inputFiles())
 
 
 def visibility_rows(spark):
@@ -62,10 +64,10 @@ def test_batch_reapplied_after_a_crash_counts_once(spark, scratch):
     load_visibility_increments(src, target, state, dt.timedelta(days=3), max_batches=1)
     # The next batch reaches the table but the process stops before its state is written.
     hwm = spark.read.parquet(state).agg(F.max("high_water_mark")).first()[0]
-    pending = src.where(F.col("loaded_at") > F.lit(hwm))
+    pending = src.where(F.col("loaded_at") > ntz(hwm))
     first = pending.agg(F.min("loaded_at")).first()[0]
-    upper = pending.where(F.col("loaded_at") < F.lit(first + dt.timedelta(days=3))).agg(F.max("loaded_at")).first()[0]
-    _merge_batch(pending.where(F.col("loaded_at") <= F.lit(upper)), target, upper)
+    upper = pending.where(F.col("loaded_at") < ntz(first + dt.timedelta(days=3))).agg(F.max("loaded_at")).first()[0]
+    _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target, upper)
     done = load_visibility_increments(src, target, state, dt.timedelta(days=3))
     assert sorted(tuple(r) for r in done.collect()) == expected(spark)
 
@@ -76,7 +78,7 @@ def test_stored_clean_lengths_give_the_same_flags(spark, scratch):
     src = G.sources(spark)
     src.article_versions.write.parquet(f"{scratch}/raw")
     ingest_article_versions(spark, f"{scratch}/raw", f"{scratch}/versions", f"{scratch}/q")
-    stored = spark.read.parquet(f"{scratch}/versions")
+    stored = current_table(spark, f"{scratch}/versions")
     assert "clean_length" in stored.columns
     plain = CompletenessPlan(src, "WEEK", G.START, G.END).flags
     with_lengths = CompletenessPlan(src.with_tables(article_versions=stored), "WEEK", G.START, G.END).flags

@@ -9,7 +9,7 @@ from plenum.operators.visibility import last_visible_day
 from plenum.sources.tables import period_calendar
 from plenum.streaming import reports
 from plenum.streaming.feeds import table_stream
-from plenum.streaming.sinks import upsert
+from plenum.streaming.sinks import current_rows, upsert
 
 
 def drops(spark, scratch, late_article=4, late_day=9):
@@ -31,8 +31,9 @@ def test_last_visible_day_stream_survives_a_restart(spark, scratch):
     for part in (first, second):
         part.coalesce(1).write.mode("append").parquet(folder)
         stream = table_stream(spark, folder, "visibility_daily")
-        reports.last_visible_day_stream(stream, cal).run(target, checkpoint, state_partitions=2)
-    got = sorted(tuple(r) for r in spark.read.parquet(target).select("article_id", "period_id", "last_visible_day").collect())
+        report = reports.last_visible_day_stream(stream, cal)
+        report.run(target, checkpoint, state_partitions=2)
+    got = sorted(tuple(r) for r in report.current(target).select("article_id", "period_id", "last_visible_day").collect())
     want = sorted(tuple(r) for r in last_visible_day(everything, cal, dt.date(2024, 1, 1), dt.date(2024, 2, 29)).collect())
     assert got == want
 
@@ -44,20 +45,19 @@ def test_duplicate_groups_stream_counts_late_rows(spark, scratch):
     for part in (first, second):
         part.coalesce(1).write.mode("append").parquet(folder)
         stream = table_stream(spark, folder, "visibility_daily")
-        reports.duplicate_groups_stream(stream, src.articles, src.calendar_days).run(
-            f"{scratch}/target", f"{scratch}/checkpoint", state_partitions=2
-        )
-    got = {(r["day_date"], r["dup_key"]): r["article_count"] for r in spark.read.parquet(f"{scratch}/target").collect()}
+        report = reports.duplicate_groups_stream(stream, src.articles, src.calendar_days)
+        report.run(f"{scratch}/target", f"{scratch}/checkpoint", state_partitions=2)
+    got = {(r["day_date"], r["dup_key"]): r["article_count"] for r in report.current(f"{scratch}/target").collect()}
     # The late row puts article 3 (BoRain) on day 12 next to article 8: a new group.
     assert got == {(G.day(9), "BoRain"): 3, (G.day(11), "AlPine"): 2, (G.day(12), "BoRain"): 2}
 
 
 def test_upsert_is_idempotent_when_a_batch_is_replayed(spark, scratch):
     batch = spark.createDataFrame([(1, 202402, G.day(10)), (2, 202402, G.day(9))], "article_id long, period_id int, last_visible_day date")
-    target = f"{scratch}/t"
-    upsert(batch, target, ["article_id", "period_id"], "period_id")
+    target, keys = f"{scratch}/t", ["article_id", "period_id"]
+    upsert(batch, target, 0, "period_id")
     newer = spark.createDataFrame([(1, 202402, G.day(12))], "article_id long, period_id int, last_visible_day date")
-    upsert(newer, target, ["article_id", "period_id"], "period_id")
-    upsert(newer, target, ["article_id", "period_id"], "period_id")
-    got = sorted(tuple(r) for r in spark.read.parquet(target).select("article_id", "period_id", "last_visible_day").collect())
+    upsert(newer, target, 1, "period_id")
+    upsert(newer, target, 1, "period_id")  # the same batch replayed after a failure
+    got = sorted(tuple(r) for r in current_rows(spark, target, keys).select("article_id", "period_id", "last_visible_day").collect())
     assert got == [(1, 202402, G.day(12)), (2, 202402, G.day(9))]
