@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import connected_components
 
 
+@F.pandas_udf("string")
+def casefold(names: pd.Series) -> pd.Series:
+    """Full Unicode case folding ("Straße" and "STRASSE" fold alike), one Arrow batch at a time.
+
+    Spark's own lower and upper map one code point at a time and cannot
+    expand "ß" to "ss"; this runs only on distinct names, never per version.
+    """
+    return names.str.casefold()
+
+
 def normalized_name(name: str = "author_name"):
     """Name with outer white space trimmed, inner runs collapsed and case folded; NULL if empty."""
     collapsed = F.regexp_replace(F.regexp_replace(F.col(name), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
-    return F.nullif(F.lower(collapsed), F.lit(""))
+    return F.nullif(casefold(collapsed), F.lit(""))
 
 
 def author_identity_resolution(authors: DataFrame, versions: DataFrame) -> DataFrame:
@@ -19,11 +30,12 @@ def author_identity_resolution(authors: DataFrame, versions: DataFrame) -> DataF
 
     Each normalized name is a hub linking every id seen with it, in either
     table; components are closed by label propagation.  Ids whose names link
-    nothing form identities of their own.
+    nothing form identities of their own.  Names are normalised after the
+    (id, name) pairs are made distinct, so the folding runs once per spelling.
     """
     pairs = authors.select("author_id", "author_name").unionByName(
         versions.select("author_id", "author_name")
-    ).where(F.col("author_id").isNotNull())
+    ).where(F.col("author_id").isNotNull()).distinct()
     named = pairs.select(F.col("author_id").alias("node"), normalized_name().alias("hub")).where(
         F.col("hub").isNotNull()
     ).distinct()

@@ -67,7 +67,7 @@ def test_author_identity_resolution(spark):
     for a, n in pairs:
         if a is None or n is None:
             continue
-        norm = re.sub(r"\s+", " ", n.strip()).lower()
+        norm = re.sub(r"\s+", " ", n.strip()).casefold()
         if norm:
             by_name[norm].add(a)
     edges = [(min(g), x) for g in by_name.values() for x in g]
