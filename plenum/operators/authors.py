@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +11,23 @@ from pyspark.sql import functions as F
 from .graph import connected_components
 
 
-@F.pandas_udf("string")
-def casefold(names: pd.Series) -> pd.Series:
+@lru_cache(maxsize=1)
+def _casefold_udf():
+    # A local function is shipped to the executors by value, so they need
+    # only pandas, not this package.
+    def casefold_batch(names: pd.Series) -> pd.Series:
+        return names.str.casefold()
+
+    return F.pandas_udf(casefold_batch, "string")
+
+
+def casefold(col):
     """Full Unicode case folding ("Straße" and "STRASSE" fold alike), one Arrow batch at a time.
 
     Spark's own lower and upper map one code point at a time and cannot
-    expand "ß" to "ss"; this runs only on distinct names, never per version.
+    expand "ß" to "ss"; callers apply this to distinct names only.
     """
-    return names.str.casefold()
+    return _casefold_udf()(col)
 
 
 def normalized_name(name: str = "author_name"):
