@@ -9,6 +9,7 @@ nothing, so a retried job is harmless.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,40 +33,40 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-GENERATION_LOG = "_generations"
-
-
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the current content of the table at ``path`` and return it read back.
 
-    Each replacement is written as a new generation folder under ``path`` and
-    then recorded in the table's append-only generation log; readers take the
-    newest recorded generation.  Nothing is deleted, a reader never sees a
-    half-written table, and a failed write leaves the previous generation
-    current.  Reading back cuts the lineage, so later steps start from the
-    stored rows instead of recomputing them.
+    Each replacement is written to a new folder ``generation=<time-sortable
+    id>`` under ``path``; readers take the newest generation that has data
+    files.  Spark moves a write's files into place only when the write
+    commits, so a reader never sees a half-written table, a failed write
+    leaves the previous generation current, and nothing is ever deleted.
+    Reading back cuts the lineage, so later steps start from the stored rows
+    instead of recomputing them.
     """
     spark = df.sparkSession
     generation = f"g{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{generation}"
+    target = f"{path.rstrip('/')}/generation={generation}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    spark.createDataFrame([(generation,)], "generation string").write.mode("append").parquet(
-        f"{path.rstrip('/')}/{GENERATION_LOG}"
-    )
     stored = spark.read.parquet(target)
     return stored.select(*df.columns) if not partition_by else stored
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest generation of the table at ``path``, or None if it was never written."""
-    log = read_if_exists(spark, f"{path.rstrip('/')}/{GENERATION_LOG}")
-    if log is None:
+    """The newest generation of the table at ``path``, or None if it was never written.
+
+    Found from a file listing (generation ids sort by time), without a job.
+    """
+    everything = read_if_exists(spark, path)
+    if everything is None:
+        return None
+    names = {m.group(1) for f in everything.inputFiles() for m in [re.search(r"/generation=([^/]+)/", f)] if m}
+    if not names:
         return None
-    generation = log.agg(F.max("generation")).first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/{generation}")
+    return spark.read.parquet(f"{path.rstrip('/')}/generation={max(names)}")
 
 
 def stamp(metrics: DataFrame, computed_at: dt.datetime) -> DataFrame:

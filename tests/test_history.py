@@ -83,7 +83,7 @@ def test_replacing_a_table_keeps_earlier_generations(spark, scratch):
     history.replace_table(spark.range(3), path)
     second = history.replace_table(spark.range(5), path)
     assert second.count() == 5 and history.current_table(spark, path).count() == 5
-    assert spark.read.parquet(f"{path}/_generations").count() == 2
+    assert spark.read.parquet(path).select("generation").distinct().count() == 2
 
 
 def test_weekly_and_monthly_tables_are_separate(spark, scratch):
