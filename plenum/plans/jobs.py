@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import history, metrics, visibility
 from ..operators.checks import row_count_check
+from ..operators.periods import period_bounds
 from ..sources.tables import Sources, as_date, check_grain, period_calendar
 from .analysis import CompletenessPlan
 from .workspace import Workspace
@@ -139,6 +140,8 @@ def completeness_run_range(
     turns the coverage table into a gate.  ``stop_after`` names the last step
     to run, for partial runs.
     """
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"stop_after must be one of {STEPS}, got {stop_after!r}")
     g = check_grain(grain)
     start, end = as_date(start), as_date(end)
     cov = history.replace_table(
@@ -171,8 +174,6 @@ def completeness_run(
     sources: Sources, grain: str, as_of, computed_at: dt.datetime, workspace: Workspace, **options
 ) -> DataFrame:
     """The scheduled run: the full run for the week or month before ``as_of``."""
-    from ..operators.periods import period_bounds
-
     start, end = period_bounds(grain, as_of)
     return completeness_run_range(sources, grain, start, end, computed_at, workspace, **options)
 

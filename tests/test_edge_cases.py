@@ -1,4 +1,7 @@
-"""Edge cases of the analysis, each a small change to the golden week."""
+"""Edge cases of the analysis, each a small change to the golden week.
+
+All rows are made up for the tests.
+"""
 
 import datetime as dt
 
