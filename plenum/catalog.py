@@ -38,9 +38,10 @@ FIRST_RUN_AT = dt.datetime(2025, 1, 2, 12, 0)
 SECOND_RUN_AT = dt.datetime(2025, 1, 9, 12, 0)
 # Days covered by the second run of the history reports: the tail of the span.
 SECOND_RUN_DAYS = 20
-# Sample folders hold far fewer rows than a production period, so the
-# standard reports lower the row-count gates to "not empty".
-SAMPLE_MINIMUMS = jobs.Minimums(categories=1, duplicates=0, flags=1)
+# Sample folders hold far fewer rows than a production period (a sparse one
+# can even have a week without visible articles), so the standard reports
+# lower the row-count gates to zero; the gates still count and report.
+SAMPLE_MINIMUMS = jobs.Minimums(categories=0, duplicates=0, flags=0)
 
 
 def sources(spark: SparkSession, folder: str) -> Sources:

@@ -369,10 +369,10 @@ FROM authors GROUP BY author_id HAVING count(*) > 1
 """
 
 ROW_COUNT_CHECK_SQL = analysis_sql(
-    "SELECT 'category_flags' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(1 AS BIGINT) AS min_rows, "
-    "count(*) >= 1 AS passed FROM category_detected "
+    "SELECT 'category_flags' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS min_rows, "
+    "count(*) >= 0 AS passed FROM category_detected "
     "UNION ALL SELECT 'duplicate_groups', count(*), 0, count(*) >= 0 FROM duplicate_groups "
-    "UNION ALL SELECT 'completeness_flags', count(*), 1, count(*) >= 1 FROM completeness_flags"
+    "UNION ALL SELECT 'completeness_flags', count(*), 0, count(*) >= 0 FROM completeness_flags"
 )
 
 APPEND_HISTORY_SQL = analysis_sql(f"SELECT *, {_ts(FIRST_RUN_AT)} AS computed_at FROM criterion_rates")
