@@ -70,39 +70,47 @@ ROW_RULES = (
 def validate_article_versions(versions: DataFrame) -> DataFrame:
     """Rows failing each domain rule the completeness analysis relies on (repeats count).
 
-    Row-level rules are one aggregate pass.  Exact repeats and timestamp ties
-    are counted from per-(id, updated_at, fingerprint) row counts, so the
-    content never crosses a shuffle.  All checks are listed, zeros included.
+    One pass over the table: each row gets its rule outcomes and a
+    fingerprint, and rows are counted per (id, updated_at, fingerprint).
+    Identical rows share every outcome, so rule totals, exact repeats and
+    timestamp ties all come from those narrow counts, and the wide text
+    columns are read once and never shuffled.  All checks are listed, zeros
+    included.
     """
     c = F.col
     src = c("source")
-    row_rules = versions.agg(
-        F.count_if(c("author_id").isNull()).alias("null_author_id"),
-        F.count_if(c("title").isNull()).alias("null_title"),
-        F.count_if(c("title") == "").alias("empty_title"),
-        F.count_if(c("content").isNull()).alias("null_content"),
-        F.count_if(src.isNull()).alias("null_source"),
-        F.count_if(src.isNotNull() & ~src.isin("PC", "cr")).alias("unknown_source"),
-        F.count_if(c("visibility_aspects") != 0).alias("hidden_code"),
-        F.count_if(c("is_gframe").isNotNull() & ~c("is_gframe").isin(0, 1)).alias("gframe_out_of_domain"),
-        F.count_if(c("rating").isNotNull() & ~c("rating").between(0, 5)).alias("rating_out_of_range"),
-        F.count_if(c("prominence").isNotNull() & ~c("prominence").between(1, 6)).alias("prominence_out_of_range"),
-        F.count_if(c("loaded_at") > c("updated_at") + F.expr("INTERVAL 24 HOURS")).alias("late_load"),
+    rules = {
+        "null_author_id": c("author_id").isNull(),
+        "null_title": c("title").isNull(),
+        "empty_title": c("title") == "",
+        "null_content": c("content").isNull(),
+        "null_source": src.isNull(),
+        "unknown_source": src.isNotNull() & ~src.isin("PC", "cr"),
+        "hidden_code": c("visibility_aspects") != 0,
+        "gframe_out_of_domain": c("is_gframe").isNotNull() & ~c("is_gframe").isin(0, 1),
+        "rating_out_of_range": c("rating").isNotNull() & ~c("rating").between(0, 5),
+        "prominence_out_of_range": c("prominence").isNotNull() & ~c("prominence").between(1, 6),
+        "late_load": c("loaded_at") > c("updated_at") + F.expr("INTERVAL 24 HOURS"),
+    }
+    marked = versions.select(
+        "id", "updated_at", row_fingerprint(versions).alias("fp"),
+        *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in rules.items()],
     )
-    per_row = versions.groupBy("id", "updated_at", row_fingerprint(versions).alias("fp")).agg(
-        F.count(F.lit(1)).alias("n")
+    per_row = marked.groupBy("id", "updated_at", "fp").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(name).alias(name) for name in rules]
     )
     per_time = per_row.groupBy("id", "updated_at").agg(
-        F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("extra")
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("n").alias("rows"),
+        F.sum(F.col("n") - 1).alias("extra"),
+        *[F.sum(F.col("n") * F.col(name)).alias(name) for name in rules],
     )
-    keyed = per_time.agg(
+    totals = per_time.agg(
+        *[F.sum(name).alias(name) for name in rules],
         F.sum("extra").alias("exact_repeat"),
         F.sum(F.when(F.col("variants") > 1, F.col("rows"))).alias("timestamp_tie"),
     )
-    return (
-        _as_checks(row_rules, [*ROW_RULES, "late_load"])
-        .unionByName(_as_checks(keyed, ["exact_repeat", "timestamp_tie"]))
-    )
+    return _as_checks(totals, [*ROW_RULES, "exact_repeat", "timestamp_tie", "late_load"])
 
 
 def late_load_limit(day: str = "day_date"):
