@@ -35,6 +35,10 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Columns a loaded table may carry beyond the declared ones, computed once at
+# load time (see ``ingest_article_versions``); readers keep them when present.
+DERIVED_COLUMNS: dict[str, tuple[str, ...]] = {"article_versions": ("clean_length",)}
+
 GRAINS = ("WEEK", "MONTH")
 
 
@@ -89,8 +93,10 @@ class Sources:
             return self.overrides[name]
         if name not in self._read:
             if self.database is not None:
+                table = self.spark.table(f"{self.database}.{name}")
                 cols = [c.split()[0] for c in SCHEMAS[name].split(", ")]
-                self._read[name] = self.spark.table(f"{self.database}.{name}").select(*cols)
+                cols += [c for c in DERIVED_COLUMNS.get(name, ()) if c in table.columns]
+                self._read[name] = table.select(*cols)
             elif self.root is not None:
                 self._read[name] = read_table(self.spark, self.root, name)
             else:

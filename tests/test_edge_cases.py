@@ -163,3 +163,19 @@ def test_rows_in_period_and_catalog_sources(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS plenum_test LOCATION '{scratch}/catalog'")
     G.tables(spark)["articles"].write.mode("overwrite").saveAsTable("plenum_test.articles")
     assert Sources.from_catalog(spark, "plenum_test").articles.count() == len(G.ARTICLES)
+
+
+def test_catalog_version_table_keeps_stored_lengths(spark, scratch):
+    from plenum.functions.columns import clean_text_length
+    from plenum.sources.tables import Sources
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plenum_lengths LOCATION '{scratch}/catalog'")
+    versions = G.tables(spark)["article_versions"]
+    versions.withColumn("clean_length", clean_text_length("content")).write.mode("overwrite").saveAsTable(
+        "plenum_lengths.article_versions"
+    )
+    src = Sources.from_catalog(spark, "plenum_lengths")
+    assert "clean_length" in src.article_versions.columns
+    plain = sorted(tuple(r) for r in plan_with(spark).flags.collect())
+    stored = CompletenessPlan(G.sources(spark, article_versions=src.article_versions), "WEEK", G.START, G.END)
+    assert sorted(tuple(r) for r in stored.flags.collect()) == plain
