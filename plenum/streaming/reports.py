@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ALL_INVENTORY, segment
 from ..operators.checks import late_load_limit
 from ..operators.duplicates import article_keys
-from .sinks import current_rows, upsert_stream
+from .sinks import compact, current_rows, upsert_stream
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,10 @@ class StreamReport:
         """The maintained table: newest row per key of the change table at ``target``."""
         return current_rows(self.aggregate.sparkSession, target, self.keys)
 
+    def compact(self, target: str) -> None:
+        """Fold the changes so far into a base, keeping later reads short."""
+        compact(self.aggregate.sparkSession, target, self.keys)
+
 
 def last_visible_day_stream(visibility: DataFrame, calendar: DataFrame) -> StreamReport:
     """Greatest visible day per (article, period), over every calendar day."""

@@ -9,7 +9,7 @@ from plenum.operators.visibility import last_visible_day
 from plenum.sources.tables import period_calendar
 from plenum.streaming import reports
 from plenum.streaming.feeds import table_stream
-from plenum.streaming.sinks import current_rows, upsert
+from plenum.streaming.sinks import compact, current_rows, upsert
 
 
 def drops(spark, scratch, late_article=4, late_day=9):
@@ -61,3 +61,11 @@ def test_upsert_is_idempotent_when_a_batch_is_replayed(spark, scratch):
     upsert(newer, target, 1, "period_id")  # the same batch replayed after a failure
     got = sorted(tuple(r) for r in current_rows(spark, target, keys).select("article_id", "period_id", "last_visible_day").collect())
     assert got == [(1, 202402, G.day(12)), (2, 202402, G.day(9))]
+    compact(spark, target, keys)
+    later = spark.createDataFrame([(2, 202402, G.day(14))], "article_id long, period_id int, last_visible_day date")
+    upsert(later, target, 2, "period_id")
+    got = sorted(tuple(r) for r in current_rows(spark, target, keys).select("article_id", "period_id", "last_visible_day").collect())
+    assert got == [(1, 202402, G.day(12)), (2, 202402, G.day(14))]
+    compact(spark, target, keys)
+    got = sorted(tuple(r) for r in current_rows(spark, target, keys).select("article_id", "period_id", "last_visible_day").collect())
+    assert got == [(1, 202402, G.day(12)), (2, 202402, G.day(14))]
