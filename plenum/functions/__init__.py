@@ -1,0 +1 @@
+"""Column expressions: the criteria, source labels, clean content length, duplicate keys, exact rounding."""

@@ -1,0 +1 @@
+"""Source tables: declared schemas, readers, calendars, typed ingestion and incremental loads."""

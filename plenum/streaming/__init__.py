@@ -1,0 +1 @@
+"""Stream reports: stateful Structured Streaming aggregates with an append-only, compactable upsert sink."""
