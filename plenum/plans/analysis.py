@@ -19,6 +19,31 @@ from ..operators import categories, criteria, duplicates, metrics, snapshot, vis
 from ..sources.tables import Sources, as_date, check_grain, day_in_range, period_calendar
 
 
+# What each stage is built from; replacing a stage drops every cached stage built on it.
+DEPENDS_ON: dict[str, tuple[str, ...]] = {
+    "categories": ("visible",),
+    "last_days": ("calendar",),
+    "status": ("last_days",),
+    "criteria": ("status", "calendar"),
+    "flags": ("criteria", "categories", "duplicates"),
+    "rates": ("flags", "calendar"),
+    "scores": ("flags",),
+    "summary": ("scores", "calendar"),
+    "report": ("rates", "summary"),
+}
+
+
+def _downstream(replaced: set[str]) -> set[str]:
+    stale, changed = set(), True
+    while changed:
+        changed = False
+        for stage, inputs in DEPENDS_ON.items():
+            if stage not in stale and any(i in replaced or i in stale for i in inputs):
+                stale.add(stage)
+                changed = True
+    return stale - replaced
+
+
 @dataclass
 class CompletenessPlan:
     sources: Sources
@@ -39,9 +64,10 @@ class CompletenessPlan:
         ``counts`` states known row counts, such as ``status_rows`` for a
         stored status table, which lets the snapshot broadcast it when small.
         """
-        merged = dict(self.stages)
+        stale = _downstream(set(frames))
+        merged = {k: v for k, v in self.stages.items() if k not in stale}
         merged.update(frames)
-        known = {} if "status" in frames or "last_days" in frames else dict(self.counts)
+        known = {} if "status" in frames or "status" in stale else dict(self.counts)
         known.update(counts or {})
         return CompletenessPlan(self.sources, self.grain, self.start, self.end, merged, known, self.key_mode)
 

@@ -179,3 +179,13 @@ def test_catalog_version_table_keeps_stored_lengths(spark, scratch):
     plain = sorted(tuple(r) for r in plan_with(spark).flags.collect())
     stored = CompletenessPlan(G.sources(spark, article_versions=src.article_versions), "WEEK", G.START, G.END)
     assert sorted(tuple(r) for r in stored.flags.collect()) == plain
+
+
+def test_replacing_a_stage_rebuilds_what_depends_on_it(spark):
+    plan = plan_with(spark)
+    before = plan.flags.count()
+    assert before == len(G.EXPECTED_FLAGS)
+    fewer = plan.last_days.where("article_id <> 1")
+    replaced = plan.with_stage(last_days=fewer)
+    assert replaced.flags.count() == before - 1
+    assert "categories" in replaced.stages  # built from sources only, so kept
