@@ -78,8 +78,7 @@ def heavy_hitter_dup_keys(
 
 
 def duplicate_components(
-    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date,
-    checkpoint_every: int = 4,
+    articles: DataFrame, visibility: DataFrame, calendar_days: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:
     """Duplicate families: articles linked by sharing a key on some day, closed transitively.
 
@@ -99,7 +98,7 @@ def duplicate_components(
     members = keyed.join(linked_groups, ["day_date", "dup_key"], "left_semi").select(
         F.col("article_id").alias("node"), F.struct("day_date", "dup_key").alias("hub")
     )
-    comps = connected_components(members, checkpoint_every=checkpoint_every)
+    comps = connected_components(members)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("article_id"), F.col("component").alias("family_id"), "family_size"

@@ -5,47 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .skew import join_lookup
 
-def connected_components(members: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+
+def connected_components(members: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``members`` has columns ``node`` (a long id) and ``hub``: two nodes are
-    linked when they share a hub.  Modelling a group as a hub instead of
-    emitting all pairs keeps the edge count linear in the membership count,
-    however large a group is.
-
-    Min-label propagation alternates two aggregates (hub takes the least label
-    of its nodes, node takes the least label of its hubs), then jumps each
-    label to its own label's label, so a long chain collapses in a number of
-    rounds logarithmic in its length rather than linear.  It stops when no
-    label changes; every step is a distributed join and group-by.  Labels
-    are checkpointed to the session's checkpoint directory to cut the
-    lineage, which would otherwise grow with every iteration.
+    linked when they share a hub.  A group enters as one edge per member (to
+    its smallest member), so the edge count is linear however large it is.
+
+    Each round hooks every node to its smallest neighbour, follows those
+    pointers to their roots, and contracts the graph to the roots.  A root
+    that nothing hooked to has a smaller neighbour in the next round, so two
+    rounds at least halve the nodes that still have edges, whatever the order
+    of the ids along a chain; the loop ends when no edge is left.  Every round
+    is stored in the session's checkpoint folder.
     """
     from ..plans.workspace import shared_folder
 
-    shared_folder(members.sparkSession)  # checkpoints need the shared folder
-    members = members.select("node", "hub")
+    shared_folder(members.sparkSession)
+    members = members.select("node", "hub").where(F.col("node").isNotNull())
+    centres = members.where(F.col("hub").isNotNull()).groupBy("hub").agg(
+        F.min("node").alias("centre"), F.max("node").alias("last")
+    )
+    spokes = join_lookup(members, centres.where("centre < last"), "hub")
+    edges = spokes.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    edges = edges.checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node"))
-    for i in range(max_iterations):
-        hub_label = members.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        new = members.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("label"))
-        hop = new.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        new = new.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label")
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+    while not edges.isEmpty():
+        roots = _roots(edges)
+        labels = _relabel(labels, "label", roots).checkpoint()
+        ends = _relabel(_relabel(edges, "a", roots), "b", roots)
+        edges = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        edges = edges.distinct().checkpoint()
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Every node of the edges that is not its own root, with the root its smallest-neighbour pointers lead to."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    pointers = both.groupBy("a").agg(F.min("b").alias("b")).where("b < a")
+    pointers = pointers.select(F.col("a").alias("node"), F.col("b").alias("root")).checkpoint()
+    while True:
+        onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        if pointers.join(onward, "root", "left_semi").isEmpty():
+            return pointers
+        jumped = join_lookup(pointers, onward, "root", "left")
+        pointers = jumped.select("node", F.coalesce("next", "root").alias("root")).checkpoint()
+
+
+def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    lookup = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    joined = join_lookup(rows, lookup, column, "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
