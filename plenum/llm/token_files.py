@@ -14,6 +14,7 @@ arrays are little-endian 64-bit integers, the NULL marks bytes.
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
@@ -35,6 +36,7 @@ BLOCK_IDS = 1 << 16
 #: A new file begins once one holds this many ids.
 FILE_IDS = 1 << 27
 CACHED_PIECES = 1_200_000
+PIECES_AT_ONCE = 32
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -156,7 +158,9 @@ class TextEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.library = Tokenizer.from_str(definition)
+        (self.line_break,) = self.library.encode("\n", add_special_tokens=False).ids
         self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
         special = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
         self.whole = re.compile("|".join(["[\x1c-\x1f]", *special]))
@@ -168,19 +172,39 @@ class TextEncoder:
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.first, self.size = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
 
+    def _library_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces end to end, and how many each has.
+
+        Pieces that hold no line break are encoded as the lines of long texts,
+        which the library takes faster than as many short ones.
+        """
+        lines = [PIECES_AT_ONCE * i for i in range(-(-len(pieces) // PIECES_AT_ONCE))]
+        texts = ["\n".join(pieces[i : i + PIECES_AT_ONCE]) + "\n" for i in lines]
+        encoded = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        breaks = np.flatnonzero(ids == self.line_break)
+        return np.delete(ids, breaks), np.diff(np.r_[-1, breaks]) - 1
+
     def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        blank = [p for p in pieces if p.isspace()]
+        pieces = [p for p in pieces if not p.isspace()]
+        ids, sizes = self._library_ids(pieces) if pieces else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        if blank:
+            encoded = [e.ids for e in self.library.encode_batch_fast(blank, add_special_tokens=False)]
+            ids = np.concatenate([ids, *(np.array(e, np.uint32) for e in encoded)])
+            sizes = np.r_[sizes, [len(e) for e in encoded]]
+            pieces += blank
         start, end = len(self.known), len(self.known) + len(pieces)
-        total = int(sizes.sum())
         while end > len(self.first):
             self.first, self.size = np.concatenate([self.first] * 2), np.concatenate([self.size] * 2)
-        while self.used + total > len(self.ids):
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids] * 2)
-        self.size[start:end] = np.where([self.whole.search(p) is not None for p in pieces], -1, sizes)
         self.first[start:end] = self.used + np.cumsum(sizes) - sizes
-        self.ids[self.used : self.used + total] = np.fromiter((i for ids in encoded for i in ids), np.uint32, total)
-        self.used += total
+        self.size[start:end] = sizes
+        if self.whole.search("\n".join(pieces)):
+            self.size[[start + i for i, p in enumerate(pieces) if self.whole.search(p)]] = -1
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
         self.known.update(zip(pieces, range(start, end)))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
