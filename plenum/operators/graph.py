@@ -29,7 +29,8 @@ def connected_components(members: DataFrame) -> DataFrame:
     centres = members.where(F.col("hub").isNotNull()).groupBy("hub").agg(
         F.min("node").alias("centre"), F.max("node").alias("last")
     )
-    spokes = join_lookup(members, centres.where("centre < last"), "hub")
+    # Members often come from an explode, whose size the planner underrates; the hint keeps it from broadcasting them.
+    spokes = join_lookup(members, centres.where("centre < last").hint("merge"), "hub")
     edges = spokes.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     edges = edges.checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node"))
