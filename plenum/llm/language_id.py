@@ -183,13 +183,11 @@ class CharacterModels:
         extra = self.log_chances([column[new] for column in columns]) if len(new) else known.values[:0]
         # Runs that begin in the last places of a text end in the next one and do not count.
         counts = np.r_[starts[1:], len(codes)] - starts - (ORDER - 1)
-        bounds = np.stack([starts, np.minimum(starts + counts, size - 1)], 1).ravel()
+        bounds = np.stack([starts, starts + counts], 1).ravel()
         sums = np.empty((len(texts), len(self.languages)))
         for language in range(len(self.languages)):
-            chances = np.append(known.values[:, language], extra[:, language])[at]
+            chances = np.append(np.append(known.values[:, language], extra[:, language])[at], np.float32(0))
             sums[:, language] = np.add.reduceat(chances, bounds, dtype=np.float64)[::2]
-            if counts[-1] > 0:  # the last bound stops one short of the end
-                sums[-1, language] += chances[-1]
         return -np.where(counts[:, None] > 0, sums, 0) / np.maximum(counts, 1)[:, None], counts
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, float, int, bool]]:
