@@ -36,8 +36,6 @@ from .sources.tables import Sources, period_calendar
 # Run stamps of the standard reports (one per run, never taken per row).
 FIRST_RUN_AT = dt.datetime(2025, 1, 2, 12, 0)
 SECOND_RUN_AT = dt.datetime(2025, 1, 9, 12, 0)
-# Days covered by the second run of the history reports: the tail of the span.
-SECOND_RUN_DAYS = 20
 # Sample folders hold far fewer rows than a production period (a sparse one
 # can even have a week without visible articles), so the standard reports
 # lower the row-count gates to zero; the gates still count and report.
@@ -386,10 +384,10 @@ def append_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _two_runs(spark: SparkSession, folder: str, label: str) -> tuple:
-    """Full span at the first stamp, then the span's last days again at the second stamp."""
+    """Full span at the first stamp, then the span's last month again, whole, at the second stamp."""
     src, start, end, ws = _span_workspace(spark, folder, label)
-    tail = end - dt.timedelta(days=SECOND_RUN_DAYS)
-    for lo, stamp in ((start, FIRST_RUN_AT), (tail, SECOND_RUN_AT)):
+    last_month = max(start, end.replace(day=1))
+    for lo, stamp in ((start, FIRST_RUN_AT), (last_month, SECOND_RUN_AT)):
         plan = CompletenessPlan(src, "MONTH", lo, end)
         history.append_history(plan.rates, ws.history("MONTH", "rates"), stamp)
         history.append_history(plan.summary, ws.history("MONTH", "scores"), stamp)

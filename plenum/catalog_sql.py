@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from .catalog import FIRST_RUN_AT, SECOND_RUN_AT, SECOND_RUN_DAYS
+from .catalog import FIRST_RUN_AT, SECOND_RUN_AT
 from .plans.analysis_sql import (
     DAILY_CALENDAR,
     FLAG_NAMES,
@@ -45,7 +45,7 @@ MONTH_START = f"CAST(date_trunc('month', {LAST_DAY} + 1) - INTERVAL 1 MONTH AS D
 MONTH_END = f"CAST(date_trunc('month', {LAST_DAY} + 1) - INTERVAL 1 DAY AS DATE)"
 WEEK_START = f"CAST(date_trunc('week', {LAST_DAY} + 1) - INTERVAL 7 DAY AS DATE)"
 WEEK_END = f"CAST(date_trunc('week', {LAST_DAY} + 1) - INTERVAL 1 DAY AS DATE)"
-TAIL_START = f"CAST({LAST_DAY} - {SECOND_RUN_DAYS} AS DATE)"
+TAIL_START = f"CAST(date_trunc('month', {LAST_DAY}) AS DATE)"
 LATE_CUTOFF = f"CAST({LAST_DAY} + 1 AS TIMESTAMP)"
 
 PERIOD_SLICE_SQL = f"""

@@ -61,7 +61,7 @@ def category_detection_sources(
     return rows.select(
         "detected_by",
         F.col("articles").cast("long").alias("articles"),
-        (F.col("articles") / F.col("total")).alias("share"),
+        F.try_divide("articles", "total").alias("share"),
     )
 
 

@@ -58,7 +58,8 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     rows of one article and timestamp to collide in both hashes.
     """
     cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    nulls = [c.isNull() for c in cols]  # Spark's hashes skip NULLs, so their places are hashed too
+    return F.struct(F.xxhash64(*cols, *nulls).alias("h1"), F.hash(*cols, *nulls).alias("h2"))
 
 
 ROW_RULES = (

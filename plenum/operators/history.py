@@ -51,8 +51,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    stored = spark.read.parquet(target)
-    return stored.select(*df.columns) if not partition_by else stored
+    stored = spark.read.schema(df.schema).parquet(target)  # a partitioned table without rows has no file to infer from
+    parts = partition_by or []
+    return stored.select(*(c for c in df.columns if c not in parts), *parts)
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame | None:

@@ -14,6 +14,7 @@ so re-running a batch after a crash between the two writes changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +95,10 @@ def load_visibility_increments(
 
     Columns: first_loaded_at (earliest load time) and load_count (rows seen,
     repeats and reloads included).  Each batch appends its per-key partial
-    counts, tagged with the batch's high-water mark, and then records that
-    mark; nothing is rewritten or deleted.  A batch re-run after a stop
-    between the two writes appends identical partials, which are counted
-    once.  The result does not depend on the batch span or on where a run
+    counts, tagged with an id of the attempt, and then records that id with
+    its high-water mark; nothing is rewritten or deleted.  Only recorded
+    attempts count, so what a run left behind that stopped between the two
+    writes is ignored, whatever rows or batch span the next run has.  The result does not depend on the batch span or on where a run
     stopped.
     """
     spark = source.sparkSession
@@ -108,24 +109,25 @@ def load_visibility_increments(
         if first is None:
             break
         upper = pending.where(F.col("loaded_at") < ntz(first + batch_span)).agg(F.max("loaded_at")).first()[0]
-        _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target_path, upper)
-        spark.createDataFrame([(upper,)], "high_water_mark timestamp_ntz").write.mode("append").parquet(state_path)
-    return loaded_visibility(spark, target_path)
+        attempt = uuid.uuid4().hex
+        _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target_path, attempt)
+        spark.createDataFrame([(upper, attempt)], "high_water_mark timestamp_ntz, attempt string").write.mode("append").parquet(state_path)
+    return loaded_visibility(spark, target_path, state_path)
 
 
-def _append_batch(batch: DataFrame, target_path: str, upper: dt.datetime) -> None:
+def _append_batch(batch: DataFrame, target_path: str, attempt: str) -> None:
     partial = batch.groupBy(*TARGET_KEYS).agg(
         F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("load_count")
     )
-    partial.withColumn("batch_mark", ntz(upper)).write.mode("append").partitionBy("day_date").parquet(target_path)
+    partial.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("day_date").parquet(target_path)
 
 
-def loaded_visibility(spark: SparkSession, target_path: str) -> DataFrame:
-    """One row per (article_id, day_date) from the appended batch partials."""
+def loaded_visibility(spark: SparkSession, target_path: str, state_path: str) -> DataFrame:
+    """One row per (article_id, day_date) from the partials of the recorded attempts."""
     parts = read_if_exists(spark, target_path)
-    if parts is None:
+    recorded = read_if_exists(spark, state_path)
+    if parts is None or recorded is None:
         return spark.createDataFrame([], "article_id bigint, day_date date, first_loaded_at timestamp_ntz, load_count bigint")
-    once = parts.dropDuplicates([*TARGET_KEYS, "batch_mark"])
-    return once.groupBy(*TARGET_KEYS).agg(
+    return parts.join(recorded.select("attempt"), "attempt", "left_semi").groupBy(*TARGET_KEYS).agg(
         F.min("first_loaded_at").alias("first_loaded_at"), F.sum("load_count").cast("long").alias("load_count")
     )

@@ -67,9 +67,13 @@ def test_batch_reapplied_after_a_crash_counts_once(spark, scratch):
     pending = src.where(F.col("loaded_at") > ntz(hwm))
     first = pending.agg(F.min("loaded_at")).first()[0]
     upper = pending.where(F.col("loaded_at") < ntz(first + dt.timedelta(days=3))).agg(F.max("loaded_at")).first()[0]
-    _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target, upper)
-    done = load_visibility_increments(src, target, state, dt.timedelta(days=3))
-    assert sorted(tuple(r) for r in done.collect()) == expected(spark)
+    _append_batch(pending.where(F.col("loaded_at") <= ntz(upper)), target, "unrecorded")
+    # Before the restart newer rows arrive, and the next run has another batch span.
+    newer = src.limit(5).withColumn("loaded_at", F.lit(upper) + F.expr("INTERVAL 1 HOUR"))
+    newer = spark.createDataFrame(newer.collect(), newer.schema)
+    done = load_visibility_increments(src.unionByName(newer), target, state, dt.timedelta(days=9))
+    want = src.unionByName(newer).groupBy("article_id", "day_date").agg(F.min("loaded_at"), F.count(F.lit(1)))
+    assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_stored_clean_lengths_give_the_same_flags(spark, scratch):
