@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -184,12 +183,14 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Dat
     Every document row keeps its own result row.
     """
     blocks = _blocks(benchmark, window)
-    first = next(blocks)
-    rest = list(blocks)
-    if not rest:
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
         return _searched(docs, ["doc_id"], first)
     rows = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "searched")
-    parts = reduce(DataFrame.unionByName, (_searched(rows, ["row", "doc_id"], block) for block in [first, *rest]))
+    parts = _searched(rows, ["row", "doc_id"], first).unionByName(_searched(rows, ["row", "doc_id"], second))
+    del first, second  # one block at a time from here
+    for block in blocks:
+        parts = parts.unionByName(_searched(rows, ["row", "doc_id"], block))
     merged = parts.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
@@ -208,8 +209,12 @@ def _joined(runs, run):
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents, all columns, without those that hold a benchmark window."""
+    """The documents, all columns, without those that hold a benchmark window.
+
+    What one block leaves is stored before the next is searched, so a task never holds two.
+    """
     columns = docs.columns
-    for block in _blocks(benchmark, window):
-        docs = _searched(docs, columns, block).where(F.size("passages") == 0).select(*columns)
+    for number, block in enumerate(_blocks(benchmark, window)):
+        rows = stored(docs, "uncontaminated") if number else docs
+        docs = _searched(rows, columns, block).where(F.size("passages") == 0).select(*columns)
     return docs
