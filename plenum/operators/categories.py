@@ -75,7 +75,7 @@ def category_code_variants(title_entities: DataFrame, tag_entities: DataFrame) -
     both = title_entities.select(F.lit("title").alias("entity_table"), "article_id", "entity_type").unionByName(
         tag_entities.select(F.lit("tag").alias("entity_table"), "article_id", "entity_type")
     )
-    folded = F.lower(F.regexp_replace("entity_type", r"^\s+|\s+$", ""))
+    folded = F.lower(F.regexp_replace("entity_type", r"(?U)^\s+|\s+$", ""))
     variants = both.where((F.col("entity_type") != F.lit(CATEGORY_ENTITY)) & (folded == F.lit(CATEGORY_ENTITY.lower())))
     return variants.groupBy("entity_table", "entity_type").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("article_id").alias("articles")

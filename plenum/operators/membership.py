@@ -1,0 +1,28 @@
+"""Dropping rows that cannot match before a join moves them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: The filter has 64 bits in each of this many rows (some 17 million bits), whatever the number of members.
+SLOTS_LOG2 = 18
+
+
+def likely_members(rows: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are no row of ``members``.
+
+    A Bloom filter of fixed size is broadcast to the scan of ``rows``.  It
+    never drops a row that matches; with more members than bits it only lets
+    more of the others through, so an exact join has to follow.
+    """
+
+    def place(*values: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(*values)
+        return F.shiftrightunsigned(digest, 64 - SLOTS_LOG2), digest.bitwiseAND(63).cast("int")
+
+    slot, bit = place(*(F.col(k) for k in keys))
+    words = members.groupBy(slot.alias("_slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    slot, bit = place(*(F.col(k).cast(members.schema[k].dataType) for k in keys))
+    found = rows.withColumn("_slot", slot).join(F.broadcast(words), "_slot")
+    return found.where(F.getbit("_bits", bit) == 1).select(*rows.columns)

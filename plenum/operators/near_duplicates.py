@@ -15,21 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_text
+from .membership import likely_members
 
 SHINGLE_WORDS = 5
 
 
 def newest_content(versions: DataFrame) -> DataFrame:
-    """Content of each article's newest version that has content."""
-    newest = versions.where(F.col("content").isNotNull()).groupBy("id").agg(
-        F.max(F.struct("updated_at", "loaded_at", "content")).alias("v")
-    )
-    return newest.select(F.col("id").alias("article_id"), F.col("v.content").alias("content"))
+    """Content of each article's newest version that has content; of tied versions, the greatest.
+
+    The newest times are found without the content, and older versions are
+    dropped at the scan, so their content is never moved.
+    """
+    filled = versions.where(F.col("content").isNotNull()).select("id", "updated_at", "loaded_at", "content")
+    newest = filled.groupBy("id").agg(F.max(F.struct("updated_at", "loaded_at")).alias("v")).select("id", "v.*")
+    rows, last = likely_members(filled, newest, newest.columns).alias("rows"), newest.alias("last")
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"last.{c}")) for c in ("updated_at", "loaded_at")]
+    live = rows.join(last, (F.col("rows.id") == F.col("last.id")) & same[0] & same[1])
+    return live.groupBy(F.col("rows.id").alias("article_id")).agg(F.max("content").alias("content"))
 
 
 def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """article_id and the distinct hashed shingles of its cleaned, lower-cased words."""
-    tokens = F.filter(F.split(F.lower(clean_text("content")), r"\s+"), lambda w: w != "")
+    tokens = F.filter(F.split(F.lower(clean_text("content")), r"(?U)\s+"), lambda w: w != "")
     with_tokens = docs.select("article_id", tokens.alias("w"))
     starts = F.sequence(F.lit(0), F.size("w") - words)
     shingles = F.transform(starts, lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, words))))
@@ -42,7 +49,10 @@ def near_duplicate_articles(
     versions: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
 ) -> DataFrame:
     """Pairs (article_a < article_b) whose shingle sets have Jaccard similarity >= threshold."""
-    sets = shingle_sets(newest_content(versions))
+    from ..plans.workspace import shared_folder
+
+    shared_folder(versions.sparkSession)
+    sets = shingle_sets(newest_content(versions)).checkpoint()
     fingerprinted = sets.withColumn("fp", F.xxhash64("shingles"))
     reps = fingerprinted.groupBy("fp").agg(F.min("article_id").alias("rep"), F.first("shingles").alias("shingles"))
     k = bands * rows

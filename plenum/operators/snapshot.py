@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_text_length, ntz
 from ..sources.tables import as_date, day_in_range
+from .membership import likely_members
 
 VERSION_COLUMNS = (
     "author_id", "author_name", "title", "source", "content", "is_gframe", "rating", "prominence",
@@ -80,10 +81,6 @@ def last_visible_status(
     )
 
 
-# Largest status table (rows) that is broadcast to every task of the version scan.
-BROADCAST_STATUS_ROWS = 500_000
-
-
 def version_snapshot(
     versions: DataFrame,
     status: DataFrame,
@@ -91,7 +88,6 @@ def version_snapshot(
     calendar: DataFrame,
     end: str | dt.date | None = None,
     content_as_length: bool = False,
-    status_rows: int | None = None,
 ) -> DataFrame:
     """The full version row live on each article's last visible day.
 
@@ -100,49 +96,29 @@ def version_snapshot(
     type row of the article (no row drops the article; repeats fan out), with
     the period of the last visible day.
 
-    With ``content_as_length`` the content is replaced by its clean length
-    (``clean_length``); the completeness flags need nothing else from it.
-    A version table that already carries ``clean_length`` (stored once per
-    version at load time) is used as is.  Otherwise the join strategy
-    depends on the status size, which the caller states in ``status_rows``
-    (for example after storing it):
-
-    * up to ``BROADCAST_STATUS_ROWS`` rows, the status is broadcast and the
-      version table is only scanned, so the content never moves and its
-      length is computed for the matched rows only;
-    * otherwise, or when the size is unknown, the length is computed in the
-      scan, before the shuffle, so the wide text never crosses the network.
+    Few versions match, so a filter of fixed size drops the others at the
+    scan, before their content is cleaned or moved.  With
+    ``content_as_length`` the content is then replaced by its clean length
+    (``clean_length``); the completeness flags need nothing else from it.  A
+    version table that already carries ``clean_length`` (stored once per
+    version at load time) is read without its content.
     """
-    if content_as_length and "clean_length" in versions.columns:
-        # Lengths stored at load time: the content is not read at all.
-        return _snapshot_rows(saved_before(versions, end), status, types, calendar, ["clean_length"], status_rows)
-    broadcast = status_rows is not None and status_rows <= BROADCAST_STATUS_ROWS
-    keep = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
-    early_length = content_as_length and not broadcast
+    join_keys = ["article_id", "date_last_status"]
+    stored_length = "clean_length" in versions.columns
+    kept = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
+    read = kept + (["clean_length" if stored_length else "content"] if content_as_length else [])
     v = saved_before(versions, end).select(
-        F.col("id").alias("article_id"),
-        F.col("updated_at").alias("date_last_status"),
-        *(keep if not (content_as_length and broadcast) else VERSION_COLUMNS),
-        *([clean_text_length("content").alias("clean_length")] if early_length else []),
+        F.col("id").alias("article_id"), F.col("updated_at").alias("date_last_status"), *read
     )
+    v = likely_members(v, status, join_keys)
+    if content_as_length:
+        length = F.col("clean_length") if stored_length else clean_text_length("content")
+        v = v.select(*join_keys, *kept, length.alias("clean_length"))
+        kept = [*kept, "clean_length"]
     cal = F.broadcast(calendar.select(F.col("day_date").alias("last_visible_day"), "period_id"))
-    live = v.join(F.broadcast(status) if broadcast else status, ["article_id", "date_last_status"])
-    if content_as_length and broadcast:
-        live = live.withColumn("clean_length", clean_text_length("content")).drop("content")
-    live = live.join(cal, "last_visible_day")
-    typed = live.join(types.select("article_id", "is_premium"), "article_id")
-    tail = keep + (["clean_length"] if content_as_length else [])
-    return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *tail)
-
-
-def _snapshot_rows(versions, status, types, calendar, extra: list[str], status_rows: int | None) -> DataFrame:
-    cols = [c for c in VERSION_COLUMNS if c != "content"] + extra
-    v = versions.select(F.col("id").alias("article_id"), F.col("updated_at").alias("date_last_status"), *cols)
-    small = status_rows is not None and status_rows <= BROADCAST_STATUS_ROWS
-    cal = F.broadcast(calendar.select(F.col("day_date").alias("last_visible_day"), "period_id"))
-    live = v.join(F.broadcast(status) if small else status, ["article_id", "date_last_status"]).join(cal, "last_visible_day")
+    live = v.join(status, join_keys).join(cal, "last_visible_day")
     typed = live.join(types.select("article_id", "is_premium"), "article_id")
-    return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *cols)
+    return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *kept)
 
 
 def hidden_on_visible_days(

@@ -51,25 +51,18 @@ class CompletenessPlan:
     start: dt.date
     end: dt.date
     stages: dict[str, DataFrame] = field(default_factory=dict)
-    counts: dict[str, int] = field(default_factory=dict)
     key_mode: str = "concat"
 
     def __post_init__(self):
         self.grain = check_grain(self.grain)
         self.start, self.end = as_date(self.start), as_date(self.end)
 
-    def with_stage(self, counts: dict[str, int] | None = None, **frames: DataFrame) -> "CompletenessPlan":
-        """A plan whose named stages are the given frames (for example stored tables).
-
-        ``counts`` states known row counts, such as ``status_rows`` for a
-        stored status table, which lets the snapshot broadcast it when small.
-        """
+    def with_stage(self, **frames: DataFrame) -> "CompletenessPlan":
+        """A plan whose named stages are the given frames (for example stored tables)."""
         stale = _downstream(set(frames))
         merged = {k: v for k, v in self.stages.items() if k not in stale}
         merged.update(frames)
-        known = {} if "status" in frames or "status" in stale else dict(self.counts)
-        known.update(counts or {})
-        return CompletenessPlan(self.sources, self.grain, self.start, self.end, merged, known, self.key_mode)
+        return CompletenessPlan(self.sources, self.grain, self.start, self.end, merged, self.key_mode)
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self.stages:
@@ -121,8 +114,7 @@ class CompletenessPlan:
     def snapshot(self, content_as_length: bool = False) -> DataFrame:
         s = self.sources
         return snapshot.version_snapshot(
-            s.article_versions, self.status, s.article_types, self.calendar, self.end, content_as_length,
-            self.counts.get("status_rows"),
+            s.article_versions, self.status, s.article_types, self.calendar, self.end, content_as_length
         )
 
     @property

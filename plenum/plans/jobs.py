@@ -91,7 +91,7 @@ def completeness_analysis_job(
     )
     plan = plan.with_stage(last_days=history.replace_table(plan.last_days, workspace.table(g, "last_visible_day")))
     status = history.replace_table(plan.status, workspace.table(g, "last_visible_status"))
-    plan = plan.with_stage(status=status, counts={"status_rows": status.count()})
+    plan = plan.with_stage(status=status)
     plan = plan.with_stage(criteria=history.replace_table(plan.criteria, workspace.table(g, "version_criteria")))
     flags = history.replace_table(plan.flags, workspace.table(g, "completeness_flags"))
     _gate("completeness_flags", flags, min_rows)

@@ -85,7 +85,7 @@ def test_near_duplicate_articles_recall_and_exact_similarity(spark):
 
     def shingles(text):
         text = re.sub(" {2,}", " ", re.sub("<[^>]*>", "", text)).lower()
-        words = [w for w in re.split(r"[ \t\n\x0b\f\r]+", text) if w]
+        words = [w for w in re.split(r"\s+", text) if w]
         return {" ".join(words[i:i + 5]) for i in range(len(words) - 4)}
 
     sets = {k: shingles(v[2]) for k, v in newest.items()}

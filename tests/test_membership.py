@@ -1,0 +1,20 @@
+"""The filter that drops rows before a join."""
+
+from pyspark.sql import functions as F
+
+from plenum.operators.membership import likely_members
+
+
+def test_filter_keeps_every_match_and_drops_most_others(spark):
+    rows = spark.range(100_000).select("id", (F.col("id") % 7).cast("int").alias("part"), F.lit("text").alias("content"))
+    members = rows.where("id % 100 = 0").select("id", F.col("part").cast("long").alias("part"))
+    left = likely_members(rows, members, ["id", "part"])
+    assert left.columns == rows.columns
+    assert left.where("id % 100 = 0").count() == 1000
+    assert left.count() < 1100
+
+
+def test_filter_without_members_and_with_nulls(spark):
+    rows = spark.createDataFrame([(1, None), (None, None), (2, 2)], "a long, b long")
+    assert likely_members(rows, rows.where("a > 5"), ["a", "b"]).count() == 0
+    assert likely_members(rows, rows, ["a", "b"]).count() == 3
