@@ -269,6 +269,12 @@ def partial_dependence_criteria(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.partial_dependence(spark, engagement.training_rows(p.flags, p.engagement()))
 
 
+def permutation_importance_criteria(spark: SparkSession, folder: str) -> DataFrame:
+    """Which criteria the engagement model relies on, as the R squared lost when one is shuffled."""
+    p = _plan(spark, folder)
+    return engagement.permutation_importance(engagement.training_rows(p.flags, p.engagement()))
+
+
 def late_rows_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded after the midnight ending the last visible day count as late."""
     src = sources(spark, folder)

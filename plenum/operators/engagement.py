@@ -8,14 +8,15 @@ row reaches the driver, where a 9 x 9 system is solved.
 
 from __future__ import annotations
 
-
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import FLAGS
 
 TERMS = ("intercept", *FLAGS)
+#: Rows among which a criterion's values are shuffled; larger tables are split at random into such groups.
+SHUFFLED_ROWS = 100_000
 
 
 def training_rows(flags: DataFrame, engagement: DataFrame) -> DataFrame:
@@ -106,3 +107,36 @@ def partial_dependence(spark: SparkSession, rows: DataFrame) -> DataFrame:
             c = coef[i] or 0.0
             out.append((name, v, float(base - c * means[i] + c * v)))
     return spark.createDataFrame(out, "criterion string, value int, mean_prediction double")
+
+
+def permutation_importance(rows: DataFrame, seed: int = 1) -> DataFrame:
+    """criterion and importance: how much R squared the model loses when the criterion's values are shuffled.
+
+    In a random order that depends on the seed and the rows' keys alone, every
+    row takes the criterion of the next one, and the last that of the first.
+    The errors of all eight shuffled models come from one aggregate.  A
+    criterion that is constant loses nothing; without rows, or if all have the
+    same views, the importance is NULL.
+    """
+    from ..plans.workspace import shared_folder
+
+    shared_folder(rows.sparkSession)
+    rows = rows.checkpoint()  # read twice: for the model and for its errors
+    model = fit(rows)
+    coef = [c or 0.0 for c in model["coef"]]
+
+    keys = ("article_id", "period_id")
+    group = F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(model["n"] // SHUFFLED_ROWS + 1))
+    order = Window.partitionBy(group).orderBy(F.xxhash64(*keys, F.lit(seed + 1)), *keys)
+    taken = {f"_{f}": F.coalesce(F.lead(f).over(order), F.first(f).over(order)) for f in FLAGS}
+    error = F.col("y") - sum((F.col(f) * c for f, c in zip(FLAGS, coef[1:])), F.lit(coef[0]))
+    shuffled = rows.withColumns({**taken, "_error": error})
+    spread = F.var_pop("y") * F.count("y")
+    losses = [
+        F.struct(
+            F.lit(f).alias("criterion"),
+            F.try_divide(F.sum((F.col("_error") - c * (F.col(f"_{f}") - F.col(f))) ** 2 - F.col("_error") ** 2), spread).alias("importance"),
+        )
+        for f, c in zip(FLAGS, coef[1:])
+    ]
+    return shuffled.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz
+
 HISTORY_KEY = ("inv_category", "period_id", "computed_at")
 
 
@@ -33,7 +34,23 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def name_in_catalog(df: DataFrame, folder: str, name: str, comments: dict[str, str] | None = None) -> None:
+    """Let the catalog name ``name`` stand for the Parquet files in ``folder``, which have the columns of ``df``.
+
+    The name is a view, so it moves to a new folder in one step and no file is
+    touched.  ``comments`` describe columns.
+    """
+    told = {column: (comments or {}).get(column) for column in df.columns}
+    columns = ", ".join(f"`{c}`" + (f" COMMENT {_quoted(text)}" if text else "") for c, text in told.items())
+    chosen = ", ".join(f"`{c}`" for c in told)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS SELECT {chosen} FROM parquet.`{folder.replace('`', '``')}`")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, name: str | None = None) -> DataFrame:
     """Make ``df`` the current content of the table at ``path`` and return it read back.
 
     Each replacement is written to a new folder ``generation=<time-sortable
@@ -42,7 +59,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     commits, so a reader never sees a half-written table, a failed write
     leaves the previous generation current, and nothing is ever deleted.
     Reading back cuts the lineage, so later steps start from the stored rows
-    instead of recomputing them.
+    instead of recomputing them.  With ``name``, the catalog's view of that
+    name then shows the new generation.
     """
     spark = df.sparkSession
     generation = f"g{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -53,7 +71,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(target)
     stored = spark.read.schema(df.schema).parquet(target)  # a partitioned table without rows has no file to infer from
     parts = partition_by or []
-    return stored.select(*(c for c in df.columns if c not in parts), *parts)
+    stored = stored.select(*(c for c in df.columns if c not in parts), *parts)
+    if name:
+        name_in_catalog(stored, target, name)
+    return stored
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame | None:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import FLAGS
 from ..operators import history, metrics, visibility
 from ..operators.checks import row_count_check
 from ..operators.periods import period_bounds
@@ -38,6 +39,31 @@ class Minimums:
     flags: int = 100_000
 
 
+HISTORY_COMMENTS = {
+    "inv_category": "PAID, NOT PAID or ALL INVENTORY",
+    "period_id": "week or month that the row describes",
+    "period_start_day": "first day of the period",
+    "period_end_day": "last day of the period",
+    "computed_at": "time of the run that computed the row",
+    "nr_articles_total": "articles counted in the segment and period",
+    "mean_score": "mean share of the criteria that an article passes",
+    "median_score": "median share of the criteria that an article passes",
+    **{f"perc_{flag}": f"share of the articles that pass {flag}" for flag in FLAGS},
+}
+
+
+def _store(df: DataFrame, workspace: Workspace, grain: str, name: str) -> DataFrame:
+    return history.replace_table(df, workspace.table(grain, name), name=workspace.name(grain, name))
+
+
+def _append(rows: DataFrame, workspace: Workspace, grain: str, name: str, computed_at: dt.datetime) -> DataFrame:
+    folder, title = workspace.history(grain, name), workspace.name(grain, f"{name}_history")
+    whole = history.append_history(rows, folder, computed_at)
+    if title:
+        history.name_in_catalog(whole, folder, title, HISTORY_COMMENTS)
+    return whole
+
+
 def _gate(name: str, stored: DataFrame, minimum: int) -> None:
     row_count_check([(name, stored, minimum)])
 
@@ -47,7 +73,7 @@ def category_flags_job(
 ) -> DataFrame:
     """Flag every article visible in the range, store the grain's category table and gate it."""
     plan = CompletenessPlan(sources, grain, start, end)
-    stored = history.replace_table(plan.categories, workspace.table(plan.grain, "category_flags"))
+    stored = _store(plan.categories, workspace, plan.grain, "category_flags")
     _gate("category_flags", stored, min_rows)
     return stored
 
@@ -63,12 +89,15 @@ def duplicate_groups_job(
 ) -> DataFrame:
     """Same-day duplicate groups of the range, stored as the grain's duplicate table and gated."""
     plan = CompletenessPlan(sources, grain, start, end)
-    stored = history.replace_table(plan.duplicates, workspace.table(plan.grain, "duplicate_groups"))
+    stored = _store(plan.duplicates, workspace, plan.grain, "duplicate_groups")
     _gate("duplicate_groups", stored, min_rows)
     return stored
 
 
 def _stored(sources: Sources, workspace: Workspace, grain: str, name: str) -> DataFrame:
+    title = workspace.name(grain, name)
+    if title and sources.spark.catalog.tableExists(title):
+        return sources.spark.table(title)
     df = history.current_table(sources.spark, workspace.table(grain, name))
     if df is None:
         raise RuntimeError(f"table {name} of grain {grain} is missing in {workspace.root}; run its step first")
@@ -89,11 +118,11 @@ def completeness_analysis_job(
         categories=_stored(sources, workspace, g, "category_flags"),
         duplicates=_stored(sources, workspace, g, "duplicate_groups"),
     )
-    plan = plan.with_stage(last_days=history.replace_table(plan.last_days, workspace.table(g, "last_visible_day")))
-    status = history.replace_table(plan.status, workspace.table(g, "last_visible_status"))
+    plan = plan.with_stage(last_days=_store(plan.last_days, workspace, g, "last_visible_day"))
+    status = _store(plan.status, workspace, g, "last_visible_status")
     plan = plan.with_stage(status=status)
-    plan = plan.with_stage(criteria=history.replace_table(plan.criteria, workspace.table(g, "version_criteria")))
-    flags = history.replace_table(plan.flags, workspace.table(g, "completeness_flags"))
+    plan = plan.with_stage(criteria=_store(plan.criteria, workspace, g, "version_criteria"))
+    flags = _store(plan.flags, workspace, g, "completeness_flags")
     _gate("completeness_flags", flags, min_rows)
     return flags
 
@@ -103,8 +132,8 @@ def criterion_rates_job(sources: Sources, grain: str, workspace: Workspace, comp
     g = check_grain(grain)
     flags = _stored(sources, workspace, g, "completeness_flags")
     rates = metrics.criterion_rates(flags, period_calendar(sources.calendar_days, g))
-    hist = history.append_history(rates, workspace.history(g, "rates"), computed_at)
-    published = history.replace_table(history.latest_rates(hist), workspace.table(g, "latest_rates"))
+    hist = _append(rates, workspace, g, "rates", computed_at)
+    published = _store(history.latest_rates(hist), workspace, g, "latest_rates")
     return published.orderBy(F.desc("period_id"), "inv_category")
 
 
@@ -112,10 +141,10 @@ def score_summary_job(sources: Sources, grain: str, workspace: Workspace, comput
     """Scores of the stored flags stored; their summary appended to the score history; newest rows published."""
     g = check_grain(grain)
     flags = _stored(sources, workspace, g, "completeness_flags")
-    scores = history.replace_table(metrics.completeness_scores(flags), workspace.table(g, "article_scores"))
+    scores = _store(metrics.completeness_scores(flags), workspace, g, "article_scores")
     summary = metrics.score_summary(scores, period_calendar(sources.calendar_days, g))
-    hist = history.append_history(summary, workspace.history(g, "scores"), computed_at)
-    published = history.replace_table(history.latest_scores(hist), workspace.table(g, "latest_scores"))
+    hist = _append(summary, workspace, g, "scores", computed_at)
+    published = _store(history.latest_scores(hist), workspace, g, "latest_scores")
     return published.orderBy(F.desc("period_id"), "inv_category")
 
 
@@ -144,9 +173,9 @@ def completeness_run_range(
         raise ValueError(f"stop_after must be one of {STEPS}, got {stop_after!r}")
     g = check_grain(grain)
     start, end = as_date(start), as_date(end)
-    cov = history.replace_table(
+    cov = _store(
         visibility.upstream_coverage(sources.visibility_daily, sources.calendar_days, start, end),
-        workspace.table(g, "upstream_coverage"),
+        workspace, g, "upstream_coverage",
     )
     if max_empty_days is not None:
         empty = cov.where(F.col("is_empty")).count()

@@ -3,7 +3,8 @@
 A workspace is a folder on shared storage.  Working tables are replaced per
 run, histories are appended, published tables are replaced; all are Parquet
 folders named by grain, so weekly and monthly runs never touch each other's
-tables.
+tables.  With a database, every table also has a name in the catalog, such as
+``reports.latest_rates_month``, which always shows its current rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 @dataclass(frozen=True)
 class Workspace:
     root: str
+    database: str | None = None
 
     def table(self, grain: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{grain.lower()}/{name}"
@@ -25,6 +27,10 @@ class Workspace:
     def history(self, grain: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{grain.lower()}/history/{name}"
 
+    def name(self, grain: str, name: str) -> str | None:
+        """The table's name in the catalog, if the workspace has a database."""
+        return f"{self.database}.{name}_{grain.lower()}" if self.database else None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).

@@ -25,6 +25,8 @@ from ..operators.history import read_if_exists, replace_table
 from .tables import SCHEMAS
 
 KEY_COLUMNS = ("id", "updated_at", "visibility_aspects")
+#: Versions per file of the table; a day with more is spread over several tasks and files.
+FILE_ROWS = 250_000
 
 
 def _declared(name: str) -> StructType:
@@ -45,6 +47,10 @@ def ingest_article_versions(
     visibility_aspects) is NULL or when any column holds a value that cannot
     be read as its declared type.  Values are kept as stored: no trimming,
     case change or repair.  Rows equal in every column collapse to one.
+
+    Repeats are dropped before and after they move, so one row repeated very
+    often costs little.  What is left is placed by day, and a long day is
+    spread over several files, so files follow the size of the data.
     """
     raw = spark.read.parquet(raw_path)
     schema = _declared("article_versions")
@@ -56,7 +62,7 @@ def ingest_article_versions(
         if field.name in KEY_COLUMNS:
             missing = raw[field.name].isNull() if present else F.lit(True)
             problems.append(F.when(missing, F.lit(f"null {field.name}")))
-        if present:
+        if present and raw.schema[field.name].dataType != field.dataType:
             problems.append(F.when(raw[field.name].isNotNull() & value.isNull(), F.lit(f"unreadable {field.name}")))
     as_stored = [
         (raw[f.name].cast("string") if f.name in raw.columns else F.lit(None).cast("string")).alias(f"raw_{f.name}")
@@ -67,13 +73,23 @@ def ingest_article_versions(
         *[F.col(f"raw_{f.name}").alias(f.name) for f in schema.fields], "reason"
     )
     replace_table(quarantine, quarantine_path)
-    good = rows.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).distinct()
+    good = rows.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])
+    good = _by_day(good.withColumn("update_day", F.to_date("updated_at")))
     if store_clean_length:
         good = good.withColumn("clean_length", clean_text_length("content"))
-    stored = replace_table(good.withColumn("update_day", F.to_date("updated_at")), table_path, ["update_day"])
+    stored = replace_table(good, table_path, ["update_day"])
     return stored.select(*[f.name for f in schema.fields])
 
 
+def _by_day(versions: DataFrame) -> DataFrame:
+    """The distinct rows, partitioned by ``update_day`` and by as many files as the day's rows fill."""
+    days = versions.groupBy("update_day").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files"))
+    placed = versions.distinct().join(F.broadcast(days), "update_day")
+    file = F.pmod(F.xxhash64(*versions.columns), F.col("_files"))
+    partitions = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(partitions, "update_day", file).drop("_files")
+
+
 TARGET_KEYS = ["article_id", "day_date"]
 
 

@@ -95,3 +95,18 @@ def test_weekly_and_monthly_tables_are_separate(spark, scratch):
     weekly = {r["period_id"] for r in jobs.rate_history(src, "WEEK", ws).collect()}
     monthly = {r["period_id"] for r in jobs.rate_history(src, "MONTH", ws).collect()}
     assert weekly == {202402} and monthly == {202401}
+
+
+def test_tables_have_catalog_names_and_comments(spark, scratch):
+    ws = Workspace(scratch, database="default")
+    src = G.sources(spark)
+    mins = jobs.Minimums(categories=1, duplicates=0, flags=1)
+    for _ in range(2):
+        jobs.completeness_run(src, "WEEK", "2024-01-17", T1, ws, minimums=mins)
+    assert spark.table("default.latest_rates_week").count() == 3
+    assert spark.table("default.rates_history_week").count() == 3
+    comments = {c.name: c.description for c in spark.catalog.listColumns("default.scores_history_week")}
+    assert all(comments.values()) and "median_score" in comments
+    history.replace_table(spark.range(4), f"{scratch}/t", name="default.numbers")
+    history.replace_table(spark.range(2), f"{scratch}/t", name="default.numbers")
+    assert spark.table("default.numbers").count() == 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import golden as G
 from plenum.functions.columns import ntz
 from plenum.operators.history import current_table
+from plenum.sources import ingest
 from plenum.sources.ingest import _append_batch, ingest_article_versions, load_visibility_increments
 from plenum.sources.tables import SCHEMAS
 
@@ -33,6 +34,30 @@ def test_ingest_quarantines_unreadable_rows_and_drops_repeats(spark, scratch):
     assert "update_day=2024-01-02" in str(current_table(spark, f"{scratch}/table").inputFiles())
 
 
+def test_long_days_are_split_over_files_and_short_ones_are_not(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_ROWS", 1000)
+    # Invented versions: 4,000 on the first day, each twice, and 10 on every later one.
+    rows = spark.range(8000).selectExpr("id % 4000 AS id", "DATE'2024-01-01' AS day").unionAll(
+        spark.range(300).selectExpr("id", "date_add(DATE'2024-01-02', int(id % 30)) AS day")
+    )
+    made = {"id": "id", "updated_at": "CAST(day AS TIMESTAMP_NTZ)", "loaded_at": "CAST(day AS TIMESTAMP_NTZ)", "visibility_aspects": "0", "content": "'x'"}
+    fields = [f.split() for f in SCHEMAS["article_versions"].split(", ")]
+    rows.selectExpr(*(f"CAST({made.get(n, 'NULL')} AS {t}) AS {n}" for n, t in fields)).repartition(16).write.parquet(f"{scratch}/raw")
+    out = ingest_article_versions(spark, f"{scratch}/raw", f"{scratch}/table", f"{scratch}/quarantine")
+    assert out.count() == 4300
+    files = current_table(spark, f"{scratch}/table").inputFiles()
+    first = sum("update_day=2024-01-01" in f for f in files)
+    assert 1 < first <= 8 and len(files) - first == 30
+
+
+def test_load_without_a_good_row_is_an_empty_table(spark, scratch):
+    fields = [f.split() for f in SCHEMAS["article_versions"].split(", ")]
+    spark.range(3).selectExpr(*(f"CAST(NULL AS {t}) AS {n}" for n, t in fields)).write.parquet(f"{scratch}/raw")
+    out = ingest_article_versions(spark, f"{scratch}/raw", f"{scratch}/table", f"{scratch}/quarantine")
+    assert out.count() == 0 and out.columns == [n for n, _ in fields]
+    assert current_table(spark, f"{scratch}/quarantine").count() == 3
+
+
 def visibility_rows(spark):
     base = G.tables(spark)["visibility_daily"]
     late = base.where("article_id IN (1, 2)").withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 5 DAYS"))
