@@ -31,7 +31,7 @@ KEPT_RUNS = 300_000
 MOST_LANGUAGES = 200
 UNDETERMINED = "und"
 #: Characters scored at a time; the score of a language trusts at most so many characters as independent.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 TRUSTED_CHARS = 50
 #: A text is rejected beyond this many times the largest excess seen in the language's own documents.
 REJECT_FACTOR = 1.5

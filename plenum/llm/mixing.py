@@ -37,10 +37,14 @@ def source_key(source: str) -> Column:
 def cyclic_weights(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """key and weight of every source: ``weights`` in turn over the sources by code point, NULL last."""
     names = docs.select("source").distinct().orderBy(F.col("source").isNull(), "source")
-    ranked = names.rdd.zipWithIndex().map(lambda row: (row[0][0], float(weights[row[1] % len(weights)])))
-    return docs.sparkSession.createDataFrame(ranked, "source string, weight double").select(
-        source_key("source").alias("key"), "weight"
-    )
+    # The id holds a sorted row's partition in its upper bits and its place there in the lower 33.
+    placed = stored(names.withColumn("id", F.monotonically_increasing_id()), "names").withColumn("part", F.shiftright("id", 33))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("held"))
+    parts = parts.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    rank = F.col("before") + F.col("id").bitwiseAND((1 << 33) - 1)
+    weight = F.get(F.lit([float(w) for w in weights]), (rank % len(weights)).cast("int"))
+    return placed.join(F.broadcast(parts), "part").select(source_key("source").alias("key"), weight.alias("weight"))
 
 
 def water_filled(sources: DataFrame, max_epochs: float) -> DataFrame:

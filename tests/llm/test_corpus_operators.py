@@ -148,6 +148,13 @@ def test_mixture_meets_targets(spark, docs, rows):
     assert mixing.mixed_documents(docs, mixing.cyclic_weights(docs)).count() == sum(r["_repeats"] for r in mix)
 
 
+def test_weights_follow_the_order_of_names(spark):
+    names = [f"s{i}" for i in range(50)] + ["", "Z", "é"]
+    docs = spark.createDataFrame([(n,) for n in [*names, None, *names]], "source string").repartition(7)
+    got = {r["key"]: r["weight"] for r in mixing.cyclic_weights(docs).collect()}
+    assert got == {k: 1.0 + i % 3 for i, k in enumerate([*("=" + n for n in sorted(names)), ""])}
+
+
 def test_mixture_comes_near_its_targets(spark):
     # Invented sources of 300 documents, one of them a third of all words.
     made = [(i, prose(i, 20 + i % 90), "en", "big" if i % 3 == 0 else f"s{i % 7}", i) for i in range(900)]
