@@ -28,6 +28,12 @@ needs_tokenizers = pytest.mark.skipif(TOKENIZERS is None, reason="TOKENIZER_DIR
 WORDS = "stone river the of lamp green under seven paper of the cloud and walk quiet to in".split()
 
 
+COMMON = {
+    "de": "das den der des die in ist mit sich und von zu".split(),
+    "fr": "de des du en et la le les pour que un une".split(),
+}
+
+
 def prose(seed, length):
     draw = random.Random(seed)
     return " ".join(draw.choice(WORDS) + draw.choice(["", "", str(draw.randint(0, 99))]) for _ in range(length))
@@ -262,13 +268,34 @@ def test_quality_measures_equal_brute_force(spark, docs, rows):
     assert divergence.judged(docs.where("false")).count() == 0
 
 
+def test_quality_rules_keep_prose_of_every_language(spark):
+    # Invented prose: common words of each language between made-up rare ones; Korean repeats few words.
+    common = COMMON | {
+        "ru": "и в не на что он с как это по но из".split(),
+        "el": "και το να η της την με για που στο από οι".split(),
+        "ko": "수 그 이 것 있는 및 등 더 한 그리고 또 약".split(),
+    }
+    draw = random.Random(6)
+
+    def text(lang, part):
+        letters = "".join(common[lang])
+        return " ".join(draw.choice(common[lang]) if draw.random() < part else "".join(draw.choices(letters, k=7)) for _ in range(80))
+
+    langs = sorted(common)
+    made = [(i, text(langs[i % 5], 0.05 if langs[i % 5] == "ko" else 0.3), langs[i % 5], "s", i) for i in range(300)]
+    swapped = [(500, text("fr", 0.3), "ru", "s", 0), (501, text("el", 0.3), None, "s", 0)]
+    junk = [(600 + i, " ".join(f"{draw.random():.5f} |" for _ in range(60)), lang, "s", 0) for i, lang in enumerate(langs)]
+    got = {r["doc_id"]: r["kept"] for r in divergence.judged(spark.createDataFrame(made + swapped + junk, SCHEMA)).collect()}
+    assert {i for i, kept in got.items() if not kept} == set(range(600, 605))
+
+
 def test_languages_on_held_out_texts(spark):
     # Invented texts from the common words of two languages.
     draw = random.Random(4)
     made = []
     for i in range(240):
         lang = ("de", "fr")[i % 2]
-        made.append((i, " ".join(draw.choices(divergence.COMMON_WORDS[lang], k=25)), lang, "s", i))
+        made.append((i, " ".join(draw.choices(COMMON[lang], k=25)), lang, "s", i))
     odd = [(900, None, "de", "s", 0), (901, "12 !?", "de", "s", 0), (902, "", None, "s", 0), (None, "der die das", None, "s", 0)]
     docs = spark.createDataFrame(made + odd, SCHEMA)
     got = {r["doc_id"]: r for r in language_id.languages(docs).collect()}
