@@ -212,6 +212,39 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[3]["text"], got[None]["text"], got[4]["text"]) == (None, "", "v4.0. 1.2.3")
 
 
+def test_pseudonyms_cover_common_formats(spark):
+    # Invented personal data and published sample numbers.
+    values = {
+        "phone": [
+            "+17435553824", "7435553824", "+1 (743) 555-3824", "1-743-555-3824", "+49 30 12345678", "06 12 34 56 78", "+33 6 12 34 56 78",
+            "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0049 30 12345678",
+        ],
+        "card": ["3782 822463 10005", "378282246310005"],
+        "account": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+        "identity": ["123-45-6789", "AB 12 34 56 C", "12345678Z", "2 55 08 14 168 025 38"],
+        "date": ["1990-12-25T00:00:00Z", "12/25/1990", "25/12/1990"],
+    }
+    flat = [(kind, value) for kind, own in values.items() for value in own]
+    wrong = ["DE88370400440532013000", "12345678A", "13/32/1990", "3782 822463 10006"]
+    table = spark.createDataFrame([(i, f"x {v} AND") for i, v in enumerate([v for _, v in flat] + wrong)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pseudonyms.pseudonymised(table, "key").collect()}
+    new = {}
+    for i, (kind, value) in enumerate(flat):
+        assert got[i]["kinds"] == [kind], value
+        new[value] = got[i]["text"][2:-4]
+        assert new[value] != value and re.sub(r"\d", "9", new[value])[:-1] == re.sub(r"\d", "9", value)[:-1]
+    assert [got[len(flat) + i]["text"] for i in range(len(wrong))] == [f"x {v} AND" for v in wrong]
+    digits = lambda value: re.sub(r"\D", "", new[value])
+    assert digits("+17435553824") == digits("+1 (743) 555-3824") == digits("1-743-555-3824") == "1" + digits("7435553824")
+    assert digits("+33 6 12 34 56 78")[2:] == digits("06 12 34 56 78")[1:] and digits("+34 612 345 678")[:2] == "34"
+    assert digits("+44 20 7946 0958")[2:] == digits("+44 (0)20 7946 0958")[3:] == digits("020 7946 0958")[1:]
+    for account in values["account"]:
+        plain = new[account].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    month, day, year = new["12/25/1990"].split("/")
+    assert new["1990-12-25T00:00:00Z"] == f"{year}-{month}-{day}T00:00:00Z" and new["25/12/1990"] == f"{day}/{month}/{year}"
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
 
