@@ -247,7 +247,7 @@ def learn(labelled: DataFrame) -> CharacterModels:
                 for texts in text_slices(own, SLICE_BYTES):
                     runs, counts = _run_counts(texts)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(runs)), pa.array(runs, pa.string()), pa.array(counts, pa.int64())], names=["lang", "run", "n"]
+                        [pa.array([name] * len(runs), pa.string()), pa.array(runs, pa.string()), pa.array(counts, pa.int64())], names=["lang", "run", "n"]
                     )
 
     totals = sample.mapInArrow(count, "lang string, run string, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
@@ -260,13 +260,16 @@ def learn(labelled: DataFrame) -> CharacterModels:
 
 
 def _calibrated(models: CharacterModels, sample: DataFrame) -> CharacterModels:
-    """Set how far above its usual cross-entropy each language's own documents reach."""
-    scored = sample.select("lang", predicted("text", models).alias("p")).where("p.lang = lang").select("lang", "p.entropy", "p.chars")
+    """Set how far above its usual cross-entropy each language's own documents reach.
+
+    A language that none of its own documents is taken for accepts no text by itself.
+    """
+    scored = sample.select("lang", predicted("text", models).alias("p")).where("p.lang = lang AND p.chars > 0").select("lang", "p.entropy", "p.chars")
     usual = scored.groupBy("lang").agg(F.median("entropy").alias("usual"))
     excess = F.col("entropy") - F.col("usual") - SHORT_TEXT / F.sqrt("chars")
     limits = scored.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual").alias("usual"), F.max(excess).alias("excess"))
     found = {row["lang"]: (row["usual"], max(row["excess"], LEAST_EXCESS)) for row in limits.collect()}
-    models.limits = np.array([found.get(name, (np.inf, 1.0)) for name in models.languages])
+    models.limits = np.array([found.get(name, (-np.inf, 0.0)) for name in models.languages]).reshape(-1, 2)
     return models
 
 

@@ -341,3 +341,13 @@ def test_languages_on_held_out_texts(spark):
     models = language_id.learn(docs)
     assert not foreign.select(language_id.predicted("text", models)["accepted"]).first()[0]
     assert language_id.languages(docs.where("false")).count() == 0
+
+
+def test_languages_with_labels_that_teach_nothing(spark):
+    # Invented texts; two rare labels share one copied text, and one text without letters is labelled undetermined.
+    draw = random.Random(7)
+    made = [(i, " ".join(draw.choices(COMMON["de"], k=25)), "de", "s", i) for i in range(60)]
+    odd = [(100 + i, "kala maja puu", ("xa", "xb")[i % 2], "s", 0) for i in range(12)] + [(200 + i, "12 !?", "und", "s", 0) for i in range(6)]
+    models = language_id.learn(spark.createDataFrame(made + odd, SCHEMA))
+    texts = [made[0][1], "kala maja puu", "Съешь же ещё этих мягких французских булок, да выпей чаю и так далее", "12 !?"]
+    assert [row[4] for row in models.predict(texts)] == [True, True, False, False]
