@@ -2,9 +2,9 @@
 
 Every language gets a model of how likely each character is after those before
 it.  Counts of the longest character runs are gathered by Spark from labelled
-documents; all shorter counts follow from them.  The models share one sorted
-array of hashes per run length with a column of log-probabilities per language,
-so scoring a text is one binary search per character.  A text belongs to the
+documents; all shorter counts follow from them.  A few languages at a time share
+one sorted array of hashes per run length with a column of log-probabilities
+each, so scoring a text is one binary search per character and group.  A text belongs to the
 language with the lowest cross-entropy per character; it is rejected if that is
 far above what the language's own documents have.
 """
@@ -26,9 +26,11 @@ ORDER = 4
 DISCOUNT = 0.75
 #: About so many labelled documents per language are learned from, chosen by a hash of their id.
 LEARNED_DOCS = 5000
-#: The most frequent character runs kept per language, and the most frequent labels that get a model.
+#: The most frequent character runs kept per language, and of all languages together, which share them equally.
 KEPT_RUNS = 300_000
-MOST_LANGUAGES = 200
+ALL_RUNS = 2_400_000
+#: Languages whose models share arrays; every run in them takes room for each.
+GROUPED = 8
 UNDETERMINED = "und"
 #: Characters scored at a time; the score of a language trusts at most so many characters as independent.
 SLICE_BYTES = 1 << 18
@@ -100,20 +102,19 @@ class SortedHashes:
 
 
 @dataclass
-class CharacterModels:
+class ModelGroup:
     """Per run length: sorted hashes with log-probabilities, and sorted histories with log-weights of the shorter run."""
 
     languages: list[str]
     unseen: float = 0.0
     runs: list[SortedHashes] = field(default_factory=list)
     histories: list[SortedHashes] = field(default_factory=list)
-    limits: np.ndarray | None = None
 
     @staticmethod
-    def fit(counts: dict[str, dict[str, int]]) -> CharacterModels:
-        """``counts``: language -> run of ``ORDER`` characters (blank for a break) -> occurrences."""
+    def fit(counts: dict[str, dict[str, int]], unseen: float) -> ModelGroup:
+        """``counts`` as for ``CharacterModels``; ``unseen`` is the log-probability of a character no language has."""
         languages = sorted(counts)
-        models = CharacterModels(languages)
+        models = ModelGroup(languages, unseen)
         levels = [{} for _ in range(ORDER)]  # run length - 1 -> language -> (runs as rows of characters, counts)
         for language in languages:
             text = "".join(counts[language]).replace(" ", "\0")
@@ -125,8 +126,6 @@ class CharacterModels:
                 if length > 1:
                     _, first, times = np.unique(run_hashes(list(shorter.T)), return_index=True, return_counts=True)
                     rows, seen = shorter[first], times.astype(np.float64)
-        alphabet = {c for rows, _ in levels[0].values() for c in rows[:, 0].tolist()}
-        models.unseen = -np.log(len(alphabet) + 1)
         below = None
         for length, level in enumerate(levels, 1):
             every = np.concatenate([rows for rows, _ in level.values()])
@@ -171,23 +170,45 @@ class CharacterModels:
             shorter[new] = self.log_chances([column[new] for column in columns[1:]])
         return weights + shorter
 
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character for each text and language, and the texts' letters and breaks."""
-        codes, starts = symbols(texts)
-        size = len(codes) - ORDER + 1
-        columns = [codes[i : size + i] for i in range(ORDER)]
+    def sums(self, columns: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+        """Log-probability of each text, between every second pair of ``bounds``, per language."""
         known = self.runs[-1]
         at = known.find(run_hashes(columns))
         new = np.flatnonzero(at == len(known.values))
         at[new] += np.arange(len(new), dtype=at.dtype)
         extra = self.log_chances([column[new] for column in columns]) if len(new) else known.values[:0]
-        # Runs that begin in the last places of a text end in the next one and do not count.
-        counts = np.r_[starts[1:], len(codes)] - starts - (ORDER - 1)
-        bounds = np.stack([starts, starts + counts], 1).ravel()
-        sums = np.empty((len(texts), len(self.languages)))
+        sums = np.empty((len(bounds) // 2, len(self.languages)))
         for language in range(len(self.languages)):
             chances = np.append(np.append(known.values[:, language], extra[:, language])[at], np.float32(0))
             sums[:, language] = np.add.reduceat(chances, bounds, dtype=np.float64)[::2]
+        return sums
+
+
+@dataclass
+class CharacterModels:
+    """The models of all languages, in groups, and how far from its usual cross-entropy each accepts a text."""
+
+    languages: list[str]
+    groups: list[ModelGroup] = field(default_factory=list)
+    limits: np.ndarray | None = None
+
+    @staticmethod
+    def fit(counts: dict[str, dict[str, int]]) -> CharacterModels:
+        """``counts``: language -> run of ``ORDER`` characters (blank for a break) -> occurrences."""
+        languages = sorted(counts)
+        unseen = -np.log(len({run[-1] for runs in counts.values() for run in runs}) + 1)
+        groups = [languages[i : i + GROUPED] for i in range(0, len(languages), GROUPED)]
+        return CharacterModels(languages, [ModelGroup.fit({name: counts[name] for name in group}, unseen) for group in groups])
+
+    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per character for each text and language, and the texts' letters and breaks."""
+        codes, starts = symbols(texts)
+        size = len(codes) - ORDER + 1
+        columns = [codes[i : size + i] for i in range(ORDER)]
+        # Runs that begin in the last places of a text end in the next one and do not count.
+        counts = np.r_[starts[1:], len(codes)] - starts - (ORDER - 1)
+        bounds = np.stack([starts, starts + counts], 1).ravel()
+        sums = np.concatenate([group.sums(columns, bounds) for group in self.groups], axis=1)
         return -np.where(counts[:, None] > 0, sums, 0) / np.maximum(counts, 1)[:, None], counts
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, float, int, bool]]:
@@ -229,10 +250,10 @@ def learn(labelled: DataFrame) -> CharacterModels:
     """Models of the languages in ``labelled`` (doc_id, text, lang), from about ``LEARNED_DOCS`` documents of each.
 
     Rows without text or language teach nothing.  What reaches the caller's
-    process is bounded by ``MOST_LANGUAGES`` times ``KEPT_RUNS``.
+    process is bounded by ``ALL_RUNS``, however many languages there are.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return CharacterModels([])
     shares = F.create_map(*(F.lit(v) for row in sizes for v in (row["lang"], min(1.0, LEARNED_DOCS / row["count"]))))
@@ -253,7 +274,7 @@ def learn(labelled: DataFrame) -> CharacterModels:
     totals = sample.mapInArrow(count, "lang string, run string, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     ranked = totals.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run")))
     counts: dict[str, dict[str, int]] = {}
-    for row in ranked.where(F.col("place") <= KEPT_RUNS).toLocalIterator():
+    for row in ranked.where(F.col("place") <= max(1, min(KEPT_RUNS, ALL_RUNS // len(sizes)))).toLocalIterator():
         counts.setdefault(row["lang"], {})[row["run"]] = row["n"]
     models = CharacterModels.fit(counts)
     return _calibrated(models, sample)

@@ -351,3 +351,11 @@ def test_languages_with_labels_that_teach_nothing(spark):
     models = language_id.learn(spark.createDataFrame(made + odd, SCHEMA))
     texts = [made[0][1], "kala maja puu", "Съешь же ещё этих мягких французских булок, да выпей чаю и так далее", "12 !?"]
     assert [row[4] for row in models.predict(texts)] == [True, True, False, False]
+
+
+def test_every_label_gets_a_model(spark):
+    # Invented languages, each with letters of its own.
+    made = [(i, " ".join(chr(0x4E00 + 9 * (i % 230) + j) * 2 for j in range(9)), f"l{i % 230}", "s", i) for i in range(460)]
+    models = language_id.learn(spark.createDataFrame(made, SCHEMA))
+    assert len(models.languages) == 230
+    assert [row[0] for row in models.predict([text for _, text, *_ in made])] == [lang for _, _, lang, *_ in made]
