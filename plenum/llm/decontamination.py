@@ -135,7 +135,7 @@ def _search(block: BenchmarkBlock, texts: list[str]) -> Iterator[tuple[int, list
     for doc, (start, words) in enumerate(zip(starts.tolist(), split)):
         span = slice(cuts[doc], cuts[doc + 1])
         passages = list(zip((begins[span] - start).tolist(), (ends[span] - start).tolist()))
-        yield len(words), passages, sorted(n for i in items.get(doc, ()) if (n := block.names[i]) is not None)
+        yield len(words), passages, sorted({n for i in items.get(doc, ()) if (n := block.names[i]) is not None})
 
 
 FOUND = "n_words bigint, passages array<struct<start: bigint, end: bigint>>, items array<string>"

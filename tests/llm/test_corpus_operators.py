@@ -195,6 +195,15 @@ def test_passages_equal_brute_force(spark, docs, rows, block, monkeypatch):
     assert decontamination.uncontaminated(docs, benchmark).count() == sum(not w[2] for w in want)
 
 
+@pytest.mark.parametrize("block", [1 << 24, 100])
+def test_repeated_benchmark_rows_name_an_item_once(spark, block, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    text = prose(12, 42)
+    benchmark = spark.createDataFrame([(7, text), (7, text), (7, text + " more"), (8, text)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text, "en", "s", 0)], SCHEMA)
+    assert decontamination.passages(docs, benchmark).first()["items"] == ["7", "8"]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal data; the 4111... number is the usual test card.
     text = "Card 4111 1111 1111 1111, 4111111111111112. Call +1 (017) 555-7713! From 10.0.0.255 on 1984-02-29, 30/02/1985. a.b@c.example"
