@@ -1,7 +1,7 @@
 """Corpus reports over a folder of tables, each with its production parameters.
 
-Every report takes (spark, folder), reads ``documents``, ``benchmark`` or
-``pages`` whole and returns one row per row of that table.
+Every report takes (spark, folder) and reads ``documents``, ``benchmark``,
+``labels`` or ``pages`` whole.  Most return one row per document or page.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from . import (
     decontamination,
     divergence,
+    filter_audit,
     language_id,
+    lexical_search,
     mixing,
     near_copies,
     placement,
     pseudonyms,
+    quality_model,
     token_counts,
     token_files,
     web_archive,
@@ -105,3 +108,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document."""
     return language_id.languages(_table(spark, folder, "documents"))
+
+
+def filter_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source at each step of every order, and each filter's fair share."""
+    return filter_audit.filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document."""
+    return quality_model.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
