@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (
+    anomalies,
     authors,
     categories,
     checks,
@@ -24,6 +25,7 @@ from .operators import (
     history,
     metrics,
     periods,
+    repairs,
     snapshot,
     versions,
     visibility,
@@ -195,6 +197,10 @@ def version_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.version_validity_intervals(sources(spark, folder).article_versions)
 
 
+def criterion_repair_times(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.criterion_repair_times(sources(spark, folder).article_versions)
+
+
 def version_churn(spark: SparkSession, folder: str) -> DataFrame:
     src = sources(spark, folder)
     return snapshot.version_churn(src.article_versions, period_calendar(src.calendar_days, "MONTH"))
@@ -272,7 +278,19 @@ def partial_dependence_criteria(spark: SparkSession, folder: str) -> DataFrame:
 def permutation_importance_criteria(spark: SparkSession, folder: str) -> DataFrame:
     """Which criteria the engagement model relies on, as the R squared lost when one is shuffled."""
     p = _plan(spark, folder)
-    return engagement.permutation_importance(engagement.training_rows(p.flags, p.engagement()))
+    return engagement.permutation_importance(spark, engagement.training_rows(p.flags, p.engagement()))
+
+
+def engagement_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The last month of the span, predicted by all earlier ones."""
+    p = _plan(spark, folder)
+    return engagement.engagement_forecast(p.flags, p.engagement(), p.calendar, p.end.replace(day=1))
+
+
+def completeness_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks whose figures break from the eight weeks before."""
+    p = _plan(spark, folder, "WEEK")
+    return anomalies.completeness_anomalies(p.report, p.calendar, p.start, p.end)
 
 
 def late_rows_impact(spark: SparkSession, folder: str) -> DataFrame:

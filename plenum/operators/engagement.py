@@ -8,37 +8,43 @@ row reaches the driver, where a 9 x 9 system is solved.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import FLAGS
+from ..plans.workspace import computed_once
+from ..sources.tables import periods
 
 TERMS = ("intercept", *FLAGS)
-#: Rows among which a criterion's values are shuffled; larger tables are split at random into such groups.
-SHUFFLED_ROWS = 100_000
 
 
-def training_rows(flags: DataFrame, engagement: DataFrame) -> DataFrame:
-    """One row per (article, period) with consistent flags and y = ln(1 + views in the period).
+def article_periods(flags: DataFrame, engagement: DataFrame) -> DataFrame:
+    """One row per (article, period) with consistent flags and y = ln(1 + views in the period), NULL without engagement rows.
 
-    An article-period whose flag rows disagree is dropped, as are articles
-    without engagement rows.  ``engagement`` holds the range's engagement
-    rows tagged with their period.
+    An article-period whose flag rows disagree is dropped.  ``engagement``
+    holds the range's engagement rows tagged with their period.
     """
     per = flags.select("article_id", "period_id", *FLAGS).distinct()
     consistent = per.groupBy("article_id", "period_id").agg(
         F.count(F.lit(1)).alias("_variants"), *[F.first(f).alias(f) for f in FLAGS]
     ).where(F.col("_variants") == 1).drop("_variants")
     views = engagement.groupBy("article_id", "period_id").agg(F.sum("views").alias("_views"))
-    return consistent.join(views, ["article_id", "period_id"]).select(
+    return consistent.join(views, ["article_id", "period_id"], "left").select(
         "article_id", "period_id", *FLAGS, F.log1p(F.col("_views").cast("double")).alias("y")
     )
 
 
+def training_rows(flags: DataFrame, engagement: DataFrame) -> DataFrame:
+    """The article-periods that have engagement rows."""
+    return article_periods(flags, engagement).where(F.col("y").isNotNull())
+
+
 def _moments(rows: DataFrame) -> dict:
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in FLAGS]
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy"), F.var_pop("y").alias("variance")]
     for i in range(len(xs)):
         aggs.append(F.sum(xs[i] * F.col("y")).alias(f"xy_{i}"))
         for j in range(i, len(xs)):
@@ -50,8 +56,8 @@ def fit(rows: DataFrame) -> dict:
     """OLS fit from the aggregated moments.
 
     Flags that are constant over all rows are left out of the model and get a
-    NULL coefficient.  Returns coefficients per term, n, R squared and the
-    flag means (needed for partial dependence).
+    NULL coefficient.  Returns coefficients per term, n, R squared, the
+    variance of y and the flag means.
     """
     m = _moments(rows)
     n = int(m["n"] or 0)
@@ -72,10 +78,8 @@ def fit(rows: DataFrame) -> dict:
         for idx, val in zip(keep, b):
             coef[idx] = float(val)
         sse = float(m["yy"] - 2 * b @ xy[keep] + b @ a @ b)
-        ybar = xy[0] / n
-        sst = float(m["yy"] - n * ybar * ybar)
-        r2 = 1.0 - sse / sst if sst > 0 else None
-    return {"coef": coef, "n": n, "r2": r2, "means": [float(x) for x in means]}
+        r2 = 1.0 - sse / (n * m["variance"]) if m["variance"] > 0 else None
+    return {"coef": coef, "n": n, "r2": r2, "variance": m["variance"], "means": [float(x) for x in means]}
 
 
 def engagement_regression(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -109,34 +113,42 @@ def partial_dependence(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, "criterion string, value int, mean_prediction double")
 
 
-def permutation_importance(rows: DataFrame, seed: int = 1) -> DataFrame:
-    """criterion and importance: how much R squared the model loses when the criterion's values are shuffled.
+def permutation_importance(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """criterion, importance and r2: how much R squared the model loses, on average, when the criterion's values are shuffled.
 
-    In a random order that depends on the seed and the rows' keys alone, every
-    row takes the criterion of the next one, and the last that of the first.
-    The errors of all eight shuffled models come from one aggregate.  A
-    criterion that is constant loses nothing; without rows, or if all have the
-    same views, the importance is NULL.
+    The mean over all orderings is exact and needs no shuffle.  Two values
+    drawn from a 0/1 flag with pass rate p differ with probability 2p(1 - p),
+    each difference adds the squared coefficient to the error, and all else
+    cancels, because the residuals of a least-squares fit are unrelated to the
+    flags.  A constant criterion loses nothing; without rows, or if all have
+    the same views, both figures are NULL.
     """
-    from ..plans.workspace import shared_folder
-
-    shared_folder(rows.sparkSession)
-    rows = rows.checkpoint()  # read twice: for the model and for its errors
     model = fit(rows)
-    coef = [c or 0.0 for c in model["coef"]]
-
-    keys = ("article_id", "period_id")
-    group = F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(model["n"] // SHUFFLED_ROWS + 1))
-    order = Window.partitionBy(group).orderBy(F.xxhash64(*keys, F.lit(seed + 1)), *keys)
-    taken = {f"_{f}": F.coalesce(F.lead(f).over(order), F.first(f).over(order)) for f in FLAGS}
-    error = F.col("y") - sum((F.col(f) * c for f, c in zip(FLAGS, coef[1:])), F.lit(coef[0]))
-    shuffled = rows.withColumns({**taken, "_error": error})
-    spread = F.var_pop("y") * F.count("y")
-    losses = [
-        F.struct(
-            F.lit(f).alias("criterion"),
-            F.try_divide(F.sum((F.col("_error") - c * (F.col(f"_{f}") - F.col(f))) ** 2 - F.col("_error") ** 2), spread).alias("importance"),
-        )
-        for f, c in zip(FLAGS, coef[1:])
-    ]
-    return shuffled.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
+    losses = []
+    for name, c, p in zip(FLAGS, model["coef"][1:], model["means"][1:]):
+        loss = None if model["r2"] is None else 2 * (c or 0.0) ** 2 * p * (1 - p) / model["variance"]
+        losses.append((name, loss, model["r2"]))
+    return spark.createDataFrame(losses, "criterion string, importance double, r2 double")
+
+
+def engagement_forecast(flags: DataFrame, engagement: DataFrame, calendar: DataFrame, split: dt.date) -> DataFrame:
+    """Log views of every article in the periods from ``split`` on, predicted from its criteria by the periods before it.
+
+    Columns: article_id, period_id, predicted_log_views, actual_log_views
+    (NULL without engagement rows) and holdout_r2, the fit over the predicted
+    rows with an actual value, equal on all rows.  A period that holds the
+    split in its middle is neither learned from nor predicted.
+    """
+    bounds = F.broadcast(periods(calendar))
+    rows = computed_once(article_periods(flags, engagement)).join(bounds, "period_id")
+    coef = fit(rows.where((F.col("period_end_day") < F.lit(split)) & F.col("y").isNotNull()))["coef"]
+    terms = (F.col(flag) * (c or 0.0) for flag, c in zip(FLAGS, coef[1:]))
+    predicted = sum(terms, F.lit(coef[0]).cast("double"))
+    later = rows.where(F.col("period_start_day") >= F.lit(split)).select(
+        "article_id", "period_id", predicted.alias("predicted_log_views"), F.col("y").alias("actual_log_views")
+    )
+    error = F.sum((F.col("actual_log_views") - F.col("predicted_log_views")) ** 2)
+    told = F.when(F.col("predicted_log_views").isNotNull(), F.col("actual_log_views"))
+    fitted = later.agg(error.alias("error"), (F.var_pop(told) * F.count(told)).alias("spread")).first()
+    r2 = 1 - fitted["error"] / fitted["spread"] if fitted["spread"] else None
+    return later.withColumn("holdout_r2", F.lit(r2).cast("double"))

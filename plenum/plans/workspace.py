@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder, for results that are read several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_workspace(spark: SparkSession, label: str = "work") -> Workspace:
     """A new, empty workspace under the shared folder."""
     return Workspace(f"{shared_folder(spark).rstrip('/')}/plenum-{label}-{uuid.uuid4().hex[:12]}")
