@@ -11,6 +11,7 @@ checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ from .operators import (
     versions,
     visibility,
 )
-from .plans import analysis, jobs
+from .plans import analysis, corrections, jobs
 from .plans.analysis import CompletenessPlan
-from .plans.workspace import fresh_workspace
+from .plans.published import described_tables
+from .plans.workspace import Workspace, fresh_workspace
 from .sources.tables import Sources, period_calendar
 
 # Run stamps of the standard reports (one per run, never taken per row).
@@ -412,9 +414,7 @@ def _two_runs(spark: SparkSession, folder: str, label: str) -> tuple:
     src, start, end, ws = _span_workspace(spark, folder, label)
     last_month = max(start, end.replace(day=1))
     for lo, stamp in ((start, FIRST_RUN_AT), (last_month, SECOND_RUN_AT)):
-        plan = CompletenessPlan(src, "MONTH", lo, end)
-        history.append_history(plan.rates, ws.history("MONTH", "rates"), stamp)
-        history.append_history(plan.summary, ws.history("MONTH", "scores"), stamp)
+        _record(src, ws, lo, end, stamp)
     return src, ws
 
 
@@ -434,6 +434,38 @@ def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _record(src: Sources, ws, start: dt.date, end: dt.date, stamp: dt.datetime) -> None:
+    """Append the monthly figures of one run to both histories."""
+    plan = CompletenessPlan(src, "MONTH", start, end)
+    history.append_history(plan.rates, ws.history("MONTH", "rates"), stamp)
+    history.append_history(plan.summary, ws.history("MONTH", "scores"), stamp)
+
+
+def retract_faulty_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A run over the whole span, then one that missed the second half of the last month, which is withdrawn."""
+    src, start, end, ws = _span_workspace(spark, folder, "retraction")
+    month = max(start, end.replace(day=1))
+    _record(src, ws, start, end, FIRST_RUN_AT)
+    _record(src, ws, month, month + (end - month) // 2, SECOND_RUN_AT)
+    return corrections.retract_run(src, "MONTH", ws, SECOND_RUN_AT)
+
+
+def restate_late_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """A run that saw what was loaded by the end of the last visible day, restated with all rows."""
+    src, start, end, ws = _span_workspace(spark, folder, "restatement")
+    _record(analysis.loaded_by(src, dt.datetime.combine(end + dt.timedelta(days=1), dt.time())), ws, start, end, FIRST_RUN_AT)
+    return corrections.restate_periods(src, "MONTH", start, end, ws, SECOND_RUN_AT)
+
+
+def publish_completeness_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of a full run in a new database of the catalog, with their columns and sizes."""
+    src, start, end, ws = _span_workspace(spark, folder, "published")
+    database = f"completeness_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    jobs.completeness_run_range(src, "MONTH", start, end, FIRST_RUN_AT, Workspace(ws.root, database), SAMPLE_MINIMUMS)
+    return described_tables(spark, database)
+
+
 def monthly_completeness_run(spark: SparkSession, folder: str) -> DataFrame:
     src = sources(spark, folder)
     ws = fresh_workspace(spark, "monthly")

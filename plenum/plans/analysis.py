@@ -179,6 +179,15 @@ def daily_completeness_rates(sources: Sources, start, end) -> DataFrame:
     )
 
 
+def loaded_by(sources: Sources, cutoff: dt.datetime) -> Sources:
+    """The sources as a run at ``cutoff`` saw them: versions and visibility rows loaded by then, other tables whole."""
+    limit = ntz(cutoff)
+    return sources.with_tables(
+        article_versions=sources.article_versions.where(F.col("loaded_at") <= limit),
+        visibility_daily=sources.visibility_daily.where(F.col("loaded_at") <= limit),
+    )
+
+
 def late_rows_impact(sources: Sources, grain: str, start, end, cutoff: dt.datetime) -> DataFrame:
     """How rows loaded after ``cutoff`` restate the rates of each period and segment.
 
@@ -186,12 +195,7 @@ def late_rows_impact(sources: Sources, grain: str, start, end, cutoff: dt.dateti
     loaded by the cutoff and once from all rows (other tables whole both
     times), and compared key by key.
     """
-    limit = ntz(cutoff)
-    early = sources.with_tables(
-        article_versions=sources.article_versions.where(F.col("loaded_at") <= limit),
-        visibility_daily=sources.visibility_daily.where(F.col("loaded_at") <= limit),
-    )
-    before = CompletenessPlan(early, grain, start, end).rates.alias("b")
+    before = CompletenessPlan(loaded_by(sources, cutoff), grain, start, end).rates.alias("b")
     after = CompletenessPlan(sources, grain, start, end).rates.alias("a")
     j = before.join(after, ["inv_category", "period_id"], "full_outer")
     n_before = F.coalesce(F.col("b.nr_articles_total"), F.lit(0)).cast("long")

@@ -41,13 +41,7 @@ class Minimums:
 
 HISTORY_COMMENTS = {
     "inv_category": "PAID, NOT PAID or ALL INVENTORY",
-    "period_id": "week or month that the row describes",
-    "period_start_day": "first day of the period",
-    "period_end_day": "last day of the period",
     "computed_at": "time of the run that computed the row",
-    "nr_articles_total": "articles counted in the segment and period",
-    "mean_score": "mean share of the criteria that an article passes",
-    "median_score": "median share of the criteria that an article passes",
     **{f"perc_{flag}": f"share of the articles that pass {flag}" for flag in FLAGS},
 }
 
@@ -57,13 +51,22 @@ def _store(df: DataFrame, workspace: Workspace, grain: str, name: str) -> DataFr
 
 
 def _append(rows: DataFrame, workspace: Workspace, grain: str, name: str, computed_at: dt.datetime) -> DataFrame:
-    folder, title = workspace.history(grain, name), workspace.name(grain, f"{name}_history")
-    whole = history.append_history(rows, folder, computed_at)
-    if title:
-        history.name_in_catalog(whole, folder, title, HISTORY_COMMENTS)
+    whole = history.append_history(rows, workspace.history(grain, name), computed_at)
+    name_history(whole, workspace, grain, name)
     return whole
 
 
+def name_history(whole: DataFrame, workspace: Workspace, grain: str, name: str) -> None:
+    """Let the catalog show the current rows of the history ``rates`` or ``scores``, if the workspace has a database."""
+    if title := workspace.name(grain, f"{name.removesuffix('s')}_history"):
+        history.name_in_catalog(whole, history.history_folder(whole.sparkSession, workspace.history(grain, name)), title, HISTORY_COMMENTS)
+
+
+def publish_latest(whole: DataFrame, workspace: Workspace, grain: str, name: str) -> DataFrame:
+    """Replace the table of the newest ``rates`` or ``scores`` row per segment and period."""
+    return _store(history.latest_rows(whole), workspace, grain, f"latest_{name}").orderBy(F.desc("period_id"), "inv_category")
+
+
 def _gate(name: str, stored: DataFrame, minimum: int) -> None:
     row_count_check([(name, stored, minimum)])
 
@@ -73,7 +76,7 @@ def category_flags_job(
 ) -> DataFrame:
     """Flag every article visible in the range, store the grain's category table and gate it."""
     plan = CompletenessPlan(sources, grain, start, end)
-    stored = _store(plan.categories, workspace, plan.grain, "category_flags")
+    stored = _store(plan.categories, workspace, plan.grain, "category_detected")
     _gate("category_flags", stored, min_rows)
     return stored
 
@@ -115,7 +118,7 @@ def completeness_analysis_job(
     """
     g = check_grain(grain)
     plan = CompletenessPlan(sources, g, start, end).with_stage(
-        categories=_stored(sources, workspace, g, "category_flags"),
+        categories=_stored(sources, workspace, g, "category_detected"),
         duplicates=_stored(sources, workspace, g, "duplicate_groups"),
     )
     plan = plan.with_stage(last_days=_store(plan.last_days, workspace, g, "last_visible_day"))
@@ -132,20 +135,16 @@ def criterion_rates_job(sources: Sources, grain: str, workspace: Workspace, comp
     g = check_grain(grain)
     flags = _stored(sources, workspace, g, "completeness_flags")
     rates = metrics.criterion_rates(flags, period_calendar(sources.calendar_days, g))
-    hist = _append(rates, workspace, g, "rates", computed_at)
-    published = _store(history.latest_rates(hist), workspace, g, "latest_rates")
-    return published.orderBy(F.desc("period_id"), "inv_category")
+    return publish_latest(_append(rates, workspace, g, "rates", computed_at), workspace, g, "rates")
 
 
 def score_summary_job(sources: Sources, grain: str, workspace: Workspace, computed_at: dt.datetime) -> DataFrame:
     """Scores of the stored flags stored; their summary appended to the score history; newest rows published."""
     g = check_grain(grain)
     flags = _stored(sources, workspace, g, "completeness_flags")
-    scores = _store(metrics.completeness_scores(flags), workspace, g, "article_scores")
+    scores = _store(metrics.completeness_scores(flags), workspace, g, "completeness_scores")
     summary = metrics.score_summary(scores, period_calendar(sources.calendar_days, g))
-    hist = _append(summary, workspace, g, "scores", computed_at)
-    published = _store(history.latest_scores(hist), workspace, g, "latest_scores")
-    return published.orderBy(F.desc("period_id"), "inv_category")
+    return publish_latest(_append(summary, workspace, g, "scores", computed_at), workspace, g, "scores")
 
 
 STEPS = ("coverage", "categories", "duplicates", "analysis", "rates", "scores")
@@ -173,10 +172,8 @@ def completeness_run_range(
         raise ValueError(f"stop_after must be one of {STEPS}, got {stop_after!r}")
     g = check_grain(grain)
     start, end = as_date(start), as_date(end)
-    cov = _store(
-        visibility.upstream_coverage(sources.visibility_daily, sources.calendar_days, start, end),
-        workspace, g, "upstream_coverage",
-    )
+    coverage = visibility.upstream_coverage(sources.visibility_daily, sources.calendar_days, start, end)
+    cov = history.replace_table(coverage, workspace.table(g, "upstream_coverage"))
     if max_empty_days is not None:
         empty = cov.where(F.col("is_empty")).count()
         if empty > max_empty_days:
@@ -195,7 +192,7 @@ def completeness_run_range(
         return flags
     score_summary_job(sources, g, workspace, computed_at)
     cal = period_calendar(sources.calendar_days, g)
-    scores = _stored(sources, workspace, g, "article_scores")
+    scores = _stored(sources, workspace, g, "completeness_scores")
     return metrics.completeness_report(metrics.criterion_rates(flags, cal), metrics.score_summary(scores, cal))
 
 
@@ -221,7 +218,7 @@ def score_history(sources: Sources, grain: str, workspace: Workspace) -> DataFra
 
 
 def _stored_history(sources: Sources, workspace: Workspace, grain: str, name: str) -> DataFrame:
-    df = history.read_if_exists(sources.spark, workspace.history(check_grain(grain), name))
+    df = history.read_history(sources.spark, workspace.history(check_grain(grain), name))
     if df is None:
         raise RuntimeError(f"no {name} history for {grain} in {workspace.root}")
     return df

@@ -3,8 +3,8 @@
 A workspace is a folder on shared storage.  Working tables are replaced per
 run, histories are appended, published tables are replaced; all are Parquet
 folders named by grain, so weekly and monthly runs never touch each other's
-tables.  With a database, every table also has a name in the catalog, such as
-``reports.latest_rates_month``, which always shows its current rows.
+tables.  With a database, results also have a name in the catalog, such as
+``reports.latest_rates_monthly``, which always shows their current rows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class Workspace:
 
     def name(self, grain: str, name: str) -> str | None:
         """The table's name in the catalog, if the workspace has a database."""
-        return f"{self.database}.{name}_{grain.lower()}" if self.database else None
+        return f"{self.database}.{name}_{grain.lower()}ly" if self.database else None
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,8 +7,9 @@ import pytest
 import golden as G
 from plenum.operators import history
 from plenum.operators.checks import RowCountError, row_count_check
-from plenum.plans import jobs
+from plenum.plans import corrections, jobs
 from plenum.plans.analysis import CompletenessPlan
+from plenum.plans.published import described_tables
 from plenum.plans.workspace import Workspace
 
 T1, T2 = dt.datetime(2024, 1, 15, 12), dt.datetime(2024, 1, 22, 12)
@@ -59,7 +60,7 @@ def test_failed_gate_stops_before_any_append(spark, scratch):
             G.sources(spark), "WEEK", G.START, G.END, T1, ws, jobs.Minimums(categories=1, duplicates=0, flags=9)
         )
     assert history.read_if_exists(spark, ws.history("WEEK", "rates")) is None
-    assert history.current_table(spark, ws.table("WEEK", "category_flags")) is not None
+    assert history.current_table(spark, ws.table("WEEK", "category_detected")) is not None
 
 
 def test_full_run_twice_and_resume(spark, scratch):
@@ -103,10 +104,94 @@ def test_tables_have_catalog_names_and_comments(spark, scratch):
     mins = jobs.Minimums(categories=1, duplicates=0, flags=1)
     for _ in range(2):
         jobs.completeness_run(src, "WEEK", "2024-01-17", T1, ws, minimums=mins)
-    assert spark.table("default.latest_rates_week").count() == 3
-    assert spark.table("default.rates_history_week").count() == 3
-    comments = {c.name: c.description for c in spark.catalog.listColumns("default.scores_history_week")}
-    assert all(comments.values()) and "median_score" in comments
+    assert spark.table("default.latest_rates_weekly").count() == 3
+    assert spark.table("default.rate_history_weekly").count() == 3
+    comments = {c.name for c in spark.catalog.listColumns("default.score_history_weekly") if c.description}
+    assert comments == {"inv_category", "computed_at"}
     history.replace_table(spark.range(4), f"{scratch}/t", name="default.numbers")
     history.replace_table(spark.range(2), f"{scratch}/t", name="default.numbers")
     assert spark.table("default.numbers").count() == 2
+
+
+def rows_of(df):
+    return sorted(map(repr, map(tuple, df.collect())))
+
+
+def record(src, ws, end, stamp):
+    plan = CompletenessPlan(src, "WEEK", G.START, end)
+    history.append_history(plan.rates, ws.history("WEEK", "rates"), stamp)
+    history.append_history(plan.summary, ws.history("WEEK", "scores"), stamp)
+
+
+def test_retracted_run_leaves_what_the_others_recorded(spark, scratch):
+    src, ws, alone = G.sources(spark), Workspace(f"{scratch}/a", database="default"), Workspace(f"{scratch}/b")
+    record(src, ws, G.END, T1)
+    record(src, ws, G.day(9), T2)  # saw two days only
+    record(src, alone, G.END, T1)
+    before = {name: rows_of(history.read_history(spark, ws.history("WEEK", name))) for name in corrections.HISTORIES}
+    unknown = corrections.retract_run(src, "WEEK", ws, dt.datetime(2020, 1, 1))
+    assert {r["nr_articles_total"] for r in unknown.collect()} != {r["nr_articles_total"] for r in history.read_history(spark, alone.history("WEEK", "rates")).collect()}
+    assert all(history.history_folder(spark, ws.history("WEEK", n)) == ws.history("WEEK", n) for n in corrections.HISTORIES)
+
+    want = rows_of(corrections.retract_run(src, "WEEK", alone, T2))
+    for _ in range(2):
+        assert rows_of(corrections.retract_run(src, "WEEK", ws, T2)) == want
+        for name in corrections.HISTORIES:
+            path = ws.history("WEEK", name)
+            assert rows_of(history.read_history(spark, path)) == rows_of(history.read_history(spark, alone.history("WEEK", name)))
+            assert rows_of(history.current_table(spark, history.safety_copy(path, T2))) == before[name]
+            copies = spark.read.parquet(history.safety_copy(path, T2)).select("generation").distinct().count()
+            assert copies == 1
+    assert spark.table("default.rate_history_weekly").count() == 3
+    record(src, ws, G.END, T2)  # later runs append to what remains
+    assert jobs.rate_history(src, "WEEK", ws).count() == 6
+
+
+def test_retraction_removes_keys_that_only_that_run_had(spark, scratch):
+    src, ws = G.sources(spark), Workspace(scratch)
+    record(src, ws, G.END, T1)
+    assert corrections.retract_run(src, "WEEK", ws, T1).count() == 0
+    assert jobs.rate_history(src, "WEEK", ws).count() == 0
+
+
+def test_restatement_records_only_what_changed(spark, scratch):
+    src, ws = G.sources(spark), Workspace(scratch)
+    # Article 1, which is paid, was first loaded without its visible days.
+    early = src.with_tables(visibility_daily=src.visibility_daily.where("article_id <> 1"))
+    record(early, ws, G.END, T1)
+    new = corrections.restate_periods(src, "WEEK", G.START, G.END, ws, T2).collect()
+    assert {(r["inv_category"], r["computed_at"]) for r in new} == {("PAID", T2), ("ALL INVENTORY", T2)}
+    assert corrections.restate_periods(src, "WEEK", G.START, G.END, ws, T2 + dt.timedelta(days=1)).count() == 0
+    assert jobs.rate_history(src, "WEEK", ws).count() == 5
+    latest = jobs.stored_table(src, "WEEK", ws, "latest_rates")
+    plan = CompletenessPlan(src, "WEEK", G.START, G.END)
+    assert rows_of(latest.select(*plan.rates.columns)) == rows_of(plan.rates)
+    assert rows_of(jobs.stored_table(src, "WEEK", ws, "latest_scores").select(*plan.summary.columns)) == rows_of(plan.summary)
+
+
+def test_published_tables_are_described(spark, scratch):
+    spark.sql("CREATE DATABASE published")
+    ws, src = Workspace(scratch, database="published"), G.sources(spark)
+    mins = jobs.Minimums(categories=1, duplicates=0, flags=1)
+    jobs.completeness_run_range(src, "WEEK", G.START, G.END, T1, ws, mins)
+    first = rows_of(described_tables(spark, "published"))
+    jobs.completeness_run_range(src, "WEEK", G.START, G.END, T1, ws, mins)
+    assert rows_of(described_tables(spark, "published")) == first
+    jobs.completeness_run_range(src, "MONTH", G.START, G.END, T1, ws, mins)
+    rows = described_tables(spark, "published").collect()
+    assert set(first) < set(rows_of(described_tables(spark, "published")))
+    names = "category_detected duplicate_groups last_visible_day last_visible_status version_criteria completeness_flags completeness_scores latest_rates latest_scores rate_history score_history".split()
+    assert {r["table_name"] for r in rows} == {f"{name}_{grain}" for name in names for grain in ("weekly", "monthly")}
+    told = {(r["table_name"], r["column_name"]): r for r in rows}
+    assert told["rate_history_weekly", "computed_at"]["column_type"] == "timestamp_ntz" and told["rate_history_weekly", "computed_at"]["row_count"] == 3
+    commented = {key for key, r in told.items() if r["comment"]}
+    assert len(commented) == 2 * (2 + 8 + 2) and {t.split("_")[1] for t, _ in commented} == {"history"}
+
+
+def test_newest_generation_is_the_last_complete_one(spark, scratch):
+    import os
+
+    history.replace_table(spark.range(3), f"{scratch}/t")
+    os.makedirs(f"{scratch}/t/generation=z/_temporary")  # a write that never finished
+    assert history.current_table(spark, f"{scratch}/t").count() == 3
+    assert history.current_table(spark, f"{scratch}/never") is None
