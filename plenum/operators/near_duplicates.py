@@ -15,23 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_text
-from .membership import likely_members
+from ..plans.workspace import computed_once
+from .skew import join_lookup
 
 SHINGLE_WORDS = 5
+#: Copies of one text that meet all others of it in one task.
+PAIRED_ROWS = 1000
 
 
 def newest_content(versions: DataFrame) -> DataFrame:
     """Content of each article's newest version that has content; of tied versions, the greatest.
 
-    The newest times are found without the content, and older versions are
-    dropped at the scan, so their content is never moved.
+    A task sends one version of an article at most, however often it was saved.
     """
-    filled = versions.where(F.col("content").isNotNull()).select("id", "updated_at", "loaded_at", "content")
-    newest = filled.groupBy("id").agg(F.max(F.struct("updated_at", "loaded_at")).alias("v")).select("id", "v.*")
-    rows, last = likely_members(filled, newest, newest.columns).alias("rows"), newest.alias("last")
-    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"last.{c}")) for c in ("updated_at", "loaded_at")]
-    live = rows.join(last, (F.col("rows.id") == F.col("last.id")) & same[0] & same[1])
-    return live.groupBy(F.col("rows.id").alias("article_id")).agg(F.max("content").alias("content"))
+    filled = versions.where(F.col("content").isNotNull())
+    newest = filled.groupBy(F.col("id").alias("article_id")).agg(F.max(F.struct("updated_at", "loaded_at", "content")).alias("v"))
+    return newest.select("article_id", "v.content")
 
 
 def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -49,10 +48,7 @@ def near_duplicate_articles(
     versions: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
 ) -> DataFrame:
     """Pairs (article_a < article_b) whose shingle sets have Jaccard similarity >= threshold."""
-    from ..plans.workspace import shared_folder
-
-    shared_folder(versions.sparkSession)
-    sets = shingle_sets(newest_content(versions)).checkpoint()
+    sets = computed_once(shingle_sets(newest_content(versions)))
     fingerprinted = sets.withColumn("fp", F.xxhash64("shingles"))
     reps = fingerprinted.groupBy("fp").agg(F.min("article_id").alias("rep"), F.first("shingles").alias("shingles"))
     k = bands * rows
@@ -89,9 +85,18 @@ def near_duplicate_articles(
         .join(members.select(F.col("fp").alias("fb"), F.col("article_id").alias("y")), "fb")
         .select(F.least("x", "y").alias("article_a"), F.greatest("x", "y").alias("article_b"), "similarity")
     )
-    copies = (
-        members.alias("m1")
-        .join(members.alias("m2"), (F.col("m1.fp") == F.col("m2.fp")) & (F.col("m1.article_id") < F.col("m2.article_id")))
-        .select(F.col("m1.article_id").alias("article_a"), F.col("m2.article_id").alias("article_b"), F.lit(1.0).alias("similarity"))
-    )
-    return across.unionByName(copies)
+    return across.unionByName(_copy_pairs(members))
+
+
+def _copy_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of articles with equal shingle sets (``fp``).
+
+    A large group is cut into parts: every article meets the others of the
+    group once, part by part, so no task holds all pairs of one text.
+    """
+    groups = members.groupBy("fp").agg(F.ceil(F.count(F.lit(1)) / PAIRED_ROWS).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    rows = join_lookup(members, groups.where("n > 1").select("fp", "parts"), "fp")
+    left = rows.select("fp", F.col("article_id").alias("article_a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    right = rows.select("fp", F.col("article_id").alias("article_b"), F.pmod(F.hash("article_id"), "parts").alias("part"))
+    pairs = left.join(right, ["fp", "part"]).where(F.col("article_a") < F.col("article_b"))
+    return pairs.select("article_a", "article_b", F.lit(1.0).alias("similarity"))

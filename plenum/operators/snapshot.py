@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_text_length, ntz
 from ..sources.tables import as_date, day_in_range
-from .membership import likely_members
 
 VERSION_COLUMNS = (
     "author_id", "author_name", "title", "source", "content", "is_gframe", "rating", "prominence",
@@ -88,6 +87,7 @@ def version_snapshot(
     calendar: DataFrame,
     end: str | dt.date | None = None,
     content_as_length: bool = False,
+    few_status: bool = False,
 ) -> DataFrame:
     """The full version row live on each article's last visible day.
 
@@ -96,28 +96,30 @@ def version_snapshot(
     type row of the article (no row drops the article; repeats fan out), with
     the period of the last visible day.
 
-    Few versions match, so a filter of fixed size drops the others at the
-    scan, before their content is cleaned or moved.  With
-    ``content_as_length`` the content is then replaced by its clean length
+    Content should not move for versions that do not match.  A caller that
+    knows ``status`` to be small says so with ``few_status``, and it is sent to
+    the scan of the versions instead.  A version table bucketed by id and time
+    (see ``bucketed_versions``) is read in place, whatever the size of
+    ``status``.
+
+    With ``content_as_length`` the content is replaced by its clean length
     (``clean_length``); the completeness flags need nothing else from it.  A
     version table that already carries ``clean_length`` (stored once per
-    version at load time) is read without its content.
+    version at load time) is read without its content; otherwise the length is
+    taken before the join moves a row, or after it where no row moves.
     """
     join_keys = ["article_id", "date_last_status"]
-    stored_length = "clean_length" in versions.columns
     kept = [c for c in VERSION_COLUMNS if not (content_as_length and c == "content")]
-    read = kept + (["clean_length" if stored_length else "content"] if content_as_length else [])
-    v = saved_before(versions, end).select(
-        F.col("id").alias("article_id"), F.col("updated_at").alias("date_last_status"), *read
-    )
-    v = likely_members(v, status, join_keys)
-    if content_as_length:
-        length = F.col("clean_length") if stored_length else clean_text_length("content")
-        v = v.select(*join_keys, *kept, length.alias("clean_length"))
-        kept = [*kept, "clean_length"]
+    v = saved_before(versions, end).withColumnsRenamed({"id": "article_id", "updated_at": "date_last_status"})
+    length = F.col("clean_length") if "clean_length" in versions.columns else clean_text_length("content")
+    measured = [length.alias("clean_length")] if content_as_length else []
+    if few_status:
+        live = v.join(F.broadcast(status), join_keys).select(*join_keys, "last_visible_day", *kept, *measured)
+    else:
+        live = v.select(*join_keys, *kept, *measured).join(status, join_keys)
     cal = F.broadcast(calendar.select(F.col("day_date").alias("last_visible_day"), "period_id"))
-    live = v.join(status, join_keys).join(cal, "last_visible_day")
-    typed = live.join(types.select("article_id", "is_premium"), "article_id")
+    typed = live.join(cal, "last_visible_day").join(types.select("article_id", "is_premium"), "article_id")
+    kept += ["clean_length"] if content_as_length else []
     return typed.select("article_id", "period_id", "last_visible_day", "date_last_status", "is_premium", *kept)
 
 

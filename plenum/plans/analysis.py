@@ -19,6 +19,9 @@ from ..operators import categories, criteria, duplicates, metrics, snapshot, vis
 from ..sources.tables import Sources, as_date, check_grain, day_in_range, period_calendar
 
 
+#: A status table of up to this many rows, some 50 MB in memory, is sent to every scan of the versions.
+BROADCAST_STATUS = 1_000_000
+
 # What each stage is built from; replacing a stage drops every cached stage built on it.
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "categories": ("visible",),
@@ -113,8 +116,10 @@ class CompletenessPlan:
 
     def snapshot(self, content_as_length: bool = False) -> DataFrame:
         s = self.sources
+        # An article has at most one status for each of its visible days, and files tell their row counts without a scan.
+        few_status = s.visibility_daily.count() <= BROADCAST_STATUS
         return snapshot.version_snapshot(
-            s.article_versions, self.status, s.article_types, self.calendar, self.end, content_as_length
+            s.article_versions, self.status, s.article_types, self.calendar, self.end, content_as_length, few_status
         )
 
     @property

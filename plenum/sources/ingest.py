@@ -48,9 +48,9 @@ def ingest_article_versions(
     be read as its declared type.  Values are kept as stored: no trimming,
     case change or repair.  Rows equal in every column collapse to one.
 
-    Repeats are dropped before and after they move, so one row repeated very
-    often costs little.  What is left is placed by day, and a long day is
-    spread over several files, so files follow the size of the data.
+    Rows move once: to their day, where a long day is spread over several
+    files, so files follow the size of the data.  Equal rows have the same
+    place, so repeats are dropped there.
     """
     raw = spark.read.parquet(raw_path)
     schema = _declared("article_versions")
@@ -84,10 +84,31 @@ def ingest_article_versions(
 def _by_day(versions: DataFrame) -> DataFrame:
     """The distinct rows, partitioned by ``update_day`` and by as many files as the day's rows fill."""
     days = versions.groupBy("update_day").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files"))
-    placed = versions.distinct().join(F.broadcast(days), "update_day")
     file = F.pmod(F.xxhash64(*versions.columns), F.col("_files"))
+    placed = versions.join(F.broadcast(days), "update_day").withColumn("_file", file).drop("_files")
     partitions = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartition(partitions, "update_day", file).drop("_files")
+    return placed.repartition(partitions, "update_day", "_file").distinct().drop("_file")
+
+
+VERSION_KEY = ("id", "updated_at")
+
+
+def bucketed_versions(versions: DataFrame, name: str, folder: str) -> DataFrame:
+    """Save the distinct versions as the catalog table ``name``, bucketed by article and time, and return it.
+
+    A join on both columns, such as that of ``version_snapshot``, then reads
+    the table in place: no version moves, however large the other side is.
+    Each call writes a table of its own under ``folder`` and then points the
+    view ``name`` to it, so readers never see a half-written one.
+    """
+    spark = versions.sparkSession
+    buckets = max(1, -(-versions.count() // FILE_ROWS))
+    generation = f"{name}_{uuid.uuid4().hex}"
+    placed = versions.repartition(buckets, *VERSION_KEY).distinct()
+    writer = placed.write.bucketBy(buckets, *VERSION_KEY).sortBy(*VERSION_KEY)
+    writer.option("path", f"{folder.rstrip('/')}/{generation}").saveAsTable(generation)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {generation}")
+    return spark.table(name)
 
 
 TARGET_KEYS = ["article_id", "day_date"]
@@ -135,7 +156,8 @@ def _append_batch(batch: DataFrame, target_path: str, attempt: str) -> None:
     partial = batch.groupBy(*TARGET_KEYS).agg(
         F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("load_count")
     )
-    partial.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("day_date").parquet(target_path)
+    partial = partial.withColumn("attempt", F.lit(attempt)).repartition("day_date")  # one file for each day, not one for each task
+    partial.write.mode("append").partitionBy("day_date").parquet(target_path)
 
 
 def loaded_visibility(spark: SparkSession, target_path: str, state_path: str) -> DataFrame:
