@@ -92,8 +92,10 @@ def visibility_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_visible_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Months and their days, merged from stored daily sketches."""
     src = sources(spark, folder)
-    return visibility.approx_visible_articles(src.visibility_daily, period_calendar(src.calendar_days, "MONTH"))
+    stored = history.replace_table(visibility.visible_sketches(src.visibility_daily), fresh_workspace(spark, "sketches").table("all", "visible"))
+    return visibility.approx_visible_articles(stored, period_calendar(src.calendar_days, "MONTH"))
 
 
 # -- categories and duplicates ----------------------------------------------

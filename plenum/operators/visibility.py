@@ -85,16 +85,24 @@ def visibility_streaks(visibility: DataFrame) -> DataFrame:
     ).drop("island")
 
 
-def approx_visible_articles(visibility: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visible articles per period (HyperLogLog++).
+#: Sketches of 2^12 registers estimate distinct counts with a standard error of 1.6 percent.
+SKETCH_LOG2 = 12
 
-    With a relative standard deviation of 1% the estimate is within 5% far
-    beyond 95% confidence, in one pass and constant memory per period.
+
+def visible_sketches(visibility: DataFrame) -> DataFrame:
+    """day_date and a mergeable distinct-count sketch of the articles visible on that day, a few kilobytes each.
+
+    Stored once per day, sketches answer for any period without the visibility
+    rows.  Rows of a later load make further sketches of the same days, which
+    merge with the stored ones; articles counted twice do no harm.
     """
-    cal = F.broadcast(calendar.select("day_date", "period_id"))
-    return (
-        visibility.select("article_id", "day_date")
-        .join(cal, "day_date")
-        .groupBy("period_id")
-        .agg(F.approx_count_distinct("article_id", rsd).alias("visible_articles"))
-    )
+    return visibility.groupBy("day_date").agg(F.hll_sketch_agg("article_id", SKETCH_LOG2).alias("articles"))
+
+
+def approx_visible_articles(sketches: DataFrame, calendar: DataFrame) -> DataFrame:
+    """About how many articles were visible in each period (NULL day_date) and on each of its days, from daily sketches."""
+    dated = sketches.join(F.broadcast(calendar.select("day_date", "period_id")), "day_date")
+    count = F.hll_sketch_estimate(F.hll_union_agg("articles")).alias("visible_articles")
+    days = dated.groupBy("period_id", "day_date").agg(count)
+    periods = dated.groupBy("period_id").agg(count)
+    return periods.select("period_id", F.lit(None).cast("date").alias("day_date"), "visible_articles").unionByName(days)

@@ -131,15 +131,25 @@ def test_engagement_regression_matches_least_squares(spark):
 
 def test_approx_visible_articles_within_five_percent(spark):
     folder = data_folder(FOLDER)
-    got = {r["period_id"]: r["visible_articles"] for r in catalog.approx_visible_articles(spark, folder).collect()}
+    got = {(r["period_id"], r["day_date"]): r["visible_articles"] for r in catalog.approx_visible_articles(spark, folder).collect()}
+    seen = defaultdict(set)
     src = catalog.sources(spark, folder)
-    exact = (
-        src.visibility_daily.join(src.calendar_days, "day_date")
-        .groupBy(F.col("month_id").alias("period_id")).agg(F.countDistinct("article_id").alias("n")).collect()
-    )
-    assert set(got) == {r["period_id"] for r in exact}
-    for r in exact:
-        assert abs(got[r["period_id"]] - r["n"]) <= 0.05 * r["n"]
+    for r in src.visibility_daily.join(src.calendar_days, "day_date").select("month_id", "day_date", "article_id").collect():
+        seen[r["month_id"], None].add(r["article_id"])
+        seen[r["month_id"], r["day_date"]].add(r["article_id"])
+    assert got.keys() == seen.keys()
+    assert all(abs(got[key] - len(ids)) <= 0.05 * len(ids) for key, ids in seen.items())
+
+
+def test_sketches_of_two_loads_merge(spark):
+    from plenum.operators.visibility import approx_visible_articles, visible_sketches
+
+    # Invented: 30,000 articles on one day, half of them loaded again later with 10,000 new ones.
+    rows = lambda first, last: spark.range(first, last).selectExpr("id AS article_id", "DATE'2024-01-02' AS day_date")
+    cal = spark.createDataFrame([(202401, None)], "period_id int, day_date date").selectExpr("period_id", "DATE'2024-01-02' AS day_date")
+    sketches = visible_sketches(rows(0, 30_000)).unionByName(visible_sketches(rows(15_000, 40_000)))
+    got = approx_visible_articles(sketches, cal).collect()
+    assert len(got) == 2 and all(abs(r["visible_articles"] - 40_000) < 2000 for r in got)
 
 
 def test_approx_content_length_quantiles_rank_error(spark):
