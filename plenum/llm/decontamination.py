@@ -1,15 +1,17 @@
 """Benchmark passages in training documents, found by searching suffix arrays of the training text.
 
-Each task holds a few megabytes of documents at a time as one array of word
+Each task holds about a megabyte of documents at a time as one array of word
 numbers and sorts the suffixes that can begin a match.  Every suffix of the
 benchmark texts is looked up there by binary search, which yields all places
-that share its first words verbatim.  Neighbouring places join to whole
-passages.  Benchmarks are searched in blocks of bounded size, so neither side
-has to fit in memory.
+that share its first words verbatim.  From the first of them each match is
+followed to its end, in the document and in the item.  Tasks also index the
+benchmark, in blocks of bounded size, and a pass over the documents searches
+several blocks, so neither side has to fit in memory.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -22,22 +24,18 @@ from pyspark.sql.types import StructType
 
 from .batches import text_slices
 from .storage import stored
+from .words import words_of
 
 WINDOW = 10
 #: Longest window that can be searched, in words.
 WIDEST = 64
-#: Benchmark text searched at a time, in bytes.
-BLOCK_BYTES = 16 << 20
+#: Benchmark text indexed as one block, in bytes, and blocks searched in one pass over the documents.
+BLOCK_BYTES = 4 << 20
+PASS_BLOCKS = 4
 #: Bits of the table that tells which short runs of words begin a benchmark suffix.
 RUN_TABLE_LOG2 = 22
-#: A-Z become a-z; ASCII other than letters and digits separates words.
-FOLD = bytes(
-    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
-)
-
-
-def words_of(text: str) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").translate(FOLD).split()
+#: Pairs of places in documents and items that are compared at a time.
+PAIRS = 1 << 18
 
 
 def _slot(run: list[np.ndarray]) -> np.ndarray:
@@ -55,38 +53,40 @@ def _keys(numbers: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class BenchmarkBlock:
-    """Search suffixes of some benchmark items: per length, the distinct ones with the items that hold them."""
+    """The words of some benchmark items end to end, and their search suffixes in sorted order."""
 
     vocabulary: dict[bytes, int]
-    #: Length in words -> (sorted words of the suffixes, start of each one's items, items end to end).
+    #: Word numbers, with a 0 after each item; where each item begins; the items' names.
+    numbers: np.ndarray
+    starts: np.ndarray
+    names: list[str | None]
+    #: Length in words -> (sorted distinct first words of suffixes, start of each one's places, places end to end).
     suffixes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    #: Length of the first words looked up -> table of those that occur.
+    #: Length of the first words looked up -> slots of those that occur.
     runs: dict[int, np.ndarray]
-    names: list[str]
 
     @staticmethod
-    def of(items: list[tuple[str, str]], window: int) -> BenchmarkBlock:
+    def of(items: list[tuple[str | None, str]], window: int) -> BenchmarkBlock:
         """Items shorter than a window are searched as a whole; items without words match nothing."""
         vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[bytes, set[int]]] = {}
-        runs: dict[int, np.ndarray] = {}
-        for item, (_, text) in enumerate(items):
-            numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
-            if not len(numbers):
-                continue
-            width = min(window, len(numbers))
-            at = np.arange(len(numbers) - width + 1)
-            for key in _keys(numbers, at, width).tolist():
-                found.setdefault(width, {}).setdefault(key.ljust(4 * width, b"\0"), set()).add(item)
-            first = min(width, 3)
-            table = runs.setdefault(first, np.zeros(1 << RUN_TABLE_LOG2, bool))
-            table[_slot([numbers[at + i] for i in range(first)])] = True
-        suffixes = {}
-        for width, holders in found.items():
-            keys = sorted(holders)
-            ends = np.cumsum([0] + [len(holders[k]) for k in keys])
-            suffixes[width] = (np.array(keys, f"S{4 * width}"), ends, np.array([i for k in keys for i in sorted(holders[k])]))
-        return BenchmarkBlock(vocabulary, suffixes, runs, [name for name, _ in items])
+        texts = [[vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)] for _, text in items]
+        sizes = np.array([len(words) for words in texts], np.int64)
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        numbers = np.zeros(sizes.sum() + len(sizes) + WIDEST, np.int32)
+        for start, words in zip(starts, texts):
+            numbers[start : start + len(words)] = words
+        suffixes, runs = {}, {}
+        widths = np.minimum(sizes, window)
+        for width in np.unique(widths[widths > 0]).tolist():
+            own = widths == width
+            count = sizes[own] - width + 1
+            at = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            keys = _keys(numbers, at, width)
+            order = np.argsort(keys, kind="stable")
+            distinct, first = np.unique(keys[order], return_index=True)
+            suffixes[width] = distinct, np.append(first, len(at)), at[order]
+            runs.setdefault(min(width, 3), []).append(_slot([numbers[at + i] for i in range(min(width, 3))]))
+        return BenchmarkBlock(vocabulary, numbers, starts, [name for name, _ in items], suffixes, {k: np.unique(np.concatenate(v)) for k, v in runs.items()})
 
 
 def _matches(block: BenchmarkBlock, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -95,10 +95,11 @@ def _matches(block: BenchmarkBlock, numbers: np.ndarray) -> Iterator[tuple[np.nd
     ``numbers`` ends with padding, and 0 stands for words that no item has.
     """
     size = len(numbers) - WIDEST
-    candidates = {
-        first: np.flatnonzero(table[_slot([numbers[i : size + i] for i in range(first)])] & (numbers[:size] > 0))
-        for first, table in block.runs.items()
-    }
+    candidates = {}
+    for first, slots in block.runs.items():
+        table = np.zeros(1 << RUN_TABLE_LOG2, bool)
+        table[slots] = True
+        candidates[first] = np.flatnonzero(table[_slot([numbers[i : size + i] for i in range(first)])] & (numbers[:size] > 0))
     for width, (wanted, _, _) in block.suffixes.items():
         at = candidates[min(width, 3)]
         keys = _keys(numbers, at, width)
@@ -111,93 +112,146 @@ def _matches(block: BenchmarkBlock, numbers: np.ndarray) -> Iterator[tuple[np.nd
         yield at[order[inside]], which, width
 
 
-def _search(block: BenchmarkBlock, texts: list[str]) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
-    """(words, passages as [start, end) word ranges, items) of each text."""
+def _longest(block: BenchmarkBlock, numbers: np.ndarray, at: np.ndarray, which: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Matches that cannot be longer on either side, as rows of position, place in the block and length.
+
+    A suffix found at a position is paired with all its places in the items, a
+    bounded number of pairs at a time; a pair preceded by equal words belongs
+    to a match that began earlier.
+    """
+    _, first, places = block.suffixes[width]
+    counts = first[which + 1] - first[which]
+    ends = np.cumsum(counts)
+    for low in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+        pair = np.arange(low, min(low + PAIRS, int(ends[-1])))
+        hit = np.searchsorted(ends, pair, "right")
+        here, there = at[hit], places[first[which[hit]] + pair - ends[hit] + counts[hit]]
+        before = numbers[here - 1] * (here > 0)
+        begins = (before == 0) | (there == 0) | (before != block.numbers[there - 1])
+        here, there = here[begins], there[begins]
+        length = np.full(len(here), width)
+        open_ends = np.arange(len(here))
+        while len(open_ends):
+            word = numbers[here[open_ends] + length[open_ends]]
+            open_ends = open_ends[(word > 0) & (word == block.numbers[there[open_ends] + length[open_ends]])]
+            length[open_ends] += 1
+        yield np.stack([here, there, length], axis=1)
+
+
+def _search(blocks: list[BenchmarkBlock], texts: list[str]) -> Iterator[tuple[int, list[dict], list[str], list[dict]]]:
+    """(words, covered stretches, items, longest matches) of each text."""
     split = [words_of(text) for text in texts]
-    number = block.vocabulary.get
     gaps = 1 + np.fromiter(map(len, split), np.int64, len(split))  # a 0 after each text keeps matches inside it
     starts = np.cumsum(gaps) - gaps
-    numbers = np.zeros(gaps.sum() + WIDEST, np.int64)
-    for start, words in zip(starts, split):
-        numbers[start : start + len(words)] = np.fromiter(map(number, words, repeat(0)), np.int64, len(words))
-    change = np.zeros(len(numbers) + 1, np.int64)
-    items: dict[int, set[int]] = {}
-    for at, which, width in _matches(block, numbers):
-        np.add.at(change, at, 1)
-        np.add.at(change, at + width, -1)
-        _, first, held = block.suffixes[width]
-        owner = np.searchsorted(starts, at, "right") - 1
-        for doc, suffix in np.unique(np.stack([owner, which], 1), axis=0).tolist():
-            items.setdefault(doc, set()).update(held[first[suffix] : first[suffix + 1]].tolist())
+    change = np.zeros(gaps.sum() + WIDEST + 1, np.int64)
+    items: dict[int, set[str]] = {}
+    matches: dict[int, list[dict]] = {}
+    for block in blocks:
+        number = block.vocabulary.get
+        numbers = np.zeros(gaps.sum() + WIDEST, np.int64)
+        for start, words in zip(starts, split):
+            numbers[start : start + len(words)] = np.fromiter(map(number, words, repeat(0)), np.int64, len(words))
+        for at, which, width in _matches(block, numbers):
+            np.add.at(change, at, 1)
+            np.add.at(change, at + width, -1)
+            for found in _longest(block, numbers, at, which, width):
+                docs = np.searchsorted(starts, found[:, 0], "right") - 1
+                held = np.searchsorted(block.starts, found[:, 1], "right") - 1
+                for doc, item, (here, there, length) in zip(docs.tolist(), held.tolist(), found.tolist()):
+                    name, start = block.names[item], here - int(starts[doc])
+                    if name is not None:
+                        items.setdefault(doc, set()).add(name)
+                    match = {"start": start, "end": start + length, "item": name, "place": there - int(block.starts[item])}
+                    matches.setdefault(doc, []).append(match)
     covered = np.diff(np.r_[0, (np.cumsum(change)[:-1] > 0).astype(np.int8)])
     begins, ends = np.flatnonzero(covered == 1), np.flatnonzero(covered == -1)
-    cuts = np.searchsorted(begins, np.r_[starts, len(numbers)])
+    cuts = np.searchsorted(begins, np.r_[starts, len(covered)])
     for doc, (start, words) in enumerate(zip(starts.tolist(), split)):
         span = slice(cuts[doc], cuts[doc + 1])
-        passages = list(zip((begins[span] - start).tolist(), (ends[span] - start).tolist()))
-        yield len(words), passages, sorted({n for i in items.get(doc, ()) if (n := block.names[i]) is not None})
+        stretches = [{"start": a, "end": b} for a, b in zip((begins[span] - start).tolist(), (ends[span] - start).tolist())]
+        yield len(words), stretches, sorted(items.get(doc, ())), matches.get(doc, [])
 
 
-FOUND = "n_words bigint, passages array<struct<start: bigint, end: bigint>>, items array<string>"
+STRETCH = "struct<start: bigint, end: bigint>"
+MATCH = "struct<start: bigint, end: bigint, item: string, place: bigint>"
+FOUND = f"n_words bigint, passages array<{STRETCH}>, items array<string>, matches array<{MATCH}>"
+FOUND_TYPES = [
+    pa.int64(),
+    pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
+    pa.list_(pa.string()),
+    pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string()), ("place", pa.int64())])),
+]
 
 
-def _blocks(benchmark: DataFrame, window: int) -> Iterator[BenchmarkBlock]:
-    """The benchmark in parts of about ``BLOCK_BYTES``, one at a time."""
+def _passes(benchmark: DataFrame, window: int) -> Iterator[list[bytes]]:
+    """The benchmark's blocks, indexed in tasks, as many at a time as one pass searches; one pass without blocks if it is empty."""
     if window > WIDEST:
         raise ValueError(f"a window has at most {WIDEST} words")
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-size // BLOCK_BYTES) or 1
-    for number in range(count):
-        part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(count)) == number)
-        yield BenchmarkBlock.of([(row["name"], row["text"]) for row in part.toLocalIterator()], window)
+    count = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
+    if not count:
+        yield []
+        return
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch.column("name").to_pylist(), batch.column("text").to_pylist())]
+        if rows:
+            block = pickle.dumps(BenchmarkBlock.of(rows, window))
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], names=["block"])
 
+    placed = items.repartitionById(count, F.pmod(F.xxhash64("name", "text"), F.lit(count)).cast("int"))
+    blocks = stored(placed.mapInArrow(index, "block binary"), "benchmark").toLocalIterator()
+    while group := [bytes(row["block"]) for _, row in zip(range(PASS_BLOCKS), blocks)]:
+        yield group
 
-def _searched(docs: DataFrame, kept: list[str], block: BenchmarkBlock) -> DataFrame:
-    """The ``kept`` columns of the documents with what the search for one block finds in their texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-    schema = StructType([docs.schema[name] for name in kept] + StructType.fromDDL(FOUND).fields)
+
+def _searched(docs: DataFrame, kept: str, blocks: list[bytes]) -> DataFrame:
+    """Column ``kept`` of ``docs`` with what the search for some blocks finds in their column ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(blocks)
+    schema = StructType([docs.schema[kept]] + StructType.fromDDL(FOUND).fields)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [pickle.loads(block) for block in shared.value]
         for batch in batches:
-            found = [r for texts in text_slices(batch.column("text")) for r in _search(shared.value, texts)]
-            spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            columns = [
-                pa.array([words for words, _, _ in found], pa.int64()),
-                pa.array([[{"start": a, "end": b} for a, b in runs] for _, runs, _ in found], spans),
-                pa.array([names for _, _, names in found], pa.list_(pa.string())),
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + columns, names=schema.names)
+            found = [row for texts in text_slices(batch.column("text")) for row in _search(blocks, texts)]
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(FOUND_TYPES)]
+            yield pa.RecordBatch.from_arrays([batch.column(kept), *columns], names=schema.names)
 
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(search, schema)
+    return docs.select(kept, "text").mapInArrow(search, schema)
 
 
 def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, n_words, passages and items of every document.
-
-    Passages are the longest runs of words that verbatim benchmark windows
-    cover, with start and end (exclusive) counted in words.  Items are the ids,
-    as text, of the benchmark rows with a window in the document, sorted as
-    strings.  A benchmark text shorter than a window is searched whole.  NULL
-    texts have no words, and a benchmark row without an id marks words only.
-    Every document row keeps its own result row.
+    """doc_id, n_words, passages, items and matches of every document.
+
+    Matches are the longest runs of words, of a window at least, that stand
+    verbatim in the document and in an item: start and end (exclusive) in the
+    document, the item's id as text and the match's place in it, all counted in
+    words.  Passages are the stretches that matches cover, and items the ids of
+    all matches, sorted as strings.  A benchmark text shorter than a window is
+    searched whole.  NULL and empty texts have no words, texts of any length
+    are searched whole, and a benchmark row without an id has matches without
+    one.  Every document row keeps its own result row; no document, no row.
     """
-    blocks = _blocks(benchmark, window)
-    first, second = next(blocks), next(blocks, None)
-    if second is None:
-        return _searched(docs, ["doc_id"], first)
-    rows = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "searched")
-    parts = _searched(rows, ["row", "doc_id"], first).unionByName(_searched(rows, ["row", "doc_id"], second))
-    del first, second  # one block at a time from here
-    for block in blocks:
-        parts = parts.unionByName(_searched(rows, ["row", "doc_id"], block))
-    merged = parts.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"),
+    rows, parts = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key"), "text"), []
+    for blocks in _passes(benchmark, window):
+        if len(parts) == 1:  # the numbers of the rows have to stay the same from here
+            rows = stored(rows, "searched")
+            parts = [_searched(rows, "key", first)]
+        parts.append(_searched(rows, "key", blocks))
+        first = blocks
+    if len(parts) == 1:
+        return parts[0].select("key.doc_id", "n_words", "passages", "items", "matches")
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    merged = every.groupBy("key").agg(
         F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.flatten(F.collect_list("matches")).alias("matches"),
     )
-    return merged.withColumn("passages", F.aggregate("passages", F.slice("passages", 1, 0), _joined)).drop("row")
+    joined = F.aggregate("passages", F.slice("passages", 1, 0), _joined)
+    return merged.select("key.doc_id", "n_words", joined.alias("passages"), "items", "matches")
 
 
 def _joined(runs, run):
@@ -209,12 +263,14 @@ def _joined(runs, run):
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents, all columns, without those that hold a benchmark window.
+    """The documents, all columns whatever their names, without those that hold a benchmark window.
 
-    What one block leaves is stored before the next is searched, so a task never holds two.
+    What one pass leaves is stored before the next.  Documents without words,
+    and all documents if the benchmark has none, stay; repeated rows stay or go
+    together.
     """
-    columns = docs.columns
-    for number, block in enumerate(_blocks(benchmark, window)):
-        rows = stored(docs, "uncontaminated") if number else docs
-        docs = _searched(rows, columns, block).where(F.size("passages") == 0).select(*columns)
-    return docs
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    for number, blocks in enumerate(_passes(benchmark, window)):
+        rows = stored(rows, "uncontaminated") if number else rows
+        rows = _searched(rows, "doc", blocks).where(F.size("passages") == 0).select("doc", F.col("doc.text").alias("text"))
+    return rows.select("doc.*")

@@ -17,18 +17,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import text_slices
 
 ORDER = 4
 DISCOUNT = 0.75
-#: About so many labelled documents per language are learned from, chosen by a hash of their id.
-LEARNED_DOCS = 5000
-#: The most frequent character runs kept per language, and of all languages together, which share them equally.
-KEPT_RUNS = 300_000
-ALL_RUNS = 2_400_000
+#: Text of the labelled documents that are learned from, in bytes over all languages.  Every run of characters in it is kept.
+LEARNED_BYTES = 8 << 20
 #: Languages whose models share arrays; every run in them takes room for each.
 GROUPED = 8
 UNDETERMINED = "und"
@@ -246,19 +243,39 @@ def _run_counts(texts: list[str]) -> tuple[list[str], np.ndarray]:
     return [text[i : i + ORDER] for i in range(0, len(text), ORDER)], counts
 
 
+def _shares(sizes: list[int], total: int) -> float:
+    """The most that each language may give so that all together give at most ``total``; small ones give all they have."""
+    left = total
+    for rank, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - rank) > left:
+            return left / (len(sizes) - rank)
+        left -= size
+    return float("inf")
+
+
+def _sampled(labelled: DataFrame) -> DataFrame | None:
+    """Documents of every language, about ``LEARNED_BYTES`` in all, chosen by a hash; None without any."""
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text") + 1).alias("size"), F.min(draw).alias("first")).collect()
+    if not sizes:
+        return None
+    share = _shares([row["size"] for row in sizes], LEARNED_BYTES)
+    # A language gives its first document at least, however long its documents are.
+    limits = F.create_map(*(F.lit(v) for row in sizes for v in (row["lang"], max(row["first"], min(1.0, share / row["size"])))))
+    return labelled.where(draw <= F.try_element_at(limits, F.col("lang")))
+
+
 def learn(labelled: DataFrame) -> CharacterModels:
-    """Models of the languages in ``labelled`` (doc_id, text, lang), from about ``LEARNED_DOCS`` documents of each.
+    """Models of the languages in ``labelled`` (doc_id, text, lang), from about ``LEARNED_BYTES`` of their documents.
 
-    Rows without text or language teach nothing.  What reaches the caller's
-    process is bounded by ``ALL_RUNS``, however many languages there are.
+    Rows without text or language teach nothing.  The languages share the
+    sample equally, but for those with less text.  Only the distinct character
+    runs of the sample reach the caller's process.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().collect()
-    if not sizes:
+    sample = _sampled(labelled)
+    if sample is None:
         return CharacterModels([])
-    shares = F.create_map(*(F.lit(v) for row in sizes for v in (row["lang"], min(1.0, LEARNED_DOCS / row["count"]))))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.where(draw < F.try_element_at(shares, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,9 +289,8 @@ def learn(labelled: DataFrame) -> CharacterModels:
                     )
 
     totals = sample.mapInArrow(count, "lang string, run string, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    ranked = totals.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run")))
     counts: dict[str, dict[str, int]] = {}
-    for row in ranked.where(F.col("place") <= max(1, min(KEPT_RUNS, ALL_RUNS // len(sizes)))).toLocalIterator():
+    for row in totals.toLocalIterator():
         counts.setdefault(row["lang"], {})[row["run"]] = row["n"]
     models = CharacterModels.fit(counts)
     return _calibrated(models, sample)
@@ -329,6 +345,10 @@ def languages(docs: DataFrame) -> DataFrame:
 
 
 def recognised(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, without those whose language the models reject."""
+    """The documents, all columns, without those whose language the models reject.
+
+    NULL texts and texts without a letter are in no language and go.  Repeated
+    rows stay or go together.  Without labelled documents none is recognised.
+    """
     models = learn(docs.where(~held_out()))
     return docs.where(predicted("text", models)["accepted"])

@@ -94,7 +94,7 @@ def _taken(cut: str) -> Column:
 
 
 def mixture(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
-    """``docs`` with _size, _source_size, _target and _repeats, the times that the mix takes each document.
+    """doc (all columns of ``docs``), size, source_size, target and repeats, the times that the mix takes each document.
 
     ``weights`` has a ``key`` (see ``source_key``) and ``weight`` for every
     source.  NULL is a source of its own; NULL texts have no words.  A source's
@@ -126,13 +126,10 @@ def mixture(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int
     other_cut = _last_taken(other_rows, wanted, "other_cut")
     plan = stored(plan.join(long_cut, "key", "left").join(other_cut, "key", "left"), "mixture")
 
-    names = {f"_{name}": F.col(name) for name in ("size", "source_size", "target", "repeats")}
-    inner = F.struct(*docs.columns).alias("_doc")
-    rows = _with_plan(docs.select(inner, *(c.alias(n) for n, c in measures.items())), plan)
+    rows = _with_plan(docs.select(F.struct(*docs.columns).alias("doc"), *(c.alias(n) for n, c in measures.items())), plan)
     extra = F.when(F.col("size") > F.col("long_size"), _taken("long_cut")).otherwise(_taken("other_cut"))
-    return rows.withColumn("repeats", (F.col("whole") + extra.cast("long")).cast("long")).select(
-        "_doc.*", *(c.alias(n) for n, c in names.items())
-    )
+    repeats = (F.col("whole") + extra.cast("long")).cast("long")
+    return rows.select("doc", "size", "source_size", "target", repeats.alias("repeats"))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -143,6 +140,6 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 1) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, with the columns of ``docs``."""
-    taken = mixture(docs, weights, max_epochs, seed).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_repeats").cast("int"))))
-    return taken.select(*docs.columns)
+    """The mix itself: each document as many times as it is taken, with the columns of ``docs``, whatever their names."""
+    taken = mixture(docs, weights, max_epochs, seed)
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("repeats").cast("int")))).select("doc.*")

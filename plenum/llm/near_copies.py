@@ -121,14 +121,13 @@ def near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents with one row left of each group: that with the smallest doc_id, NULL last.
+    """The documents, all columns whatever their names, with one row left of each group: that with the smallest doc_id, NULL last.
 
-    Rows are numbered in a stored copy, so exact repeats of a row also leave one.
+    Rows are numbered in a stored copy, so exact repeats of a row also leave
+    one, and so do all NULL and empty texts together.
     """
-    numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_fp": fingerprint("text", shingle)})
-    numbered = stored(numbered, "numbered")
-    marks = copy_groups(numbered.select("doc_id", F.col("_fp").alias("fp"), "_row"))
-    kept = marks.groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    )
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    columns = {"doc": F.struct(*docs.columns), "row": F.monotonically_increasing_id(), "fp": fingerprint("text", shingle)}
+    numbered = stored(docs.select(*(c.alias(name) for name, c in columns.items())), "numbered")
+    marks = copy_groups(numbered.select("doc.doc_id", "fp", "row"))
+    kept = marks.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return numbered.join(kept.select("first.row"), "row", "left_semi").select("doc.*")

@@ -60,13 +60,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn and repeated at most 3 times, takes from each document."""
     docs = _table(spark, folder, "documents")
     mix = mixing.mixture(docs.select("doc_id", "source", "text"), mixing.cyclic_weights(docs))
-    return mix.select(
-        "doc_id",
-        F.col("_size").alias("size"),
-        F.col("_source_size").alias("source_size"),
-        F.col("_target").alias("target"),
-        (F.col("_size") * F.col("_repeats")).alias("taken"),
-    )
+    taken = (F.col("size") * F.col("repeats")).alias("taken")
+    return mix.select("doc.doc_id", "size", "source_size", "target", taken)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +76,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("passages") > 0).alias("contaminated"),
         "passages",
+        "matches",
     )
 
 

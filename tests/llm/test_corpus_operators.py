@@ -143,15 +143,15 @@ def test_mixture_meets_targets(spark, docs, rows):
     for _, text, _, source, _ in rows:
         sizes[source] = sizes.get(source, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
     assert len(mix) == len(rows)
-    assert all(r["_source_size"] == sizes[r["source"]] and 0 <= r["_repeats"] <= 3 for r in mix)
-    targets = {r["source"]: r["_target"] for r in mix}
+    assert all(r["source_size"] == sizes[r["doc"]["source"]] and 0 <= r["repeats"] <= 3 for r in mix)
+    targets = {r["doc"]["source"]: r["target"] for r in mix}
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     weights = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
     free = {targets[s] / weights[s] for s in sizes if targets[s] < 3 * sizes[s] - 1e-6}
     assert max(free) == pytest.approx(min(free))
     again = mixing.mixture(docs, mixing.cyclic_weights(docs)).collect()
     same_rows(again, map(tuple, mix))
-    assert mixing.mixed_documents(docs, mixing.cyclic_weights(docs)).count() == sum(r["_repeats"] for r in mix)
+    assert mixing.mixed_documents(docs, mixing.cyclic_weights(docs)).count() == sum(r["repeats"] for r in mix)
 
 
 def test_weights_follow_the_order_of_names(spark):
@@ -165,9 +165,9 @@ def test_mixture_comes_near_its_targets(spark):
     # Invented sources of 300 documents, one of them a third of all words.
     made = [(i, prose(i, 20 + i % 90), "en", "big" if i % 3 == 0 else f"s{i % 7}", i) for i in range(900)]
     mix = mixing.mixture(docs := spark.createDataFrame(made, SCHEMA), mixing.cyclic_weights(docs)).collect()
-    for source in {r["source"] for r in mix}:
-        own = [r for r in mix if r["source"] == source]
-        assert sum(r["_size"] * r["_repeats"] for r in own) == pytest.approx(own[0]["_target"], abs=110)
+    for source in {r["doc"]["source"] for r in mix}:
+        own = [r for r in mix if r["doc"]["source"] == source]
+        assert sum(r["size"] * r["repeats"] for r in own) == pytest.approx(own[0]["target"], abs=110)
 
 
 @pytest.mark.parametrize("block", [1 << 24, 300])
@@ -195,6 +195,36 @@ def test_passages_equal_brute_force(spark, docs, rows, block, monkeypatch):
     assert decontamination.uncontaminated(docs, benchmark).count() == sum(not w[2] for w in want)
 
 
+def longest_matches(words, item):
+    """(start, end, place) of runs of 10 words or more, or of the whole item, that stand in both and cannot be longer."""
+    least, out = min(10, len(item)), []
+    for i in range(len(words)):
+        for j in range(len(item)):
+            if i and j and words[i - 1] == item[j - 1]:
+                continue
+            size = 0
+            while i + size < len(words) and j + size < len(item) and words[i + size] == item[j + size]:
+                size += 1
+            if size >= least > 0:
+                out.append((i, i + size, j))
+    return out
+
+
+@pytest.mark.parametrize("block, pairs", [(1 << 24, 1 << 18), (150, 7)])
+def test_longest_matches_equal_brute_force(spark, block, pairs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    monkeypatch.setattr(decontamination, "PAIRS", pairs)
+    words = prose(3, 60).split()
+    # Invented texts: repeated words, items that share a passage, passages that touch, and one at the end of a text.
+    items = {"a": words[:25], "b": words[20:45], "c": ["of"] * 14, "d": words[5:16] + ["x"] + words[5:17], "e": ["of"] * 3, "f": []}
+    texts = [words, words[3:22] + words[30:45], ["of"] * 30, ["y"] + words[5:17], words[:9], [], ["of"] * 2, words[25:35] + words[5:16]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(name, " ".join(t)) for name, t in items.items()], "item_id string, text string")
+    for row in decontamination.passages(docs, benchmark).collect():
+        want = {(a, b, name, place) for name, item in items.items() for a, b, place in longest_matches(texts[row["doc_id"]], item)}
+        assert len(row["matches"]) == len(want) and set(map(tuple, row["matches"])) == want
+
+
 @pytest.mark.parametrize("block", [1 << 24, 100])
 def test_repeated_benchmark_rows_name_an_item_once(spark, block, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
