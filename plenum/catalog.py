@@ -31,7 +31,7 @@ from .operators import (
     versions,
     visibility,
 )
-from .plans import analysis, corrections, jobs
+from .plans import analysis, corrections, jobs, revisions
 from .plans.analysis import CompletenessPlan
 from .plans.published import described_tables
 from .plans.workspace import Workspace, fresh_workspace
@@ -459,6 +459,16 @@ def restate_late_periods(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.restate_periods(src, "MONTH", start, end, ws, SECOND_RUN_AT)
 
 
+def rate_revisions_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded twice: with what was loaded by the middle of the span, and then with all loads."""
+    src, start, end, ws = _span_workspace(spark, folder, "revisions")
+    path = ws.history("MONTH", "revisions")
+    middle = start + (end - start) // 2
+    first = analysis.loaded_by(src, dt.datetime.combine(middle, dt.time(23, 59, 59, 999_999)))
+    revisions.record_revisions(first, "MONTH", start, end, path)
+    return revisions.record_revisions(src, "MONTH", start, end, path)
+
+
 def publish_completeness_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables of a full run in a new database of the catalog, with their columns and sizes."""
     src, start, end, ws = _span_workspace(spark, folder, "published")
