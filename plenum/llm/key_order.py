@@ -1,4 +1,4 @@
-"""Rows in the order of a key across partitions, cut at the same keys in every run."""
+"""Rows in the order of a whole-number key across partitions, cut at the same places in every run."""
 
 from __future__ import annotations
 
@@ -9,23 +9,35 @@ from pyspark.sql import functions as F
 SAMPLED_KEYS = 64
 
 
-def in_key_order(rows: DataFrame, key: str, *ties: str) -> DataFrame:
-    """``rows`` with ``part``, their partition: later parts hold later keys, and each is sorted by key and ties.
+#: Characters of the second key that count where ranges are cut.
+TIE_CHARS = 64
 
-    The cuts are quantiles of the keys whose hash falls in a fixed class, so
+
+def _place(key: str, tie: str) -> Column:
+    """A string that sorts like ``key``, NULL first, and then like the beginning of ``tie``."""
+    digits = F.lpad(F.hex(F.col(key).cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(F.concat(F.lit("1"), digits), F.lit("0")), F.coalesce(F.substring(tie, 1, TIE_CHARS), F.lit("")))
+
+
+def in_key_order(rows: DataFrame, key: str, tie: str, *more: str) -> DataFrame:
+    """``rows`` with ``part``, their partition: later parts hold later rows by key and tie, and each is sorted by all columns named.
+
+    The cuts are quantiles of the places whose hash falls in a fixed class, so
     equal tables are cut alike, which Spark's own random sampling does not
-    promise.  Equal keys share a part; NULL keys come first.
+    promise.  NULL keys come first.  Many rows of one key, or without one, are
+    spread over neighbouring parts by their ``tie``, a text.
     """
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     classes = max(1, rows.count() // (parts * SAMPLED_KEYS))
-    sampled = rows.select(key).where(F.pmod(F.xxhash64(key), F.lit(classes)) == 0).distinct()
-    keys = sorted(row[0] for row in sampled.toLocalIterator() if row[0] is not None)
-    cuts = sorted({keys[len(keys) * i // parts] for i in range(1, parts)}) if keys else []
+    places = rows.select(_place(key, tie).alias("place"))
+    sampled = places.where(F.pmod(F.xxhash64("place"), F.lit(classes)) == 0).distinct()
+    found = sorted((row["place"] for row in sampled.toLocalIterator()), key=str.encode)
+    cuts = sorted({found[len(found) * i // parts] for i in range(1, parts)}, key=str.encode) if found else []
     return (
-        rows.withColumn("part", _cuts_up_to(F.col(key), cuts))
+        rows.withColumn("part", _cuts_up_to(_place(key, tie), cuts))
         .repartitionById(parts, F.col("part"))
-        .sortWithinPartitions("part", key, *ties)
+        .sortWithinPartitions("part", key, tie, *more)
     )
 
 

@@ -36,15 +36,29 @@ def sha1_label(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
-    """One record as a gzip member; a revisit holds the reply's header but not its payload."""
+def _address(page_id: int | None, url: str | None) -> str:
+    return "".join(f"%{ord(c):02X}" if c <= " " or c == "\x7f" else c for c in url or "") or f"urn:page:{page_id}"
+
+
+def _record_id(page_id: int | None, revisit: bool, address: str, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {revisit} {address} {digest}')}>"
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, original: tuple[int | None, str | None] | None = None) -> bytes:
+    """One record as a gzip member.
+
+    With ``original``, the page_id and url of the response that has the same
+    payload, it is a revisit: it holds the reply's header but not its payload,
+    and names that response in the standard fields.
+    """
+    revisit = original is not None
     reply = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = reply if revisit else reply + payload
     digest = sha1_label(payload)
-    address = "".join(f"%{ord(c):02X}" if c <= " " or c == "\x7f" else c for c in url or "") or f"urn:page:{page_id}"
+    address = _address(page_id, url)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {revisit} {address} {digest}')}>",
+        "WARC-Record-ID": _record_id(page_id, revisit, address, digest),
         "WARC-Date": CAPTURE_DATE,
         "WARC-Target-URI": address,
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -52,9 +66,15 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
         "Page-ID": page_id,
-        "WARC-Profile": SAME_PAYLOAD if revisit else None,
-        "Refers-To-Page-ID": refers_to if revisit else None,
     }
+    if revisit:
+        fields |= {
+            "WARC-Profile": SAME_PAYLOAD,
+            "WARC-Refers-To": _record_id(original[0], False, _address(*original), digest),
+            "WARC-Refers-To-Target-URI": _address(*original),
+            "WARC-Refers-To-Date": CAPTURE_DATE,
+            "Refers-To-Page-ID": original[0],
+        }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     member = zlib.compressobj(COMPRESSION, zlib.DEFLATED, 31)
     return member.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n") + member.flush()
@@ -84,12 +104,15 @@ def _fields(archive: gzip.GzipFile) -> dict[str, str]:
 
 
 def _shared_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """page_id, digest and original (the largest page_id) of pages whose payload, of at least so many bytes, others share."""
-    payload = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload.cast("binary")).alias("digest"))
-    digests = stored(digests, "digests")
-    groups = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("pages"))
-    return join_lookup(digests, groups.where("pages > 1").drop("pages"), "digest").distinct()
+    """page_id, digest and original of pages whose payload, of at least so many bytes, others share.
+
+    The original is the page with the largest page_id, with the first url of its rows.
+    """
+    shared = pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least_bytes).select("page_id", "url", "digest")
+    url = F.min(F.struct(F.col("url").isNotNull().alias("known"), "url"))["url"]
+    own = stored(shared.groupBy("digest", "page_id").agg(url.alias("url"), F.count(F.lit(1)).alias("rows")), "digests")
+    groups = own.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.sum("rows").alias("rows"))
+    return join_lookup(own.select("page_id", "digest"), groups.where("rows > 1").drop("rows"), "digest")
 
 
 def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -99,21 +122,21 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
     largest page_id is a response and the others revisit it; of its repeated
     rows, one is the response.  NULL html is an empty payload; rows without a
     page_id come first, and refer to each other only if no page with an id
-    shares their payload.  Each page's notes on shared payloads are sorted
-    right before it, so pages are shuffled once.
+    shares their payload.  The note on a shared payload is sorted right before
+    the page's rows that have it, so pages are shuffled once.  Without pages
+    the archive has no files, and a page of any length is one record.
     """
-    notes = _shared_payloads(pages, least_bytes).withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")})
-    rows = pages.select("page_id", "url", "html").withColumns(
-        {"digest": F.lit(None).cast("string"), "original": F.lit(None).cast("bigint")}
-    )
-    rows = in_key_order(notes.withColumn("kind", F.lit(0)).unionByName(rows.withColumn("kind", F.lit(1))), "page_id", "kind", "url", "html")
+    rows = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
+    notes = _shared_payloads(rows, least_bytes).withColumn("kind", F.lit(0))
+    rows = notes.unionByName(rows.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    rows = in_key_order(rows, "page_id", "digest", "kind", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         files.create_dir(root, recursive=True)
         out = None
         part = number = records = size = 0
-        temporary, page, originals, stored_here = "", object(), {}, set()
+        temporary, payload_of, original, written = "", None, None, False
 
         def finish() -> pa.RecordBatch:
             out.close()
@@ -125,10 +148,10 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                if row["page_id"] != page:
-                    page, originals, stored_here = row["page_id"], {}, set()
+                if payload_of != (own := (row["page_id"], row["digest"])):
+                    payload_of, original, written = own, None, False
                 if row["kind"] == 0:
-                    originals[row["digest"]] = row["original"]
+                    original = row["original"]
                     continue
                 if out and (row["part"] != part or size >= FILE_BYTES):
                     yield finish()
@@ -137,12 +160,10 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
                     number = number if row["part"] == part else 0
                     part, records, size, temporary = row["part"], 0, 0, f"{root}/.writing-{uuid.uuid4().hex}"
                     out = files.open_output_stream(temporary, compression=None)
-                payload = (row["html"] or "").encode()
-                digest = hashlib.sha1(payload).hexdigest()
-                original = originals.get(digest)
-                revisit = digest in originals and (original != page or digest in stored_here)
-                stored_here.add(digest)
-                record = warc_record(page, row["url"], payload, original, revisit)
+                revisit = original is not None and (written or original["page_id"] != row["page_id"])
+                written = True
+                named = (original["page_id"], original["url"]) if revisit else None
+                record = warc_record(row["page_id"], row["url"], (row["html"] or "").encode(), named)
                 out.write(record)
                 records, size = records + 1, size + len(record)
         if out:

@@ -308,6 +308,38 @@ def test_archive_round_trip(spark):
     assert web_archive.archive_round_trip(table.where("false")).count() == 0
 
 
+def test_revisits_name_their_original_in_standard_fields(spark, tmp_path):
+    import gzip
+
+    pages = [(1, "http://a/1", "same"), (7, "http://b/ 2", "same"), (7, "http://a/2", "same"), (3, None, "x" * 3_000_000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    records = {}
+    for row in web_archive.write_archive(table, f"{tmp_path}/archive").collect():
+        for record in gzip.open(row["path"]).read().split(b"WARC/1.1\r\n")[1:]:
+            fields = dict(line.split(": ", 1) for line in record.split(b"\r\n\r\n")[0].decode().split("\r\n"))
+            records[fields["WARC-Record-ID"]] = fields
+    revisits = [r for r in records.values() if r["WARC-Type"] == "revisit"]
+    assert len(records) == 4 and len(revisits) == 2
+    for revisit in revisits:
+        original = records[revisit["WARC-Refers-To"]]
+        assert original["WARC-Type"] == "response" and original["Page-ID"] == "7"
+        assert revisit["WARC-Refers-To-Target-URI"] == original["WARC-Target-URI"] == "http://a/2"
+        assert revisit["WARC-Refers-To-Date"] == original["WARC-Date"]
+
+
+def test_rows_without_a_key_are_spread_over_parts(spark):
+    # Invented: a third of the rows have no key, another third share one.
+    from plenum.llm.key_order import in_key_order
+
+    rows = spark.range(12_000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 5 ELSE id - 6000 END AS k", "sha1(string(id)) AS t")
+    got = in_key_order(rows, "k", "t").collect()
+    sizes = sorted(sum(r["part"] == part for r in got) for part in range(8))
+    assert sum(sizes) == 12_000 and sizes[-1] < 2 * sizes[4]
+    order = lambda r: (r["k"] is not None, r["k"] or 0, r["t"])
+    for part in range(7):
+        assert max(order(r) for r in got if r["part"] == part) < min(order(r) for r in got if r["part"] == part + 1)
+
+
 def test_placement_law_and_slots(spark, docs, rows):
     tree, grown = placement.shard_tree(16), placement.shard_tree(16, added=1)
     got = placement.placed(docs, tree, grown).collect()
