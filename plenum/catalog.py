@@ -31,7 +31,7 @@ from .operators import (
     versions,
     visibility,
 )
-from .plans import analysis, corrections, jobs, revisions
+from .plans import analysis, archive, corrections, jobs, revisions
 from .plans.analysis import CompletenessPlan
 from .plans.published import described_tables
 from .plans.workspace import Workspace, fresh_workspace
@@ -224,6 +224,15 @@ def current_articles_merge(spark: SparkSession, folder: str) -> DataFrame:
     return current
 
 
+def archive_superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The version table after two runs; the second finds nothing to move."""
+    ws = fresh_workspace(spark, "archive")
+    table, old = ws.table("all", "article_versions"), ws.table("all", "superseded_versions")
+    history.replace_table(sources(spark, folder).article_versions, table)
+    archive.archive_superseded_versions(spark, table, old)
+    return archive.archive_superseded_versions(spark, table, old)
+
+
 # -- reports on the flags ---------------------------------------------------
 def rates_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rates_by_source(_plan(spark, folder).flags)
@@ -259,6 +268,15 @@ def premium_gap(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.premium_gap(_plan(spark, folder).rates)
 
 
+def criteria_gap_by_author_bio(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.criteria_gap_by_author_bio(_plan(spark, folder).flags)
+
+
+def rate_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    p = _plan(spark, folder)
+    return metrics.rate_change_causes(p.flags, p.calendar)
+
+
 def sampled_criterion_rates(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
     return metrics.criterion_rates(metrics.sampled_flags(p.flags, 0.1), p.calendar)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..plans.workspace import computed_once
 from ..sources.tables import periods
 
 N_CRITERIA = len(C.FLAGS)
@@ -163,6 +164,62 @@ def premium_gap(rates: DataFrame) -> DataFrame:
     )
 
 
+def criteria_gap_by_author_bio(flags: DataFrame) -> DataFrame:
+    """Pass rates of the other seven criteria with and without an author bio, per period, and their difference.
+
+    Every flag row counts; the rate of an empty group, and so the gap, is NULL.
+    """
+    others = [f for f in C.FLAGS if f != "author_bio_shown"]
+    groups = {"with": F.col("author_bio_shown") == 1, "without": F.col("author_bio_shown") == 0}
+    counts = [F.count_if(own).alias(f"rows_{name}_bio") for name, own in groups.items()]
+    rates = [F.avg(F.when(own, F.col(f))).alias(f"{f}__{name}") for f in others for name, own in groups.items()]
+    parts = ", ".join(f"'{f}', `{f}__with`, `{f}__without`" for f in others)
+    rows = flags.groupBy("period_id").agg(*counts, *rates).selectExpr(
+        "period_id", "rows_with_bio", "rows_without_bio", f"stack({len(others)}, {parts}) AS (criterion, rate_with_bio, rate_without_bio)"
+    )
+    gap = (F.col("rate_with_bio") - F.col("rate_without_bio")).alias("gap")
+    return rows.select("period_id", "criterion", "rows_with_bio", "rows_without_bio", "rate_with_bio", "rate_without_bio", gap)
+
+
+CAUSES = ("article_source", "author_id", "is_premium")
+
+
+def rate_change_causes(flags: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What each source, author and premium group adds to the change of each pass rate since the previous calendar period.
+
+    A group adds by its own rate and by its share of the rows, both measured
+    against the whole rate before.  Within a dimension the contributions add up
+    to the change.  Groups are counted once per period; NULL is a group.
+    """
+    members = F.explode(F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("member")) for c in CAUSES)))
+    sums = flag_sums(flags.select("period_id", members.alias("m"), *C.FLAGS).select("period_id", "m.*", *C.FLAGS), ["period_id", "dimension", "member"])
+    sums = computed_once(sums)
+    figures = F.struct("n", *C.FLAGS)
+    following = F.broadcast(previous_periods(calendar).select(F.col("period_id").alias("_next"), F.col("prev_period_id").alias("period_id")))
+    keys = ["period_id", "dimension", "member"]
+    now = sums.select(*keys, figures.alias("now"), F.lit(None).cast(sums.select(figures).schema[0].dataType).alias("before"))
+    before = sums.join(following, "period_id").select(F.col("_next").alias("period_id"), *keys[1:], F.lit(None).cast(now.schema["now"].dataType).alias("now"), figures.alias("before"))
+    groups = now.unionByName(before).groupBy(*keys).agg(F.max("now").alias("now"), F.max("before").alias("before"))
+
+    whole = [F.sum(f"{side}.{c}").alias(f"{side}_{c}") for side in ("now", "before") for c in ("n", *C.FLAGS)]
+    totals = groups.where(F.col("dimension") == CAUSES[-1]).groupBy("period_id").agg(*whole).where("now_n > 0 AND before_n > 0")
+
+    def row(flag: str) -> Column:
+        rate_before = F.col(f"before_{flag}") / F.col("before_n")
+
+        def part(side: str) -> Column:
+            rate = F.col(side)[flag] / F.col(side)["n"]
+            return F.coalesce(F.col(side)["n"] / F.col(f"{side}_n") * (rate - rate_before), F.lit(0.0))
+
+        rates = (F.col(side)[flag] / F.col(side)["n"] for side in ("before", "now"))
+        values = (F.lit(flag), *rates, part("now") - part("before"))
+        return F.struct(*(v.alias(n) for v, n in zip(values, ("criterion", "rate_before", "rate_now", "contribution"))))
+
+    rows = groups.join(F.broadcast(totals), "period_id").withColumn("c", F.explode(F.array(*map(row, C.FLAGS))))
+    counts = (F.coalesce(F.col(side)["n"], F.lit(0)).alias(f"rows_{side}") for side in ("before", "now"))
+    return rows.select("period_id", "c.criterion", "dimension", "member", *counts, "c.rate_before", "c.rate_now", "c.contribution")
+
+
 def previous_periods(calendar: DataFrame) -> DataFrame:
     """period_id and prev_period_id: the period holding the day before its first day."""
     p = periods(calendar)
