@@ -309,6 +309,11 @@ def engagement_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.engagement_forecast(p.flags, p.engagement(), p.calendar, p.end.replace(day=1))
 
 
+def within_article_engagement_effects(spark: SparkSession, folder: str) -> DataFrame:
+    src = sources(spark, folder)
+    return analysis.within_article_effects(src, *data_span(src))
+
+
 def completeness_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks whose figures break from the eight weeks before."""
     p = _plan(spark, folder, "WEEK")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz
-from ..operators import categories, criteria, duplicates, metrics, snapshot, visibility
+from ..operators import categories, criteria, duplicates, engagement, metrics, snapshot, visibility, within_article
 from ..sources.tables import Sources, as_date, check_grain, day_in_range, period_calendar
 
 
@@ -169,21 +169,37 @@ def daily_calendar(calendar_days: DataFrame) -> DataFrame:
     )
 
 
-def daily_completeness_rates(sources: Sources, start, end) -> DataFrame:
-    """Pass rates per visible day, each article judged by the version live that day.
+def daily_plan(sources: Sources, start, end) -> CompletenessPlan:
+    """The whole analysis with a calendar in which each day is a period.
 
-    The whole analysis runs with a calendar in which each day is a period:
-    the last visible day is the day itself, the version is read as of it and
+    The last visible day is the day itself, the version is read as of it and
     duplicates are those of that day; categories cover the whole range.
     """
     plan = CompletenessPlan(sources, "WEEK", start, end)
-    plan = plan.with_stage(calendar=daily_calendar(sources.calendar_days))
+    return plan.with_stage(calendar=daily_calendar(sources.calendar_days))
+
+
+def daily_completeness_rates(sources: Sources, start, end) -> DataFrame:
+    """Pass rates per visible day, each article judged by the version live that day."""
+    plan = daily_plan(sources, start, end)
     return plan.rates.select(
         F.col("period_start_day").alias("day_date"), "inv_category", "nr_articles_total",
         *[c for c in plan.rates.columns if c.startswith("perc_")],
     )
 
 
+def within_article_effects(sources: Sources, start, end) -> DataFrame:
+    """What each criterion adds to an article's daily log views, from articles that gained or lost it.
+
+    Article-days are those of the daily rates; those whose rows disagree on a
+    criterion, or without engagement rows, are left out.
+    """
+    plan = daily_plan(sources, start, end)
+    days = plan.calendar.select("period_id", F.col("period_start_day").alias("day_date"))
+    rows = engagement.training_rows(plan.flags, plan.engagement()).join(F.broadcast(days), "period_id")
+    return within_article.within_article_effects(within_article.article_ages(rows, sources.visibility_daily))
+
+
 def loaded_by(sources: Sources, cutoff: dt.datetime) -> Sources:
     """The sources as a run at ``cutoff`` saw them: versions and visibility rows loaded by then, other tables whole."""
     limit = ntz(cutoff)
