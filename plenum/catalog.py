@@ -113,6 +113,14 @@ def category_code_variants(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_code_variants(src.title_entities, src.tag_entities)
 
 
+def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.category_suggestions_job(*_span_workspace(spark, folder, "suggestions"))[0]
+
+
+def category_suggestion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.category_suggestions_job(*_span_workspace(spark, folder, "suggestions"))[1]
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).duplicates
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import FLAGS
-from ..operators import history, metrics, visibility
+from ..operators import category_model, history, metrics, visibility
 from ..operators.checks import row_count_check
 from ..operators.periods import period_bounds
 from ..sources.tables import Sources, as_date, check_grain, period_calendar
 from .analysis import CompletenessPlan
-from .workspace import Workspace
+from .workspace import Workspace, computed_once
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,25 @@ def category_flags_write(sources: Sources, start, end, path: str) -> DataFrame:
     return history.replace_table(plan.categories, path)
 
 
+def category_suggestions_job(sources: Sources, start, end, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Categories suggested to the range's visible articles without one, and how often such suggestions are right.
+
+    The accuracy comes from a second model that has not seen a fifth of the
+    categorised articles; both tables are stored, so readers of the
+    suggestions can see how far to trust them.
+    """
+    s = sources
+    labels = computed_once(category_model.article_categories(s.title_entities, s.tag_entities))
+    words = computed_once(category_model.article_words(s.article_versions))
+    detected = CompletenessPlan(s, "MONTH", start, end).categories
+    accuracy = category_model.suggestion_accuracy(words, labels)
+    suggestions = category_model.category_suggestions(detected, words, labels)
+    return (
+        history.replace_table(suggestions, workspace.table("all", "category_suggestions")),
+        history.replace_table(accuracy, workspace.table("all", "category_suggestion_accuracy")),
+    )
+
+
 def duplicate_groups_job(
     sources: Sources, grain: str, start, end, workspace: Workspace, min_rows: int = Minimums.duplicates
 ) -> DataFrame:
