@@ -144,24 +144,25 @@ def validate_visibility_daily(visibility: DataFrame, articles: DataFrame, calend
 def referential_integrity_check(links: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Per link (name, child, child key, parent, parent key): child, orphan, orphan-key and NULL-key counts.
 
-    Parents are reduced to distinct keys before a left join, so repeated
-    parent rows never multiply children.
+    Both sides are reduced to one row per key before they meet, so repeated
+    parent rows never multiply children, and a key that holds much of the
+    child table travels as one counted row per task.
     """
     parts = []
     for name, child, ckey, parent, pkey in links:
         keys = parent.select(F.col(pkey).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
-        j = child.select(F.col(ckey).alias("_ck")).join(keys, F.col("_ck") == F.col("_pk"), "left")
-        orphan = F.col("_ck").isNotNull() & F.col("_hit").isNull()
+        counted = child.groupBy(F.col(ckey).alias("_ck")).agg(F.count(F.lit(1)).alias("_rows"))
+        missing = F.col("_ck").isNull()
+        orphan = ~missing & F.col("_hit").isNull()
         parts.append(
-            j.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count_if(orphan).alias("orphan_rows"),
-                F.countDistinct(F.when(orphan, F.col("_ck"))).alias("orphan_keys"),
-                F.count_if(F.col("_ck").isNull()).alias("null_keys"),
-            ).select(F.lit(name).alias("link"), "*")
+            counted.join(keys, F.col("_ck") == F.col("_pk"), "left").agg(
+                F.sum("_rows").alias("child_rows"),
+                F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_keys"),
+                F.sum(F.when(missing, F.col("_rows"))).alias("null_keys"),
+            ).na.fill(0).select(F.lit(name).alias("link"), "*")
         )
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("link", *[F.col(c).cast("long") for c in ("child_rows", "orphan_rows", "orphan_keys", "null_keys")])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def author_dimension_conflicts(authors: DataFrame) -> DataFrame:
