@@ -28,6 +28,8 @@ COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 #: What stays of a phone number: country code, and a 0 that is dialled only within the country.
 DIALLED = rf"^(?:(?:\+|00)(?:{COUNTRY})(?:\D*\(0\))?|1(?=(?:\D*\d){{10}}$)|\(?0(?!\d\d[ .-]\d{{3}}[ .-]\d{{4}}$|\d\d\) ?\d{{3}}[ .-]\d{{4}}$))"
 CARD = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
+#: First digits of payment cards; others are those of loyalty cards, parcels, order numbers and times.
+ISSUERS = r"^(?:2[2-7]|3[04-9]|[456])"
 #: Length of an international bank account number by country.
 ACCOUNT_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -55,12 +57,12 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _keyed(key: str, kind: str, *values: Column) -> Column:
+def _keyed(key: str | Column, kind: str, *values: Column) -> Column:
     """SHA-256 of the key, the kind of data and the values, in hexadecimal."""
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *values), 256)
 
 
-def permuted(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
+def permuted(left: Column, right: Column, left_size: Column, right_size: Column, key: str | Column, kind: str) -> Column:
     """The pair (left, right) permuted among all pairs below the two sizes: each round adds a keyed hash of one to the other."""
 
     def noise(turn: Column, other: Column) -> Column:
@@ -76,7 +78,7 @@ def permuted(left: Column, right: Column, left_size: Column, right_size: Column,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turned)
 
 
-def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def permuted_digits(digits: Column, key: str | Column, kind: str) -> Column:
     """Another string of as many digits (2 to 36)."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -106,19 +108,19 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), place), "")
 
 
-def _card(value: Column, key: str) -> Column:
-    """The issuer's digit stays, the check digit follows from the others."""
+def _card(value: Column, key: str | Column) -> Column:
+    """The issuer's digit stays, the check digit follows from the others; one in ten long numbers has a valid one by chance."""
 
     def changed(digits: Column) -> Column:
         first = F.substring(digits, 1, 1)
         body = F.concat(first, permuted_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
         checked = _let(body, lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(check_sum(digits) % 10 == 0, _let(checked, lambda c: _refilled(value, c)))
+        return F.when(digits.rlike(ISSUERS) & (check_sum(digits) % 10 == 0), _let(checked, lambda c: _refilled(value, c)))
 
     return _let(F.regexp_replace(value, r"\D", ""), changed)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: str | Column) -> Column:
     """The number within its country changes; 8 to 17 digits with all codes."""
 
     def changed(digits: Column) -> Column:
@@ -139,7 +141,7 @@ def _remainder(characters: Column) -> Column:
     return F.aggregate(F.split(characters, ""), F.lit(0), add)
 
 
-def _account(value: Column, key: str) -> Column:
+def _account(value: Column, key: str | Column) -> Column:
     """Country and letters of the bank stay, the two check digits follow from the rest."""
 
     def changed(plain: Column) -> Column:
@@ -156,7 +158,7 @@ def _account(value: Column, key: str) -> Column:
     return _let(F.replace(value, F.lit(" "), F.lit("")), changed)
 
 
-def _identity(value: Column, key: str) -> Column:
+def _identity(value: Column, key: str | Column) -> Column:
     """Letters and the first digit of French numbers stay; check letters and numbers follow from the rest."""
     digits = F.regexp_replace(value, r"\D", "")
     letter = lambda number: F.substring(F.lit(LETTERS), (number.cast("long") % 23 + 1).cast("int"), F.lit(1))
@@ -174,7 +176,7 @@ def _identity(value: Column, key: str) -> Column:
     )
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: str | Column) -> Column:
     def changed(octets: Column) -> Column:
         whole = lambda i: F.get(octets, i) * SIDE + F.get(octets, i + 1)
         size = F.lit(SIDE * SIDE)
@@ -185,7 +187,7 @@ def _address(value: Column, key: str) -> Column:
     return _let(F.transform(F.split(value, r"\."), lambda part: part.cast("int")), changed)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str | Column) -> Column:
     """ISO dates, and day, month, year with slashes or points, or month first if only that is a date; else no change."""
     iso = value.contains("-")
     parts = F.split(value, "[-/.]")
@@ -213,7 +215,7 @@ def _named(kind: str, replacement: Column) -> Column:
     return _let(replacement, lambda r: F.when(r.isNotNull(), F.struct(F.lit(kind).alias("kind"), r.alias("value"))))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """kind and replacement of one candidate; NULL if it is not valid personal data."""
 
     def is_a(pattern: str) -> Column:
@@ -240,13 +242,15 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with pseudonyms, n_replaced, and kinds (sorted, each once) of every document.
 
     The same ``key`` gives the same pseudonyms in any table; keep it secret and
-    long.  NULL text stays NULL with nothing replaced.  Every row has its own
-    result, and other columns are not read.
+    long.  It is read from a row of its own, so plans and logs do not show it.
+    NULL text stays NULL with nothing replaced.  Every row has its own result,
+    an empty table gives none, and other columns are not read.
     """
+    secret = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS secrets(secret)", {"key": key}).scalar()
     has_any = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     found = F.when(has_any, F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-    rows = docs.select("doc_id", "text", found.alias("found"))
-    rows = rows.withColumn("changes", F.transform("found", lambda value: pseudonym(value, key)))
+    rows = docs.select("doc_id", "text", found.alias("found"), secret.alias("secret"))
+    rows = rows.withColumn("changes", F.transform("found", lambda value: pseudonym(value, F.col("secret"))))
     written = F.zip_with("found", "changes", lambda value, change: F.coalesce(change["value"], value))
     pieces = F.zip_with(F.split("text", CANDIDATE, -1), written, lambda before, value: F.concat(before, F.coalesce(value, F.lit(""))))
     valid = F.filter("changes", lambda change: change.isNotNull())

@@ -284,6 +284,25 @@ def test_pseudonyms_cover_common_formats(spark):
     assert new["1990-12-25T00:00:00Z"] == f"{year}-{month}-{day}T00:00:00Z" and new["25/12/1990"] == f"{day}/{month}/{year}"
 
 
+def test_long_numbers_of_other_kinds_stay(spark):
+    # Made-up numbers with valid check digits: a time in microseconds, a parcel, an order.
+    text = "1704067200000004 8901234567890122 0000000000000000"
+    table = spark.createDataFrame([(1, text), (2, "x" * 3_000_000 + " 4111111111111111")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pseudonyms.pseudonymised(table, "key").collect()}
+    assert got[1]["text"] == text and got[1]["n_replaced"] == 0
+    assert got[2]["kinds"] == ["card"] and got[2]["text"][:3_000_001] == "x" * 3_000_000 + " "
+    assert pseudonyms.pseudonymised(table.where("false"), "key").count() == 0
+
+
+def test_plans_do_not_show_the_key(spark):
+    table = spark.createDataFrame([(1, "Call +1 (017) 555-7713")], "doc_id long, text string")
+    first, second = (pseudonyms.pseudonymised(table, key) for key in ("open sesame", "another"))
+    assert first.first()["text"] != second.first()["text"]
+    for result in (first, first.where("n_replaced > 0")):
+        result.collect()
+        assert "sesame" not in result._jdf.queryExecution().toString()
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
 
