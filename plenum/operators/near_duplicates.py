@@ -7,11 +7,13 @@ copies never crowd a bucket.  A signature of ``bands * rows`` min-hashes is
 split into bands; articles sharing any band are candidates, and the exact
 Jaccard similarity of their shingle sets decides.  With 20 bands of 5 rows a
 pair at similarity 0.8 is a candidate with probability above 0.999.
+Candidates meet in circles, to which each shingle set is sent once, so what is
+moved grows with the articles and not with the pairs among them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_text
@@ -21,6 +23,8 @@ from .skew import join_lookup
 SHINGLE_WORDS = 5
 #: Copies of one text that meet all others of it in one task.
 PAIRED_ROWS = 1000
+#: Texts of one block, which meet those of another in one task.
+COMPARED_ROWS = 2000
 
 
 def newest_content(versions: DataFrame) -> DataFrame:
@@ -48,44 +52,74 @@ def near_duplicate_articles(
     versions: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
 ) -> DataFrame:
     """Pairs (article_a < article_b) whose shingle sets have Jaccard similarity >= threshold."""
-    sets = computed_once(shingle_sets(newest_content(versions)))
-    fingerprinted = sets.withColumn("fp", F.xxhash64("shingles"))
-    reps = fingerprinted.groupBy("fp").agg(F.min("article_id").alias("rep"), F.first("shingles").alias("shingles"))
-    k = bands * rows
+    sets = computed_once(shingle_sets(newest_content(versions)).withColumn("fp", F.xxhash64("shingles")))
+    texts = sets.groupBy("fp").agg(F.first("shingles").alias("shingles"))
+    scored = _similar_texts(texts, _circles(texts, bands, rows), threshold)
+    members = sets.select("fp", "article_id")
+    across = (
+        scored.join(members.select(F.col("fp").alias("fa"), F.col("article_id").alias("x")), "fa")
+        .join(members.select(F.col("fp").alias("fb"), F.col("article_id").alias("y")), "fb")
+        .select(F.least("x", "y").alias("article_a"), F.greatest("x", "y").alias("article_b"), "similarity")
+    )
+    return across.unionByName(_copy_pairs(members))
+
+
+def _circles(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    """fp and its ``circles``: two texts that share a band share a circle.
+
+    The texts of a band follow their smallest fp, and with it the smallest that
+    it follows itself.  Texts that resemble each other mostly arrive at the same
+    one, so a text is in few circles, and never in more than it has bands.
+    Texts that share no band with another are left out.
+    """
     sig = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
         lambda i: F.array_min(F.transform("shingles", lambda h: F.xxhash64(h, i))),
     )
-    signed = reps.select("fp", "shingles", sig.alias("sig"))
-    buckets = signed.select(
+    buckets = texts.select("fp", sig.alias("sig")).select(
         "fp",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
         ).alias("band", "bucket"),
     )
-    left, right = buckets.alias("l"), buckets.alias("r")
-    candidates = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.fp") < F.col("r.fp")))
-        .select(F.col("l.fp").alias("fa"), F.col("r.fp").alias("fb"))
-        .distinct()
+    alike = Window.partitionBy("band", "bucket")
+    shared = buckets.withColumn("first", F.min("fp").over(alike)).withColumn("last", F.max("fp").over(alike))
+    followed = shared.where("first < last").select("fp", "first").distinct()
+    onward = followed.groupBy(F.col("fp").alias("first")).agg(F.min("first").alias("circle"))
+    return followed.join(onward, "first").groupBy("fp").agg(F.collect_set("circle").alias("circles"))
+
+
+def _similar_texts(texts: DataFrame, circles: DataFrame, threshold: float) -> DataFrame:
+    """fa < fb and similarity of the texts of a common circle that are similar enough.
+
+    Shingles travel once per circle, not once per pair, and pairs are compared
+    where they meet.  A large circle is cut into blocks, and every two blocks
+    meet in a task of their own.  Texts with several common circles are
+    compared in the first.
+    """
+    placed = circles.select("fp", "circles", F.explode("circles").alias("circle"))
+    blocks = placed.groupBy("circle").agg(F.ceil(F.count(F.lit(1)) / COMPARED_ROWS).cast("int").alias("blocks"))
+    seats = (
+        placed.join(blocks, "circle")
+        .withColumn("block", F.pmod(F.hash("fp"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("fp", "circles", "circle", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    s = signed.select("fp", "shingles")
-    scored = (
-        candidates.join(s.select(F.col("fp").alias("fa"), F.col("shingles").alias("sa")), "fa")
-        .join(s.select(F.col("fp").alias("fb"), F.col("shingles").alias("sb")), "fb")
-        .select(
-            "fa", "fb",
-            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
+    seated = texts.join(seats, "fp").withColumn("n", F.size("shingles"))
+    a, b = seated.alias("a"), seated.alias("b")
+    compared_here = (
+        (F.col("a.fp") < F.col("b.fp"))
+        & ((F.col("a.block") != F.col("b.block")) | (F.col("a.low") == F.col("a.high")))
+        & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n"))
+        & (F.array_min(F.array_intersect("a.circles", "b.circles")) == F.col("a.circle"))
     )
-    members = fingerprinted.select("fp", "article_id")
-    across = (
-        scored.join(members.select(F.col("fp").alias("fa"), F.col("article_id").alias("x")), "fa")
-        .join(members.select(F.col("fp").alias("fb"), F.col("article_id").alias("y")), "fb")
-        .select(F.least("x", "y").alias("article_a"), F.greatest("x", "y").alias("article_b"), "similarity")
+    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    similarity = F.when(compared_here, common / (F.col("a.n") + F.col("b.n") - common))
+    return (
+        a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("circle", "low", "high")])
+        .where(similarity >= threshold)
+        .select(F.col("a.fp").alias("fa"), F.col("b.fp").alias("fb"), similarity.alias("similarity"))
     )
-    return across.unionByName(_copy_pairs(members))
 
 
 def _copy_pairs(members: DataFrame) -> DataFrame:
